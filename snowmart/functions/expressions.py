@@ -114,7 +114,7 @@ def decode_marital_status(raw) -> Column:
 # ---------------------------------------------------------------- numbers
 
 # Unit cost as typed in the product feed: digits, optionally '.' and one or two digits.
-COST_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+COST_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def cost_is_valid(raw) -> Column:
