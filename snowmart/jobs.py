@@ -13,6 +13,9 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snowmart.plans import analytics
+from snowmart.plans import audits
+from snowmart.plans import feed_checks
 from snowmart.plans import dimensions as dims
 from snowmart.plans import facts
 from snowmart.plans import reports
@@ -169,3 +172,158 @@ def customer_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
         F.col("cst_key").alias("customer_key"))
     return dims.customer_locations(keys, read_feed(spark, feeds_dir, "erp_locations"),
                                    read_feed(spark, feeds_dir, "country_map"))
+
+
+# ---------------------------------------------------------------- sales analytics
+
+
+def sales_by_weekday(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.sales_by_weekday(mart_for(spark, feeds_dir))
+
+
+def weekly_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.weekly_sales(mart_for(spark, feeds_dir))
+
+
+def monthly_sales_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.monthly_sales_trend(mart_for(spark, feeds_dir))
+
+
+def late_shipment_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.late_shipment_trend(mart_for(spark, feeds_dir))
+
+
+def daily_revenue_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.daily_revenue_anomalies(mart_for(spark, feeds_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.top_customers_by_revenue(mart_for(spark, feeds_dir))
+
+
+def top_products_per_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.top_products_per_category(mart_for(spark, feeds_dir))
+
+
+def products_without_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.products_without_sales(mart_for(spark, feeds_dir))
+
+
+def sales_rollup_region_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.sales_rollup_region_country(mart_for(spark, feeds_dir))
+
+
+def sales_cube_category_region_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.sales_cube_category_region_year(mart_for(spark, feeds_dir))
+
+
+def order_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.order_summary(mart_for(spark, feeds_dir))
+
+
+def customer_order_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.customer_order_history(mart_for(spark, feeds_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.repeat_purchase_rate(mart_for(spark, feeds_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(mart_for(spark, feeds_dir))
+
+
+def rfm_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.rfm_scores(mart_for(spark, feeds_dir))
+
+
+def cost_change_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.cost_change_log(mart_for(spark, feeds_dir))
+
+
+def cost_coverage_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.cost_coverage_by_category(mart_for(spark, feeds_dir))
+
+
+def margin_by_subcategory(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.margin_by_subcategory(mart_for(spark, feeds_dir))
+
+
+def age_band_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.age_band_sales(mart_for(spark, feeds_dir))
+
+
+def customer_segment_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.customer_segment_revenue(mart_for(spark, feeds_dir))
+
+
+def below_cost_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.below_cost_sales(mart_for(spark, feeds_dir))
+
+
+# ---------------------------------------------------------------- audits of the built mart
+
+def not_null_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audits.not_null_report(mart_for(spark, feeds_dir))
+
+
+def unique_key_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audits.unique_key_report(mart_for(spark, feeds_dir))
+
+
+def fk_orphans(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audits.fk_orphans(mart_for(spark, feeds_dir))
+
+
+def fk_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audits.fk_audit(mart_for(spark, feeds_dir))
+
+
+def domain_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audits.domain_report(mart_for(spark, feeds_dir))
+
+
+def table_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audits.table_profile(mart_for(spark, feeds_dir))
+
+
+def period_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audits.period_audit(read_feeds(spark, feeds_dir), mart_for(spark, feeds_dir))
+
+
+def feed_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audits.feed_reconciliation(read_feeds(spark, feeds_dir), mart_for(spark, feeds_dir))
+
+
+def type_length_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audits.type_length_report(read_feeds(spark, feeds_dir))
+
+
+# ---------------------------------------------------------------- feed checks
+
+def duplicate_sale_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return feed_checks.duplicate_sale_lines(read_feed(spark, feeds_dir, "crm_sales"))
+
+
+def unmatched_erp_records(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return feed_checks.unmatched_erp_records(read_feeds(spark, feeds_dir))
+
+
+def attribute_decode(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return feed_checks.attribute_decode(read_feeds(spark, feeds_dir))
+
+
+def effective_periods(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return feed_checks.effective_periods(read_feed(spark, feeds_dir, "product_versions"))
+
+
+def surrogate_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return feed_checks.surrogate_keys(read_feed(spark, feeds_dir, "product_versions"))
+
+
+def customer_feeds_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return feed_checks.customer_feeds_ingest(read_feed(spark, feeds_dir, "crm_customers"))
+
+
+def sales_amount_mismatch(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return feed_checks.sales_amount_mismatch(read_feed(spark, feeds_dir, "crm_sales"))

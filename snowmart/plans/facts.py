@@ -137,20 +137,34 @@ def customer_lookup_table(dim_customer: DataFrame, cust_locations: DataFrame,
 
 def validate_sales(crm_sales: DataFrame, customers: DataFrame, cost_lookup: DataFrame,
                    customer_rows: int | None = None, lookup_rows: int | None = None) -> DataFrame:
-    """Sale lines with their surrogate keys, cost and the sorted list of broken rules."""
+    """Sale lines with their surrogate keys, cost and ``_ok`` (no quarantine rule broken)."""
     cust = customers.select(F.col("customer_key").alias("_ckey"), "customer_id", "location_id")
     lines = lookup_join(crm_sales, cust, F.col("sls_cust_key") == F.col("_ckey"), "left",
                         customer_rows).drop("_ckey")
     lines = attach_cost(lines, cost_lookup, "sls_prd_key", "sls_order_dt", lookup_rows)
-    reasons = F.array_sort(F.array_compact(F.array(
-        *[F.when(cond, F.lit(name)) for name, cond in quarantine_rules()]
-    )))
-    return lines.withColumn("reasons", reasons)
+    broken = None
+    for _, cond in quarantine_rules():
+        c = F.coalesce(cond, F.lit(False))
+        broken = c if broken is None else (broken | c)
+    return lines.withColumn("_ok", ~broken)
+
+
+def rejection_reasons():
+    """Sorted names of the rules a line breaks.
+
+    The names are sorted once here and concatenated conditionally, so the
+    expression needs no sort or filter lambda and stays in generated code.
+    """
+    parts = [
+        F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(name))).otherwise(F.array().cast("array<string>"))
+        for name, cond in sorted(quarantine_rules(), key=lambda r: r[0])
+    ]
+    return F.concat(*parts)
 
 
 def fact_rows(validated: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Accepted lines in the fact layout (13 columns, plus ``extra`` raw columns)."""
-    return validated.filter(F.size("reasons") == 0).select(
+    return validated.filter(F.col("_ok")).select(
         F.col("sls_ord_num").alias("order_id"),
         "customer_id",
         "product_id",
@@ -170,4 +184,4 @@ def fact_rows(validated: DataFrame, extra: list[str] = ()) -> DataFrame:
 
 def quarantine_rows(validated: DataFrame) -> DataFrame:
     """Rejected lines: all raw columns and their reasons."""
-    return validated.filter(F.size("reasons") > 0).select(*SALES_COLUMNS, "reasons")
+    return validated.filter(~F.col("_ok")).select(*SALES_COLUMNS, rejection_reasons().alias("reasons"))
