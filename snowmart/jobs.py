@@ -8,6 +8,7 @@ then runs its reports against the stored tables.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ from snowmart.plans import feed_checks
 from snowmart.plans import dimensions as dims
 from snowmart.plans import facts
 from snowmart.plans import reports
+from snowmart.plans import scd
+from snowmart.plans import warehouse
 from snowmart.plans.mart import Mart, build_mart
-from snowmart.session import work_path
+from snowmart.session import checkpoint_root, work_path
 from snowmart.sources.feeds import read_feed, read_feeds
 
 _MARTS: dict[tuple[str, str], Mart] = {}
@@ -327,3 +330,52 @@ def customer_feeds_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def sales_amount_mismatch(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return feed_checks.sales_amount_mismatch(read_feed(spark, feeds_dir, "crm_sales"))
+
+
+# ---------------------------------------------------------------- storage
+
+def _warehouse_location(spark: SparkSession, feeds_dir: str) -> str:
+    """A stable warehouse folder per feed folder, so a refresh replaces the previous build."""
+    digest = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/snowmart/warehouse/{digest}"
+
+
+def mart_full_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rebuild all seven tables; later reports in this session read the new build."""
+    mart, summary = warehouse.full_refresh(spark, read_feeds(spark, feeds_dir),
+                                           _warehouse_location(spark, feeds_dir))
+    with _LOCK:
+        _MARTS[(spark.sparkContext.applicationId, feeds_dir.rstrip("/"))] = mart
+    return summary
+
+
+def warehouse_roundtrip(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return warehouse.warehouse_roundtrip(spark, read_feeds(spark, feeds_dir), work_path(spark, "roundtrip"))
+
+
+def fact_sales_partitioned_write(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return warehouse.partitioned_write_summary(
+        spark, mart_for(spark, feeds_dir).fact_sales, work_path(spark, "fact_by_year"), partitions)
+
+
+# ---------------------------------------------------------------- type 1 maintenance
+
+def customer_scd1_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Apply every CRM extract batch in order to a customer dimension kept for this run."""
+    return scd.apply_customer_batches(spark, read_feed(spark, feeds_dir, "crm_customers"),
+                                      read_feed(spark, feeds_dir, "erp_customers"),
+                                      work_path(spark, "customer_scd1"))
+
+
+def customer_change_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return scd.customer_change_log(read_feed(spark, feeds_dir, "crm_customers"),
+                                   read_feed(spark, feeds_dir, "erp_customers"))
+
+
+def product_scd1_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from snowmart.plans.mart import CATEGORY_KEY_MAP
+    feeds = read_feeds(spark, feeds_dir)
+    cat_map = mart_for(spark, feeds_dir)[CATEGORY_KEY_MAP]
+    return scd.product_upsert(spark, feeds.product_versions, cat_map, feeds.category_codes,
+                              feeds.category_alias, work_path(spark, "product_scd1"))

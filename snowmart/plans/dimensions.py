@@ -115,7 +115,7 @@ def erp_attributes(erp_customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_attributes(winners: DataFrame, erp_customers: DataFrame) -> DataFrame:
+def customer_attributes(winners: DataFrame, erp_customers: DataFrame, carry=()) -> DataFrame:
     """Cleaned, decoded attributes per customer key (no surrogate key yet).
 
     CRM wins; the ERP master fills gender when the CRM value does not decode,
@@ -130,6 +130,7 @@ def customer_attributes(winners: DataFrame, erp_customers: DataFrame) -> DataFra
         F.coalesce(X.decode_crm_gender("cst_gndr"), F.col("erp_gender"), F.lit(UNKNOWN)).alias("gender"),
         X.decode_marital_status("cst_marital_status").alias("marital_status"),
         F.col("birth_date"),
+        *carry,
     )
 
 
