@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from snowmart.plans import analytics
 from snowmart.plans import audits
 from snowmart.plans import feed_checks
+from snowmart.plans import incremental
 from snowmart.plans import dimensions as dims
 from snowmart.plans import facts
 from snowmart.plans import reports
@@ -25,6 +26,7 @@ from snowmart.plans import warehouse
 from snowmart.plans.mart import Mart, build_mart
 from snowmart.session import checkpoint_root, work_path
 from snowmart.sources.feeds import read_feed, read_feeds
+from snowmart.streaming import sales as stream_sales
 
 _MARTS: dict[tuple[str, str], Mart] = {}
 _LOCK = threading.Lock()
@@ -379,3 +381,31 @@ def product_scd1_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
     cat_map = mart_for(spark, feeds_dir)[CATEGORY_KEY_MAP]
     return scd.product_upsert(spark, feeds.product_versions, cat_map, feeds.category_codes,
                               feeds.category_alias, work_path(spark, "product_scd1"))
+
+
+# ---------------------------------------------------------------- incremental and streaming loads
+
+def sales_incremental_append(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Append every pending load month to a fact kept for this run and return the result."""
+    location = work_path(spark, "incremental")
+    incremental.append_months(spark, read_feed(spark, feeds_dir, "crm_sales"), mart_for(spark, feeds_dir),
+                              location)
+    return incremental.appended_fact(spark, location)
+
+
+def sales_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    mart = mart_for(spark, feeds_dir)
+    fact, _ = stream_sales.ingest_sales(spark, stream_sales.read_sales_stream(spark, feeds_dir), mart,
+                                        work_path(spark, "stream_ingest"))
+    return fact
+
+
+def stream_daily_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    mart = mart_for(spark, feeds_dir)
+    return stream_sales.daily_revenue_stream(spark, stream_sales.read_sales_stream(spark, feeds_dir), mart,
+                                             work_path(spark, "stream_daily"))
+
+
+def stream_late_arrivals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stream_sales.late_arrivals_stream(spark, stream_sales.read_sales_stream(spark, feeds_dir),
+                                             work_path(spark, "stream_late"))

@@ -48,10 +48,11 @@ def append_by_name(df: DataFrame, path: str, spec: TableSpec) -> None:
 LEDGER_SCHEMA = "run_id string, item string, finished_at timestamp"
 
 
-def record_done(spark: SparkSession, ledger: str, run_id: str, item: str) -> None:
-    """Append one finished item (a build, a batch) to a ledger."""
-    row = [(run_id, item, datetime.now(timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
+def record_done(spark: SparkSession, ledger: str, run_id: str, *items: str) -> None:
+    """Append finished items (a build, batches) of one run to a ledger, in one small write."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    rows = [(run_id, item, now) for item in items]
+    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
 
 
 def done_items(spark: SparkSession, ledger: str) -> DataFrame:
