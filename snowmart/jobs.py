@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowmart.plans import analytics
+from snowmart.plans import approx
+from snowmart.plans import baskets
 from snowmart.plans import audits
 from snowmart.plans import feed_checks
 from snowmart.plans import incremental
@@ -409,3 +411,33 @@ def stream_daily_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def stream_late_arrivals(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return stream_sales.late_arrivals_stream(spark, stream_sales.read_sales_stream(spark, feeds_dir),
                                              work_path(spark, "stream_late"))
+
+
+# ---------------------------------------------------------------- approximate analytics and baskets
+
+def approx_distinct_customers_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(mart_for(spark, feeds_dir))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.approx_lead_time_quantiles(mart_for(spark, feeds_dir))
+
+
+def approx_order_value_quantiles_by_region(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles_by_region(mart_for(spark, feeds_dir))
+
+
+def approx_top_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.approx_top_products(read_feed(spark, feeds_dir, "crm_sales"))
+
+
+def stratified_sales_sample(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.stratified_sales_sample(mart_for(spark, feeds_dir), read_feed(spark, feeds_dir, "crm_sales"))
+
+
+def basket_pair_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return baskets.basket_pair_counts(mart_for(spark, feeds_dir))
+
+
+def frequent_itemsets(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(mart_for(spark, feeds_dir))
