@@ -20,6 +20,7 @@ from snowmart.plans import baskets
 from snowmart.plans import audits
 from snowmart.plans import feed_checks
 from snowmart.plans import incremental
+from snowmart.plans import models
 from snowmart.plans import dimensions as dims
 from snowmart.plans import facts
 from snowmart.plans import reports
@@ -441,3 +442,25 @@ def basket_pair_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return baskets.frequent_itemsets(mart_for(spark, feeds_dir))
+
+
+# ---------------------------------------------------------------- models
+
+def customer_kmeans_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return models.customer_kmeans_segments(mart_for(spark, feeds_dir))
+
+
+def churn_propensity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return models.churn_propensity(mart_for(spark, feeds_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return models.customer_lifetime_value(mart_for(spark, feeds_dir))
+
+
+def demand_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return models.demand_forecast(mart_for(spark, feeds_dir))
+
+
+def product_recommendations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return models.product_recommendations(mart_for(spark, feeds_dir))
