@@ -53,12 +53,24 @@ FACT_COLUMNS = ["order_id", "customer_id", "product_id", "order_date_id", "ship_
 
 
 def appended_fact(spark: SparkSession, location: str) -> DataFrame:
-    """The fact as appended so far: each listed month read from the run that recorded it."""
+    """The fact as appended so far: each listed month read from the run that recorded it.
+
+    A month whose lines were all rejected has no folder; reading each run
+    with its schema and selecting the months it recorded handles that.
+    """
     listed = done_items(spark, f"{location}/_months").groupBy("item").agg(F.max("run_id").alias("run"))
-    paths = [f"{location}/runs/{r['run']}/load_month={r['item']}" for r in listed.collect()]
-    if not paths:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _FACT_TYPES))
-    return spark.read.parquet(*paths).select(*FACT_COLUMNS)
+    by_run: dict[str, list[str]] = {}
+    for r in listed.collect():
+        by_run.setdefault(r["run"], []).append(r["item"])
+    schema = ", ".join(f"{c} {t}" for c, t in _FACT_TYPES) + ", load_month string"
+    parts = [spark.read.schema(schema).parquet(f"{location}/runs/{run}").filter(F.col("load_month").isin(months))
+             for run, months in sorted(by_run.items())]
+    if not parts:
+        return spark.createDataFrame([], schema).select(*FACT_COLUMNS)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*FACT_COLUMNS)
 
 
 _FACT_TYPES = [("order_id", "string"), ("customer_id", "int"), ("product_id", "int"), ("order_date_id", "int"),
