@@ -40,14 +40,20 @@ def assign_keys(
     rows_per_bucket: int = 2_000_000,
     sample_size: int = 4096,
     max_buckets: int = 1024,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Add ``key_name``: start, start+1, ... in ascending order of ``order_cols``.
 
     ``df`` must hold each value of ``order_cols`` once. Strings sort by code
-    point. The collected sample is at most ``sample_size`` keys.
+    point. The collected sample is at most ``sample_size`` keys. A caller that
+    already counted the rows passes ``expected_rows``; a count within one
+    range skips the sample.
     """
     key_cols = [F.col(c) for c in order_cols]
     fields = {f.name: f.dataType for f in df.schema.fields}
+    if expected_rows is not None and expected_rows <= rows_per_bucket:
+        w = Window.orderBy(*key_cols)
+        return df.withColumn(key_name, (F.row_number().over(w) + (start - 1)).cast("int"))
     sample = (
         df.select(*order_cols, F.xxhash64(*key_cols).alias("_h"))
         .orderBy("_h", *order_cols)

@@ -292,9 +292,12 @@ def rfm_scores(mart: Mart, as_of: date = date(2025, 1, 1)) -> DataFrame:
         "customer_key", F.datediff(F.lit(as_of), "_last").alias("recency_days"), "frequency", "monetary")
     base = base.withColumn("_neg_recency", -F.col("recency_days"))
     n = base.count()
-    r = assign_keys(base.select("customer_key", "_neg_recency"), ["_neg_recency", "customer_key"], "_r")
-    f_ = assign_keys(base.select("customer_key", "frequency"), ["frequency", "customer_key"], "_f")
-    m = assign_keys(base.select("customer_key", "monetary"), ["monetary", "customer_key"], "_m")
+    r = assign_keys(base.select("customer_key", "_neg_recency"), ["_neg_recency", "customer_key"], "_r",
+                    expected_rows=n)
+    f_ = assign_keys(base.select("customer_key", "frequency"), ["frequency", "customer_key"], "_f",
+                     expected_rows=n)
+    m = assign_keys(base.select("customer_key", "monetary"), ["monetary", "customer_key"], "_m",
+                    expected_rows=n)
     j = (base.join(r.select("customer_key", "_r"), "customer_key")
          .join(f_.select("customer_key", "_f"), "customer_key")
          .join(m.select("customer_key", "_m"), "customer_key"))

@@ -58,16 +58,15 @@ def calendar_bounds(product_versions: DataFrame, crm_sales: DataFrame,
                     default: tuple[date, date] = DEFAULT_CALENDAR) -> tuple[date, date]:
     """The default range, widened to whole years covering every date the facts can key.
 
-    Reads only the date columns (column pruning) in one aggregate each.
+    One aggregate over the date columns only (column pruning) of both feeds.
     """
-    s = crm_sales.agg(
-        F.least(F.min("sls_order_dt"), F.min("sls_ship_dt"), F.min("sls_due_dt")).alias("lo"),
-        F.greatest(F.max("sls_order_dt"), F.max("sls_ship_dt"), F.max("sls_due_dt")).alias("hi"),
-    ).first()
-    p = product_versions.agg(F.min("prd_start_dt").alias("lo"), F.max("prd_start_dt").alias("hi")).first()
-    lows = [v for v in (default[0], s["lo"], p["lo"]) if v is not None]
-    highs = [v for v in (default[1], s["hi"], p["hi"]) if v is not None]
-    lo, hi = min(lows), max(highs)
+    sales = crm_sales.select(
+        F.least("sls_order_dt", "sls_ship_dt", "sls_due_dt").alias("lo"),
+        F.greatest("sls_order_dt", "sls_ship_dt", "sls_due_dt").alias("hi"))
+    versions = product_versions.select(F.col("prd_start_dt").alias("lo"), F.col("prd_start_dt").alias("hi"))
+    row = sales.unionByName(versions).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    lo = min(v for v in (default[0], row["lo"]) if v is not None)
+    hi = max(v for v in (default[1], row["hi"]) if v is not None)
     return date(lo.year, 1, 1), date(hi.year, 12, 31)
 
 

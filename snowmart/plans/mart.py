@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from snowmart import model
@@ -32,7 +31,7 @@ SALES_QUARANTINE = "sales_quarantine"
 
 @dataclass
 class Mart:
-    """One finished build: its folder, tables (read from storage) and row counts."""
+    """One finished build: its folder, its tables (read from storage) and counted row totals."""
 
     spark: SparkSession
     path: str
@@ -52,13 +51,18 @@ class Mart:
     def mart_tables(self) -> dict[str, DataFrame]:
         return {name: self.tables[name] for name in model.TABLES}
 
+    def count(self, name: str) -> int:
+        """Row count of a stored table, counted once (Parquet answers it from file footers)."""
+        if name not in self.rows:
+            self.rows[name] = self.tables[name].count()
+        return self.rows[name]
+
 
 def _store(mart: Mart, name: str, df: DataFrame, spec: model.TableSpec | None = None) -> DataFrame:
     path = f"{mart.path}/{name}"
     write_table(df, path, spec)
     back = read_table(mart.spark, path, spec)
     mart.tables[name] = back
-    mart.rows[name] = back.count()
     return back
 
 
@@ -98,15 +102,12 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
     lookup = _store(mart, COST_LOOKUP, facts.product_cost_lookup(periods))
 
     validated = facts.validate_sales(feeds.crm_sales, customers, lookup,
-                                     mart.rows[CUSTOMER_LOOKUP], mart.rows[COST_LOOKUP])
-    # One scan of the feed feeds both outputs; the persisted lines survive an
-    # executor loss by recomputing the lost blocks from lineage.
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _store(mart, "fact_sales", facts.fact_rows(validated), model.FACT_SALES)
-        _store(mart, SALES_QUARANTINE, facts.quarantine_rows(validated))
-    finally:
-        validated.unpersist()
+                                     mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
+    # Two scans of the feed, one per output, rather than caching every
+    # validated line: a second columnar read with broadcast lookups costs less
+    # than writing and re-reading the whole fact from executor storage.
+    _store(mart, "fact_sales", facts.fact_rows(validated), model.FACT_SALES)
+    _store(mart, SALES_QUARANTINE, facts.quarantine_rows(validated))
 
     record_done(spark, f"{location}/_builds", run_id, mart.path)
     return mart

@@ -16,7 +16,7 @@ from snowmart.sources.tables import append_by_name, read_table
 
 def mart_summary(spark: SparkSession, mart: Mart) -> DataFrame:
     """One row per mart table: name, kind and row count of the build."""
-    rows = [(name, spec.kind, mart.rows[name]) for name, spec in model.TABLES.items()]
+    rows = [(name, spec.kind, mart.count(name)) for name, spec in model.TABLES.items()]
     return spark.createDataFrame(rows, "table_name string, kind string, row_count bigint")
 
 
@@ -48,7 +48,7 @@ def warehouse_roundtrip(spark: SparkSession, feeds: Feeds, location: str,
             raise AssertionError(f"{name} reads back as {got}, declared {want}")
 
     validated = facts.validate_sales(late, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP],
-                                     mart.rows[CUSTOMER_LOOKUP], mart.rows[COST_LOOKUP])
+                                     mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
     append_by_name(facts.fact_rows(validated), f"{mart.path}/fact_sales", model.FACT_SALES)
 
     rows = []
