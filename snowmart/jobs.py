@@ -28,6 +28,7 @@ from snowmart.plans import scd
 from snowmart.plans import warehouse
 from snowmart.plans.mart import Mart, build_mart
 from snowmart.session import checkpoint_root, work_path
+from snowmart.sources import csv_feeds
 from snowmart.sources.feeds import read_feed, read_feeds
 from snowmart.streaming import sales as stream_sales
 
@@ -464,3 +465,25 @@ def demand_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return models.product_recommendations(mart_for(spark, feeds_dir))
+
+
+# ---------------------------------------------------------------- CSV feeds
+
+def _csv_round_trip(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    """Export one feed as headered CSV, then parse it back with its declared schema."""
+    work = work_path(spark, f"csv_{name}")
+    csv_feeds.write_feed_csv(read_feed(spark, feeds_dir, name), csv_feeds.csv_path(f"{work}/csv", name))
+    return csv_feeds.stage_feed_csv(spark, csv_feeds.csv_path(f"{work}/csv", name), name,
+                                    f"{work}/staged/{name}.parquet")
+
+
+def csv_product_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _csv_round_trip(spark, feeds_dir, "product_versions")
+
+
+def csv_category_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _csv_round_trip(spark, feeds_dir, "category_codes")
+
+
+def csv_sales_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _csv_round_trip(spark, feeds_dir, "crm_sales")
