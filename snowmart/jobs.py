@@ -148,7 +148,13 @@ def sales_quarantine(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feed staging
 
 def product_feed_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return dims.product_feed_ingest(read_feed(spark, feeds_dir, "product_versions"))
+    """Type the product feed; accepted and rejected versions are written apart, then read back together."""
+    typed = dims.product_feed_ingest(read_feed(spark, feeds_dir, "product_versions"))
+    work = work_path(spark, "product_ingest")
+    typed.filter("valid").write.mode("errorifexists").parquet(f"{work}/accepted")
+    typed.filter("not valid").write.mode("errorifexists").parquet(f"{work}/rejected")
+    accepted = spark.read.schema(typed.schema).parquet(f"{work}/accepted")
+    return accepted.unionByName(spark.read.schema(typed.schema).parquet(f"{work}/rejected"))
 
 
 def category_feed_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A run takes the pending months (those the ledger does not list), earliest
 first, validates their lines against the current dimensions and cost lookup,
-and writes them in one job into a fresh run folder partitioned by load month.
+and writes the accepted lines into a fresh run folder partitioned by load
+month (rejected lines go to a quarantine folder of the same run).
 Only then does it append one ledger row per month. Readers take each listed
 month from the run that recorded it, so:
 
@@ -41,8 +42,10 @@ def append_months(spark: SparkSession, crm_sales: DataFrame, mart: Mart, locatio
     batch = crm_sales.filter(load_month("loaded_at").isin(pending))
     validated = facts.validate_sales(batch, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP])
     rows = facts.fact_rows(validated, extra=["loaded_at"]).withColumn("load_month", load_month("loaded_at"))
+    rejected = facts.quarantine_rows(validated).withColumn("load_month", load_month("loaded_at"))
     run_id = new_run_id()
     rows.write.mode("errorifexists").partitionBy("load_month").parquet(f"{location}/runs/{run_id}")
+    rejected.write.mode("errorifexists").partitionBy("load_month").parquet(f"{location}/quarantine/{run_id}")
     record_done(spark, ledger, run_id, *pending)
     return pending
 

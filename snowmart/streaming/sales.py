@@ -99,7 +99,10 @@ def daily_revenue_stream(spark: SparkSession, stream: DataFrame, mart: Mart, loc
              .option("checkpointLocation", f"{location}/_checkpoints/daily")
              .trigger(availableNow=True).start())
     _run(query)
-    return daily_totals(spark, location)
+    # The daily table is rewritten from the recorded partials as a new snapshot.
+    out = f"{location}/daily_revenue/{new_run_id()}"
+    daily_totals(spark, location).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def daily_totals(spark: SparkSession, location: str) -> DataFrame:
