@@ -21,6 +21,8 @@ class Column:
     dtype: T.DataType
     nullable: bool = False
     max_length: int | None = None  # declared text length, in characters
+    default: object = None  # value filled in when a load omits the column
+    additive: bool | None = None  # for measures: whether summing across rows means anything
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,8 @@ class TableSpec:
         return T.StructType([T.StructField(c.name, c.dtype, c.nullable) for c in self.columns])
 
 
-def _c(name, dtype, nullable=False, max_length=None):
-    return Column(name, dtype, nullable, max_length)
+def _c(name, dtype, nullable=False, max_length=None, default=None, additive=None):
+    return Column(name, dtype, nullable, max_length, default, additive)
 
 
 INT = T.IntegerType()
@@ -145,10 +147,10 @@ FACT_SALES = TableSpec(
         _c("ship_date_id", INT),
         _c("due_date_id", INT),
         _c("location_id", INT),
-        _c("quantity", INT),
-        _c("sales_amount", MONEY),
-        _c("unit_price", MONEY),
-        _c("unit_cost", MONEY, True),
+        _c("quantity", INT, additive=True),
+        _c("sales_amount", MONEY, additive=True),
+        _c("unit_price", MONEY, additive=False),
+        _c("unit_cost", MONEY, True, additive=False),
         _c("days_to_ship", INT, True),
         _c("days_to_due", INT, True),
     ),
@@ -171,7 +173,7 @@ FACT_PRODUCT_PRICE = TableSpec(
         _c("start_date_id", INT),
         _c("end_date_id", INT, True),
         _c("cost", MONEY, True),
-        _c("is_current", T.BooleanType()),
+        _c("is_current", T.BooleanType(), default=False),
     ),
     primary_key=("product_price_id",),
     business_key=("product_id", "start_date_id"),
@@ -213,6 +215,20 @@ DOMAINS: dict[tuple[str, str], tuple[str, ...]] = {
 }
 
 
+def apply_defaults(df, spec: TableSpec):
+    """Fill the declared default of every column the rows omit.
+
+    Only an omitted column is filled: an explicit NULL in a present column
+    stays NULL and is reported by the NULL checks.
+    """
+    from pyspark.sql import functions as F
+
+    for c in spec.columns:
+        if c.name not in df.columns and c.default is not None:
+            df = df.withColumn(c.name, F.lit(c.default).cast(c.dtype))
+    return df
+
+
 def conform(df, spec: TableSpec):
     """Select a table's declared columns, in declared order, cast to declared types."""
     return df.select([df[c.name].cast(c.dtype).alias(c.name) for c in spec.columns])

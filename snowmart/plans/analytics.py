@@ -45,6 +45,22 @@ def with_region(mart: Mart, df: DataFrame, cols=("region",)) -> DataFrame:
     return lookup_join(df, mart.dim_location.select("location_id", *cols), "location_id", "inner")
 
 
+def summarize_sales(mart: Mart, by: list[str], measures: list[str]) -> DataFrame:
+    """Sum fact measures by fact columns; refuses measures declared non-additive.
+
+    Summing a unit price or unit cost across lines gives a number with no
+    meaning, so asking for one is an error rather than a silent total.
+    """
+    from snowmart import model
+
+    declared = {c.name: c for c in model.FACT_SALES.columns}
+    refused = [m for m in measures if declared.get(m) is None or declared[m].additive is not True]
+    if refused:
+        raise ValueError(f"not additive measures of fact_sales: {refused}")
+    return mart.fact_sales.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(m).alias(m) for m in measures])
+
+
 # ---------------------------------------------------------------- calendar views
 
 def sales_by_weekday(mart: Mart) -> DataFrame:

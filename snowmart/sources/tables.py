@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from snowmart.model import TableSpec, conform
+from snowmart.model import TableSpec, apply_defaults, conform
 
 
 def write_table(df: DataFrame, path: str, spec: TableSpec | None = None, mode: str = "errorifexists",
@@ -38,7 +38,8 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None) ->
 
 
 def append_by_name(df: DataFrame, path: str, spec: TableSpec) -> None:
-    """INSERT ... SELECT with a named column list: align by name, then append."""
+    """INSERT ... SELECT with a named column list: align by name, fill declared defaults, then append."""
+    df = apply_defaults(df, spec)
     missing = [c for c in spec.column_names if c not in df.columns]
     if missing:
         raise ValueError(f"{spec.name}: rows lack columns {missing}")

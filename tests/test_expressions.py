@@ -58,3 +58,22 @@ def test_cost_text_parsing(spark):
     got = [(r.v, r.p) for r in df.select(X.cost_is_valid("c").alias("v"), X.parse_cost("c").alias("p")).collect()]
     assert got == [(True, D("10.00")), (True, D("12.50")), (True, D("40.00")), (True, D("12.50")),
                    (False, None), (False, None), (False, None), (False, None), (False, None), (True, None)]
+
+
+def test_declared_default_fills_only_an_omitted_column(spark):
+    from snowmart import model
+    omitted = spark.createDataFrame([(1, 2)], "product_price_id int, product_id int")
+    explicit = spark.createDataFrame([(1, None)], "product_price_id int, is_current boolean")
+    assert model.apply_defaults(omitted, model.FACT_PRODUCT_PRICE).first()["is_current"] is False
+    assert model.apply_defaults(explicit, model.FACT_PRODUCT_PRICE).first()["is_current"] is None
+
+
+def test_summaries_refuse_non_additive_measures(spark):
+    import pytest
+    from snowmart import jobs
+    from snowmart.plans import analytics
+    from tests.conftest import data_dir
+    mart = jobs.mart_for(spark, data_dir("sf0.001"))
+    assert analytics.summarize_sales(mart, ["product_id"], ["quantity", "sales_amount"]).count() > 0
+    with pytest.raises(ValueError):
+        analytics.summarize_sales(mart, ["product_id"], ["unit_price"])
