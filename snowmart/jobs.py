@@ -16,17 +16,16 @@ from pyspark.sql import functions as F
 
 from snowmart.plans import analytics
 from snowmart.plans import approx
-from snowmart.plans import baskets
 from snowmart.plans import audits
+from snowmart.plans import baskets
+from snowmart.plans import dimensions as dims
 from snowmart.plans import feed_checks
 from snowmart.plans import incremental
 from snowmart.plans import models
-from snowmart.plans import dimensions as dims
-from snowmart.plans import facts
 from snowmart.plans import reports
 from snowmart.plans import scd
 from snowmart.plans import warehouse
-from snowmart.plans.mart import Mart, build_mart
+from snowmart.plans.mart import CATEGORY_KEY_MAP, SALES_QUARANTINE, Mart, build_mart
 from snowmart.session import checkpoint_root, work_path
 from snowmart.sources import csv_feeds
 from snowmart.sources.feeds import read_feed, read_feeds
@@ -107,7 +106,6 @@ def price_lookup(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimension and fact loads
 
 def dim_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from snowmart.plans.mart import CATEGORY_KEY_MAP
     return mart_for(spark, feeds_dir)[CATEGORY_KEY_MAP].select(
         "category_id", "category_code", "category", "subcategory", "maintenance_flag")
 
@@ -141,7 +139,6 @@ def fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from snowmart.plans.mart import SALES_QUARANTINE
     return mart_for(spark, feeds_dir)[SALES_QUARANTINE]
 
 
@@ -386,7 +383,6 @@ def customer_change_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def product_scd1_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from snowmart.plans.mart import CATEGORY_KEY_MAP
     feeds = read_feeds(spark, feeds_dir)
     cat_map = mart_for(spark, feeds_dir)[CATEGORY_KEY_MAP]
     return scd.product_upsert(spark, feeds.product_versions, cat_map, feeds.category_codes,

@@ -205,7 +205,7 @@ FOREIGN_KEYS: list[tuple[str, ForeignKey]] = [
     (t.name, fk) for t in TABLES.values() for fk in t.foreign_keys
 ]
 
-# Documented value lists of mart columns (NULL allowed where the column is nullable).
+# Documented value lists of mart columns.
 DOMAINS: dict[tuple[str, str], tuple[str, ...]] = {
     ("dim_category", "maintenance_flag"): ("Yes", "No"),
     ("dim_customer", "gender"): ("Male", "Female", "Unknown"),
@@ -214,6 +214,9 @@ DOMAINS: dict[tuple[str, str], tuple[str, ...]] = {
     ("dim_product", "product_line"): ("R", "M", "S", "T"),
 }
 
+# Value lists whose column may also be NULL; elsewhere NULL is outside the list.
+NULL_ALLOWED_DOMAINS = {("dim_customer", "marital_status"), ("dim_product", "product_line")}
+
 
 def apply_defaults(df, spec: TableSpec):
     """Fill the declared default of every column the rows omit.

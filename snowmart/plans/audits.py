@@ -118,7 +118,7 @@ def domain_report(mart: Mart) -> DataFrame:
     for (table, column), allowed in model.DOMAINS.items():
         spec = model.TABLES[table]
         nullable = next(c.nullable for c in spec.columns if c.name == column)
-        nullable_ok = nullable and (table, column) in NULL_ALLOWED_DOMAINS
+        nullable_ok = nullable and (table, column) in model.NULL_ALLOWED_DOMAINS
         bad = ~F.coalesce(F.col(column).isin(*allowed), F.lit(nullable_ok))
         frames.append(mart[table].filter(bad).groupBy(column).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
@@ -126,9 +126,6 @@ def domain_report(mart: Mart) -> DataFrame:
     return _union(frames)
 
 
-# Value lists whose column may also be NULL.
-NULL_ALLOWED_DOMAINS = {("dim_customer", "marital_status"), ("dim_product", "product_line")}
-
 # Declared text limits of the mart applied to the raw feed values that fill them.
 ORDER_ID_LENGTH = 20
 PRODUCT_NAME_LENGTH = 200
