@@ -34,15 +34,18 @@ def lines(mart: Mart, *cols: str) -> DataFrame:
 
 
 def with_customer_key(mart: Mart, df: DataFrame) -> DataFrame:
-    return lookup_join(df, mart.dim_customer.select("customer_id", "customer_key"), "customer_id", "inner")
+    return lookup_join(df, mart.dim_customer.select("customer_id", "customer_key"), "customer_id", "inner",
+                       dim_rows=mart.count("dim_customer"))
 
 
 def with_category(mart: Mart, df: DataFrame, category_cols=("category",)) -> DataFrame:
-    return lookup_join(df, product_categories(mart, (), category_cols), "product_id", "inner")
+    return lookup_join(df, product_categories(mart, (), category_cols), "product_id", "inner",
+                       dim_rows=mart.count("dim_product"))
 
 
 def with_region(mart: Mart, df: DataFrame, cols=("region",)) -> DataFrame:
-    return lookup_join(df, mart.dim_location.select("location_id", *cols), "location_id", "inner")
+    return lookup_join(df, mart.dim_location.select("location_id", *cols), "location_id", "inner",
+                       dim_rows=mart.count("dim_location"))
 
 
 def summarize_sales(mart: Mart, by: list[str], measures: list[str]) -> DataFrame:
@@ -67,7 +70,7 @@ def sales_by_weekday(mart: Mart) -> DataFrame:
     """Lines, orders and revenue by day of week (1 = Sunday) of the order date."""
     f = mart.fact_sales.select("order_id", "order_date_id", "sales_amount")
     cal = mart.dim_time.select(F.col("date_id").alias("order_date_id"), "day_of_week", "day_name")
-    j = lookup_join(f, cal, "order_date_id", "inner")
+    j = lookup_join(f, cal, "order_date_id", "inner", dim_rows=mart.count("dim_time"))
     per_order = j.groupBy("day_of_week", "day_name", "order_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("sales_amount").alias("_rev"))
     return per_order.groupBy("day_of_week", "day_name").agg(
@@ -80,10 +83,12 @@ def weekly_sales(mart: Mart) -> DataFrame:
     """Lines and revenue per calendar week (Sunday weeks, week 1 holds 1 January)."""
     f = mart.fact_sales.select("order_date_id", "sales_amount")
     cal = mart.dim_time.select(F.col("date_id").alias("order_date_id"), "year", "week_of_year")
-    agg = lookup_join(f, cal, "order_date_id", "inner").groupBy("year", "week_of_year").agg(
+    agg = lookup_join(f, cal, "order_date_id", "inner",
+                      dim_rows=mart.count("dim_time")).groupBy("year", "week_of_year").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("revenue"))
     first_days = mart.dim_time.groupBy("year", "week_of_year").agg(F.min("full_date").alias("first_day"))
-    return lookup_join(agg, first_days, ["year", "week_of_year"], "inner").select(
+    return lookup_join(agg, first_days, ["year", "week_of_year"], "inner",
+                       dim_rows=mart.count("dim_time")).select(
         "year", "week_of_year", "first_day", "lines", "revenue")
 
 
@@ -166,7 +171,8 @@ def top_products_per_category(mart: Mart, k: int = 10) -> DataFrame:
     """
     per_prod = mart.fact_sales.groupBy("product_id").agg(
         F.sum("sales_amount").cast("decimal(28,2)").alias("revenue"), F.sum("quantity").cast("long").alias("units"))
-    j = lookup_join(per_prod, product_categories(mart, ("product_key",), ("category",)), "product_id", "inner")
+    j = lookup_join(per_prod, product_categories(mart, ("product_key",), ("category",)), "product_id", "inner",
+                    dim_rows=mart.count("dim_product"))
     w = Window.partitionBy("category").orderBy(F.desc("revenue"), "product_key")
     return j.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
         "category", "rank", "product_key", "revenue", "units")
@@ -342,7 +348,7 @@ def cost_coverage_by_category(mart: Mart) -> DataFrame:
     """Lines without a cost snapshot by category and year: before the first version, or a NULL-cost period."""
     first = mart.price_periods.groupBy("product_id").agg(F.min("start_date").alias("_first"))
     f = lines(mart, "product_id", "unit_cost")
-    f = lookup_join(with_category(mart, f), first, "product_id", "left")
+    f = lookup_join(with_category(mart, f), first, "product_id", "left", dim_rows=mart.count("price_periods"))
     before = F.col("_first").isNull() | (F.col("order_date") < F.col("_first"))
     g = f.groupBy("category", F.year("order_date").alias("order_year")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -372,7 +378,8 @@ AGE_BANDS = [(25, "<25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-
 def age_band_sales(mart: Mart) -> DataFrame:
     """Lines, distinct customers and revenue by customer age band at the time of order."""
     f = lines(mart, "customer_id", "sales_amount")
-    f = lookup_join(f, mart.dim_customer.select("customer_id", "birth_date"), "customer_id", "inner")
+    f = lookup_join(f, mart.dim_customer.select("customer_id", "birth_date"), "customer_id", "inner",
+                    dim_rows=mart.count("dim_customer"))
     o, b = F.col("order_date"), F.col("birth_date")
     not_yet = (F.month(o) < F.month(b)) | ((F.month(o) == F.month(b)) & (F.dayofmonth(o) < F.dayofmonth(b)))
     age = F.year(o) - F.year(b) - F.when(not_yet, 1).otherwise(0)
@@ -391,7 +398,8 @@ def customer_segment_revenue(mart: Mart) -> DataFrame:
     """Customers, orders and revenue by gender, marital status and region."""
     f = mart.fact_sales.select("order_id", "customer_id", "location_id", "sales_amount")
     f = with_region(mart, f)
-    f = lookup_join(f, mart.dim_customer.select("customer_id", "gender", "marital_status"), "customer_id", "inner")
+    f = lookup_join(f, mart.dim_customer.select("customer_id", "gender", "marital_status"), "customer_id", "inner",
+                    dim_rows=mart.count("dim_customer"))
     keys = ["gender", "marital_status", "region"]
     per_order = f.groupBy(*keys, "customer_id", "order_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("sales_amount").alias("_rev"))
@@ -405,7 +413,8 @@ def customer_segment_revenue(mart: Mart) -> DataFrame:
 def below_cost_sales(mart: Mart) -> DataFrame:
     """Lines sold at a unit price below the cost in force on the order date."""
     f = mart.fact_sales.filter(F.col("unit_cost").isNotNull() & (F.col("unit_price") < F.col("unit_cost")))
-    f = lookup_join(f, mart.dim_product.select("product_id", "product_key"), "product_id", "inner")
+    f = lookup_join(f, mart.dim_product.select("product_id", "product_key"), "product_id", "inner",
+                    dim_rows=mart.count("dim_product"))
     return f.select("order_id", "product_key", X.key_to_date("order_date_id").alias("order_date"),
                     "unit_price", "unit_cost",
                     ((F.col("unit_cost") - F.col("unit_price")) * F.col("quantity")).alias("loss"))

@@ -51,8 +51,9 @@ def approx_order_value_quantiles_by_region(mart: Mart, accuracy: int = QUANTILE_
 
     orders = order_summary(mart).select("customer_key", "amount")
     cust = mart[CUSTOMER_LOOKUP].select("customer_key", "location_id")
-    j = lookup_join(orders, cust, "customer_key", "inner")
-    j = lookup_join(j, mart.dim_location.select("location_id", "region"), "location_id", "inner")
+    j = lookup_join(orders, cust, "customer_key", "inner", dim_rows=mart.count(CUSTOMER_LOOKUP))
+    j = lookup_join(j, mart.dim_location.select("location_id", "region"), "location_id", "inner",
+                    dim_rows=mart.count("dim_location"))
     q = F.percentile_approx("amount", [0.5, 0.95], accuracy)
     g = j.groupBy("region").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
     return g.select("region", "orders", F.col("_q")[0].cast("decimal(28,2)").alias("p50"),

@@ -28,7 +28,8 @@ from snowmart.plans.mart import Mart
 def baskets(mart: Mart) -> DataFrame:
     """Distinct (order_id, product_key) rows of the fact."""
     f = mart.fact_sales.select("order_id", "product_id").distinct()
-    return lookup_join(f, mart.dim_product.select("product_id", "product_key"), "product_id", "inner").select(
+    return lookup_join(f, mart.dim_product.select("product_id", "product_key"), "product_id", "inner",
+                       dim_rows=mart.count("dim_product")).select(
         "order_id", "product_key")
 
 

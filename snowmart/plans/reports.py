@@ -26,7 +26,8 @@ def product_categories(mart: Mart, product_cols=("product_key",), category_cols=
     """product_id with the requested product and category columns (the snowflake hop)."""
     prod = mart.dim_product.select("product_id", "category_id", *product_cols)
     cats = mart.dim_category.select("category_id", *category_cols)
-    return lookup_join(prod, cats, "category_id", "inner").drop("category_id")
+    return lookup_join(prod, cats, "category_id", "inner",
+                       dim_rows=mart.count("dim_category")).drop("category_id")
 
 
 def calendar_role(mart: Mart, prefix: str, cols=("full_date",)) -> DataFrame:
@@ -35,7 +36,7 @@ def calendar_role(mart: Mart, prefix: str, cols=("full_date",)) -> DataFrame:
 
 def with_order_year(mart: Mart, fact: DataFrame) -> DataFrame:
     cal = mart.dim_time.select(F.col("date_id").alias("order_date_id"), F.col("year").alias("order_year"))
-    return lookup_join(fact, cal, "order_date_id", "inner")
+    return lookup_join(fact, cal, "order_date_id", "inner", dim_rows=mart.count("dim_time"))
 
 
 # ---------------------------------------------------------------- the four mart queries
@@ -43,15 +44,18 @@ def with_order_year(mart: Mart, fact: DataFrame) -> DataFrame:
 def sales_detail(mart: Mart) -> DataFrame:
     """Every sale line with all its dimensions and its gross margin."""
     f = mart.fact_sales
-    j = lookup_join(f, mart.dim_customer, "customer_id", "inner")
+    j = lookup_join(f, mart.dim_customer, "customer_id", "inner", dim_rows=mart.count("dim_customer"))
     j = lookup_join(j, product_categories(
         mart, ("product_key", "product_name", "product_line"),
-        ("category", "subcategory", "maintenance_flag")), "product_id", "inner")
+        ("category", "subcategory", "maintenance_flag")), "product_id", "inner",
+            dim_rows=mart.count("dim_product"))
     j = lookup_join(j, calendar_role(mart, "o_", ("full_date", "year", "quarter", "month_name", "day_name")),
-                    F.col("order_date_id") == F.col("o_date_id"), "inner")
-    j = lookup_join(j, calendar_role(mart, "s_"), F.col("ship_date_id") == F.col("s_date_id"), "inner")
-    j = lookup_join(j, calendar_role(mart, "d_"), F.col("due_date_id") == F.col("d_date_id"), "inner")
-    j = lookup_join(j, mart.dim_location, "location_id", "inner")
+                    F.col("order_date_id") == F.col("o_date_id"), "inner", dim_rows=mart.count("dim_time"))
+    j = lookup_join(j, calendar_role(mart, "s_"), F.col("ship_date_id") == F.col("s_date_id"), "inner",
+                    dim_rows=mart.count("dim_time"))
+    j = lookup_join(j, calendar_role(mart, "d_"), F.col("due_date_id") == F.col("d_date_id"), "inner",
+                    dim_rows=mart.count("dim_time"))
+    j = lookup_join(j, mart.dim_location, "location_id", "inner", dim_rows=mart.count("dim_location"))
     return j.select(
         "order_id", "customer_key", "first_name", "last_name", "gender", "marital_status",
         "birth_date", "product_key", "product_name", "product_line", "category", "subcategory",
@@ -73,9 +77,12 @@ def price_history(mart: Mart) -> DataFrame:
     """Every cost period with product, category and dates; open periods kept."""
     p = mart.fact_product_price
     j = lookup_join(p, product_categories(mart, ("product_key", "product_name", "product_line"),
-                                          ("category", "subcategory")), "product_id", "inner")
-    j = lookup_join(j, calendar_role(mart, "s_"), F.col("start_date_id") == F.col("s_date_id"), "inner")
-    j = lookup_join(j, calendar_role(mart, "e_"), F.col("end_date_id") == F.col("e_date_id"), "left")
+                                          ("category", "subcategory")), "product_id", "inner",
+                                              dim_rows=mart.count("dim_product"))
+    j = lookup_join(j, calendar_role(mart, "s_"), F.col("start_date_id") == F.col("s_date_id"), "inner",
+                    dim_rows=mart.count("dim_time"))
+    j = lookup_join(j, calendar_role(mart, "e_"), F.col("end_date_id") == F.col("e_date_id"), "left",
+                    dim_rows=mart.count("dim_time"))
     return j.select(
         "product_key", "product_name", "product_line", "category", "subcategory", "cost",
         "is_current",
@@ -88,11 +95,13 @@ def profit_lines(mart: Mart) -> DataFrame:
     """Margin per line from the cost stored on the fact; the price history is not read."""
     f = mart.fact_sales.select("order_id", "product_id", "customer_id", "order_date_id", "location_id",
                                "quantity", "unit_price", "sales_amount", "unit_cost")
-    j = lookup_join(f, product_categories(mart, ("product_name",), ("category",)), "product_id", "inner")
+    j = lookup_join(f, product_categories(mart, ("product_name",), ("category",)), "product_id", "inner",
+                    dim_rows=mart.count("dim_product"))
     j = lookup_join(j, mart.dim_customer.select("customer_id", "first_name", "last_name"),
-                    "customer_id", "inner")
-    j = lookup_join(j, calendar_role(mart, "o_"), F.col("order_date_id") == F.col("o_date_id"), "inner")
-    j = lookup_join(j, mart.dim_location, "location_id", "inner")
+                    "customer_id", "inner", dim_rows=mart.count("dim_customer"))
+    j = lookup_join(j, calendar_role(mart, "o_"), F.col("order_date_id") == F.col("o_date_id"), "inner",
+                    dim_rows=mart.count("dim_time"))
+    j = lookup_join(j, mart.dim_location, "location_id", "inner", dim_rows=mart.count("dim_location"))
     return j.select(
         "order_id", "product_name", "category",
         F.col("o_full_date").alias("order_date"),
@@ -107,10 +116,12 @@ def delivery_performance(mart: Mart) -> DataFrame:
     """Orders, integer mean lead times and on-time rate by category, region and order year."""
     f = mart.fact_sales.select("order_id", "product_id", "order_date_id", "location_id",
                                "days_to_ship", "days_to_due")
-    j = lookup_join(f, product_categories(mart, (), ("category",)), "product_id", "inner")
+    j = lookup_join(f, product_categories(mart, (), ("category",)), "product_id", "inner",
+                    dim_rows=mart.count("dim_product"))
     j = lookup_join(j, mart.dim_time.select(F.col("date_id").alias("order_date_id"), "year"),
-                    "order_date_id", "inner")
-    j = lookup_join(j, mart.dim_location.select("location_id", "region"), "location_id", "inner")
+                    "order_date_id", "inner", dim_rows=mart.count("dim_time"))
+    j = lookup_join(j, mart.dim_location.select("location_id", "region"), "location_id", "inner",
+                    dim_rows=mart.count("dim_location"))
     keys = ["category", "region", "year"]
     on_time = F.col("days_to_ship") <= F.col("days_to_due")
     per_order = j.groupBy(*keys, "order_id").agg(
@@ -137,7 +148,8 @@ def delivery_performance(mart: Mart) -> DataFrame:
 def sales_summary(mart: Mart) -> DataFrame:
     """Additive totals by category and order year; unit price is never summed."""
     f = mart.fact_sales.select("product_id", "order_date_id", "quantity", "sales_amount", "unit_cost")
-    j = lookup_join(f, product_categories(mart, (), ("category",)), "product_id", "inner")
+    j = lookup_join(f, product_categories(mart, (), ("category",)), "product_id", "inner",
+                    dim_rows=mart.count("dim_product"))
     j = with_order_year(mart, j)
     margin = X.gross_margin("sales_amount", "unit_cost", "quantity")
     return j.groupBy("category", "order_year").agg(
@@ -152,8 +164,10 @@ def sales_summary(mart: Mart) -> DataFrame:
 def current_prices(mart: Mart) -> DataFrame:
     """The cost in force for each product (the rows a filtered index on is_current serves)."""
     p = mart.fact_product_price.filter(F.col("is_current"))
-    j = lookup_join(p, mart.dim_product.select("product_id", "product_key"), "product_id", "inner")
-    j = lookup_join(j, calendar_role(mart, "s_"), F.col("start_date_id") == F.col("s_date_id"), "inner")
+    j = lookup_join(p, mart.dim_product.select("product_id", "product_key"), "product_id", "inner",
+                    dim_rows=mart.count("dim_product"))
+    j = lookup_join(j, calendar_role(mart, "s_"), F.col("start_date_id") == F.col("s_date_id"), "inner",
+                    dim_rows=mart.count("dim_time"))
     return j.select("product_key", "cost", F.col("s_full_date").alias("price_start_date"))
 
 
@@ -172,8 +186,10 @@ def sales_lookup(mart: Mart, customer_key: str = "CU000000000", date_from: date
     if date_to is not None:
         f = f.filter(F.col("order_date_id") <= int(date_to.strftime("%Y%m%d")))
     f = f.join(F.broadcast(cust), "customer_id", "left_semi")
-    j = lookup_join(f, mart.dim_product.select("product_id", "product_key"), "product_id", "inner")
-    j = lookup_join(j, calendar_role(mart, "o_"), F.col("order_date_id") == F.col("o_date_id"), "inner")
+    j = lookup_join(f, mart.dim_product.select("product_id", "product_key"), "product_id", "inner",
+                    dim_rows=mart.count("dim_product"))
+    j = lookup_join(j, calendar_role(mart, "o_"), F.col("order_date_id") == F.col("o_date_id"), "inner",
+                    dim_rows=mart.count("dim_time"))
     return j.select("order_id", F.col("o_full_date").alias("order_date"), "product_key", "quantity",
                     "sales_amount")
 
@@ -183,9 +199,12 @@ def order_lookup(mart: Mart, order_ids: list[str]) -> DataFrame:
     ids = mart.spark.createDataFrame([(o,) for o in sorted(set(order_ids))], "order_id string")
     f = mart.fact_sales.filter(F.col("order_id").isin(sorted(set(order_ids))))
     f = f.join(F.broadcast(ids), "order_id", "left_semi")
-    j = lookup_join(f, mart.dim_customer.select("customer_id", "customer_key"), "customer_id", "inner")
-    j = lookup_join(j, mart.dim_product.select("product_id", "product_key"), "product_id", "inner")
-    j = lookup_join(j, calendar_role(mart, "o_"), F.col("order_date_id") == F.col("o_date_id"), "inner")
+    j = lookup_join(f, mart.dim_customer.select("customer_id", "customer_key"), "customer_id", "inner",
+                    dim_rows=mart.count("dim_customer"))
+    j = lookup_join(j, mart.dim_product.select("product_id", "product_key"), "product_id", "inner",
+                    dim_rows=mart.count("dim_product"))
+    j = lookup_join(j, calendar_role(mart, "o_"), F.col("order_date_id") == F.col("o_date_id"), "inner",
+                    dim_rows=mart.count("dim_time"))
     return j.select("order_id", "customer_key", "product_key", F.col("o_full_date").alias("order_date"),
                     "quantity", "sales_amount", "unit_cost")
 
@@ -202,8 +221,10 @@ def price_lookup(mart: Mart, product_key: str) -> DataFrame:
     """Cost history of one product in start order; an unknown key gives no rows."""
     prod = mart.dim_product.filter(F.col("product_key") == product_key).select("product_id")
     p = mart.fact_product_price.join(F.broadcast(prod), "product_id", "left_semi")
-    j = lookup_join(p, calendar_role(mart, "s_"), F.col("start_date_id") == F.col("s_date_id"), "inner")
-    j = lookup_join(j, calendar_role(mart, "e_"), F.col("end_date_id") == F.col("e_date_id"), "left")
+    j = lookup_join(p, calendar_role(mart, "s_"), F.col("start_date_id") == F.col("s_date_id"), "inner",
+                    dim_rows=mart.count("dim_time"))
+    j = lookup_join(j, calendar_role(mart, "e_"), F.col("end_date_id") == F.col("e_date_id"), "left",
+                    dim_rows=mart.count("dim_time"))
     return j.select(
         F.col("s_full_date").alias("price_start_date"), F.col("e_full_date").alias("price_end_date"),
         "cost", "is_current",
@@ -220,17 +241,18 @@ def lines_per_customer(mart: Mart) -> DataFrame:
 def cost_as_of(mart: Mart) -> DataFrame:
     """Each accepted line with the cost period in force on its order date (NULL before the first)."""
     f = mart.fact_sales.select("order_id", "product_id", "order_date_id")
-    j = lookup_join(f, calendar_role(mart, "o_"), F.col("order_date_id") == F.col("o_date_id"), "inner")
+    j = lookup_join(f, calendar_role(mart, "o_"), F.col("order_date_id") == F.col("o_date_id"), "inner",
+                    dim_rows=mart.count("dim_time"))
     periods = mart.price_periods.select(
         F.col("product_id").alias("_pid"), "product_key", "start_date", "end_date", "cost"
     )
     keys = mart.dim_product.select("product_id", F.col("product_key").alias("_key"))
-    j = lookup_join(j, keys, "product_id", "inner")
+    j = lookup_join(j, keys, "product_id", "inner", dim_rows=mart.count("dim_product"))
     cond = (
         (F.col("product_id") == F.col("_pid"))
         & (F.col("start_date") <= F.col("o_full_date"))
         & (F.col("end_date").isNull() | (F.col("o_full_date") <= F.col("end_date")))
     )
-    j = lookup_join(j, periods, cond, "left")
+    j = lookup_join(j, periods, cond, "left", dim_rows=mart.count("price_periods"))
     return j.select("order_id", F.col("_key").alias("product_key"), F.col("o_full_date").alias("order_date"),
                     "cost", F.col("start_date").alias("price_start_date"))
