@@ -96,11 +96,13 @@ def late_cutoff(order_date) -> F.Column:
 
 
 def late_arrivals(crm_sales: DataFrame) -> DataFrame:
-    """Lines that reached the feed at or after midnight starting order date + 31 days."""
-    midnight = F.col("sls_order_dt").cast("timestamp_ntz")
-    lateness = F.floor(
-        (F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(midnight.cast("timestamp")))
-        / F.lit(86_400_000_000)).cast("int")
+    """Lines that reached the feed at or after midnight starting order date + 31 days.
+
+    lateness_days counts whole days from midnight of the order date: the
+    calendar days between the order date and the arrival date, which needs
+    no time zone because loaded_at carries none.
+    """
+    lateness = F.datediff(F.to_date("loaded_at"), "sls_order_dt")
     return crm_sales.filter(F.col("loaded_at") >= late_cutoff("sls_order_dt")).select(
         "sls_ord_num", "sls_prd_key", "sls_cust_key", "sls_order_dt", "loaded_at",
-        lateness.alias("lateness_days"))
+        lateness.cast("int").alias("lateness_days"))

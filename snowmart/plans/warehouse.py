@@ -36,8 +36,10 @@ def warehouse_roundtrip(spark: SparkSession, feeds: Feeds, location: str,
     Returns table_name, declared column_count and row_count after the append.
     Raises if a table reads back with other names or types than declared.
     """
-    early = feeds.crm_sales.filter(F.col("loaded_at") < F.lit(split).cast("timestamp_ntz"))
-    late = feeds.crm_sales.filter(F.col("loaded_at") >= F.lit(split).cast("timestamp_ntz"))
+    # A text literal cast to a zone-free timestamp, so the session time zone plays no part.
+    boundary = F.lit(split.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    early = feeds.crm_sales.filter(F.col("loaded_at") < boundary)
+    late = feeds.crm_sales.filter(F.col("loaded_at") >= boundary)
     mart = build_mart(spark, feeds.replace(crm_sales=early), location)
 
     for name, spec in model.TABLES.items():
