@@ -75,7 +75,7 @@ def calendar_bounds(product_versions: DataFrame, crm_sales: DataFrame,
 def category_feed_check(category_codes: DataFrame) -> DataFrame:
     """Category rows with ``valid``: code shape AA_BB, non-blank names, flag Yes or No."""
     valid = (
-        F.coalesce(F.col("id").rlike(r"^[A-Z]{2}_[A-Z]{2}$"), F.lit(False))
+        F.coalesce(F.col("id").rlike(r"^[A-Z]{2}_[A-Z]{2}\z"), F.lit(False))
         & F.coalesce(F.trim("cat") != "", F.lit(False))
         & F.coalesce(F.trim("subcat") != "", F.lit(False))
         & F.coalesce(F.col("maintenance").isin("Yes", "No"), F.lit(False))
