@@ -81,11 +81,15 @@ def build_fact_product_price(periods: DataFrame) -> DataFrame:
     )
 
 
-def product_cost_lookup(periods: DataFrame) -> DataFrame:
-    """Periods plus one open-start period per product before its first version.
-
-    Every date of a known product then falls in exactly one row, so a single
-    as-of lookup yields both the product_id and the cost in force.
+def product_cost_lookup(periods: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Cost periods keyed by (product, year), plus an open-start period before each first version.
+
+    Every date of a known product falls in exactly one period, so a single
+    as-of lookup yields both the product_id and the cost in force. Each
+    period is repeated for every year it overlaps, with years clamped to
+    [first_year, last_year] (the calendar's span), so the lookup can be an
+    equi-join on (product, year): a line compares only the periods of its own
+    year, and a product's lines spread over as many join keys as it has years.
     """
     first = periods.groupBy("product_key", "product_id").agg(F.min("start_date").alias("_first"))
     before = first.select(
@@ -102,25 +106,39 @@ def product_cost_lookup(periods: DataFrame) -> DataFrame:
         F.col("cost").alias("_cost"),
         F.col("start_date").alias("_period_start"),
     )
-    return before.unionByName(within)
+    lo = clamp_year(F.year("_from"), first_year, last_year)
+    hi = clamp_year(F.coalesce(F.year("_to"), F.lit(last_year)), first_year, last_year)
+    return before.unionByName(within).withColumn("_year", F.explode(F.sequence(lo, hi)))
+
+
+def clamp_year(year, first_year: int, last_year: int):
+    return F.least(F.greatest(year, F.lit(first_year)), F.lit(last_year))
+
+
+def lookup_years(lookup: DataFrame) -> tuple[int, int]:
+    """The clamping span a cost lookup was built with (one small aggregate)."""
+    row = lookup.agg(F.min("_year").alias("lo"), F.max("_year").alias("hi")).first()
+    return (row["lo"], row["hi"]) if row["lo"] is not None else (1, 9999)
 
 
 def attach_cost(lines: DataFrame, lookup: DataFrame, key_col: str, date_col: str,
                 lookup_rows: int | None = None) -> DataFrame:
     """As-of join: the lookup row of ``key_col`` whose [_from, _to] holds ``date_col``.
 
-    An equi-join on the product key with a range condition, planned as a hash
-    join (broadcast when the lookup fits, else shuffled with adaptive skew
-    splitting). A product has a handful of periods, so the residual range
-    check touches few rows per line.
+    An equi-join on (product key, clamped year) with the range check as a
+    residual condition, planned as a hash join: broadcast when the lookup
+    fits, else shuffled on both keys with adaptive skew splitting.
     """
-    lk = lookup.withColumnRenamed("product_key", "_pkey")
+    first_year, last_year = lookup_years(lookup)
+    lk = lookup.withColumnRenamed("product_key", "_pkey").withColumnRenamed("_year", "_pyear")
+    keyed = lines.withColumn("_lyear", clamp_year(F.year(date_col), first_year, last_year))
     cond = (
         (F.col(key_col) == F.col("_pkey"))
+        & (F.col("_lyear") == F.col("_pyear"))
         & (F.col("_from") <= F.col(date_col))
         & (F.col("_to").isNull() | (F.col(date_col) <= F.col("_to")))
     )
-    return lookup_join(lines, lk, cond, "left", lookup_rows).drop("_pkey", "_from", "_to")
+    return lookup_join(keyed, lk, cond, "left", lookup_rows).drop("_pkey", "_from", "_to", "_lyear", "_pyear")
 
 
 # ---------------------------------------------------------------- sales

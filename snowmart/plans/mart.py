@@ -99,7 +99,7 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
     periods = _store(mart, PRICE_PERIODS, facts.price_periods(valid_versions, dim_product))
     _store(mart, "fact_product_price", facts.build_fact_product_price(periods),
            model.FACT_PRODUCT_PRICE)
-    lookup = _store(mart, COST_LOOKUP, facts.product_cost_lookup(periods))
+    lookup = _store(mart, COST_LOOKUP, facts.product_cost_lookup(periods, bounds[0].year, bounds[1].year))
 
     validated = facts.validate_sales(feeds.crm_sales, customers, lookup,
                                      mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
