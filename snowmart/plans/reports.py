@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from snowmart.functions import expressions as X
 from snowmart.operators.joins import lookup_join, role
-from snowmart.plans.mart import Mart
+from snowmart.plans import facts
+from snowmart.plans.mart import COST_LOOKUP, Mart
 
 TIME_COLS = ["full_date", "year", "quarter", "month", "month_name", "day_name"]
 
@@ -239,20 +240,17 @@ def lines_per_customer(mart: Mart) -> DataFrame:
 
 
 def cost_as_of(mart: Mart) -> DataFrame:
-    """Each accepted line with the cost period in force on its order date (NULL before the first)."""
+    """Each accepted line with the cost period in force on its order date (NULL before the first).
+
+    Uses the build's (product, year) cost lookup, the same as-of join that
+    gives the fact its unit cost.
+    """
     f = mart.fact_sales.select("order_id", "product_id", "order_date_id")
     j = lookup_join(f, calendar_role(mart, "o_"), F.col("order_date_id") == F.col("o_date_id"), "inner",
                     dim_rows=mart.count("dim_time"))
-    periods = mart.price_periods.select(
-        F.col("product_id").alias("_pid"), "product_key", "start_date", "end_date", "cost"
-    )
     keys = mart.dim_product.select("product_id", F.col("product_key").alias("_key"))
     j = lookup_join(j, keys, "product_id", "inner", dim_rows=mart.count("dim_product"))
-    cond = (
-        (F.col("product_id") == F.col("_pid"))
-        & (F.col("start_date") <= F.col("o_full_date"))
-        & (F.col("end_date").isNull() | (F.col("o_full_date") <= F.col("end_date")))
-    )
-    j = lookup_join(j, periods, cond, "left", dim_rows=mart.count("price_periods"))
+    lookup = mart[COST_LOOKUP].drop("product_id")
+    j = facts.attach_cost(j, lookup, "_key", "o_full_date", mart.count(COST_LOOKUP))
     return j.select("order_id", F.col("_key").alias("product_key"), F.col("o_full_date").alias("order_date"),
-                    "cost", F.col("start_date").alias("price_start_date"))
+                    F.col("_cost").alias("cost"), F.col("_period_start").alias("price_start_date"))
