@@ -9,6 +9,7 @@ written, so a stopped build is never visible and a rerun starts clean.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -66,48 +67,74 @@ def _store(mart: Mart, name: str, df: DataFrame, spec: model.TableSpec | None =
     return back
 
 
+def _together(*steps):
+    """Run independent load steps as concurrent Spark jobs; return their results in order.
+
+    Jobs submitted from separate driver threads share the cluster, so small
+    dimension loads overlap instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def build_mart(spark: SparkSession, feeds: Feeds, location: str,
                calendar: tuple[date, date] | None = None) -> Mart:
-    """Rebuild every mart table from the feeds into a new snapshot under ``location``."""
+    """Rebuild every mart table from the feeds into a new snapshot under ``location``.
+
+    Steps without a dependency between them run together; every table is
+    stored and read back before a later step uses it.
+    """
     run_id = new_run_id()
     mart = Mart(spark, f"{location}/builds/{run_id}")
-    bounds = calendar or dims.calendar_bounds(feeds.product_versions, feeds.crm_sales)
-
-    # Dimensions first.
-    _store(mart, "dim_time", dims.build_dim_time(spark, *bounds), model.DIM_TIME)
-    cat_map = _store(mart, CATEGORY_KEY_MAP, dims.build_dim_category(feeds.category_codes))
-    _store(mart, "dim_category", cat_map, model.DIM_CATEGORY)
-
-    dim_customer = _store(mart, "dim_customer",
-                          dims.build_dim_customer(feeds.crm_customers, feeds.erp_customers),
-                          model.DIM_CUSTOMER)
-    dim_location = _store(mart, "dim_location",
-                          dims.build_dim_location(feeds.erp_locations, feeds.country_map),
-                          model.DIM_LOCATION)
+
+    def calendar_dim():
+        lo, hi = calendar or dims.calendar_bounds(feeds.product_versions, feeds.crm_sales)
+        _store(mart, "dim_time", dims.build_dim_time(spark, lo, hi), model.DIM_TIME)
+        return lo, hi
+
+    def category():
+        cat_map = _store(mart, CATEGORY_KEY_MAP, dims.build_dim_category(feeds.category_codes))
+        _store(mart, "dim_category", cat_map, model.DIM_CATEGORY)
+        return cat_map
+
+    # Dimensions first: calendar, category, customer and location are independent.
+    bounds, cat_map, dim_customer, dim_location = _together(
+        calendar_dim,
+        category,
+        lambda: _store(mart, "dim_customer", dims.build_dim_customer(feeds.crm_customers, feeds.erp_customers),
+                       model.DIM_CUSTOMER),
+        lambda: _store(mart, "dim_location", dims.build_dim_location(feeds.erp_locations, feeds.country_map),
+                       model.DIM_LOCATION),
+    )
     cust_loc = dims.customer_locations(dim_customer.select("customer_key"), feeds.erp_locations,
                                        feeds.country_map)
-    customers = _store(mart, CUSTOMER_LOOKUP,
-                       facts.customer_lookup_table(dim_customer, cust_loc, dim_location))
-
-    dim_product = _store(mart, "dim_product",
-                         dims.build_dim_product(feeds.product_versions, cat_map, feeds.category_codes,
-                                                feeds.category_alias),
-                         model.DIM_PRODUCT)
-
-    # Facts.
+    customers, dim_product = _together(
+        lambda: _store(mart, CUSTOMER_LOOKUP, facts.customer_lookup_table(dim_customer, cust_loc, dim_location)),
+        lambda: _store(mart, "dim_product",
+                       dims.build_dim_product(feeds.product_versions, cat_map, feeds.category_codes,
+                                              feeds.category_alias),
+                       model.DIM_PRODUCT),
+    )
+
+    # Facts: the price history, then the sales fact and its quarantine.
     valid_versions = dims.product_feed_ingest(feeds.product_versions).filter("valid")
     periods = _store(mart, PRICE_PERIODS, facts.price_periods(valid_versions, dim_product))
-    _store(mart, "fact_product_price", facts.build_fact_product_price(periods),
-           model.FACT_PRODUCT_PRICE)
-    lookup = _store(mart, COST_LOOKUP, facts.product_cost_lookup(periods, bounds[0].year, bounds[1].year))
+    _, lookup = _together(
+        lambda: _store(mart, "fact_product_price", facts.build_fact_product_price(periods),
+                       model.FACT_PRODUCT_PRICE),
+        lambda: _store(mart, COST_LOOKUP, facts.product_cost_lookup(periods, bounds[0].year, bounds[1].year)),
+    )
 
     validated = facts.validate_sales(feeds.crm_sales, customers, lookup,
                                      mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
     # Two scans of the feed, one per output, rather than caching every
     # validated line: a second columnar read with broadcast lookups costs less
     # than writing and re-reading the whole fact from executor storage.
-    _store(mart, "fact_sales", facts.fact_rows(validated), model.FACT_SALES)
-    _store(mart, SALES_QUARANTINE, facts.quarantine_rows(validated))
+    _together(
+        lambda: _store(mart, "fact_sales", facts.fact_rows(validated), model.FACT_SALES),
+        lambda: _store(mart, SALES_QUARANTINE, facts.quarantine_rows(validated)),
+    )
 
     record_done(spark, f"{location}/_builds", run_id, mart.path)
     return mart
