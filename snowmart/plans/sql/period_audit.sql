@@ -12,7 +12,7 @@ UNION ALL
 SELECT source, k, 'open_count', count(*) FILTER (WHERE e IS NULL) FROM r GROUP BY source, k
   HAVING count(*) FILTER (WHERE e IS NULL) <> 1
 UNION ALL
-SELECT source, k, 'same_start', sum(n) FROM (SELECT source, k, s, count(*) AS n FROM r GROUP BY source, k, s HAVING count(*) > 1)
+SELECT source, k, 'same_start', CAST(sum(n) AS BIGINT) FROM (SELECT source, k, s, count(*) AS n FROM r GROUP BY source, k, s HAVING count(*) > 1)
   GROUP BY source, k
 UNION ALL
 SELECT a.source, a.k, 'overlap', count(*)

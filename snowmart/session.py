@@ -39,8 +39,3 @@ def new_run_id() -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder name under the shared checkpoint root for one run of a job."""
     return "/".join([checkpoint_root(spark), "snowmart", *parts, new_run_id()])
-
-
-def conf_int(spark: SparkSession, key: str, default: int) -> int:
-    value = spark.conf.get(key, None)
-    return int(value) if value not in (None, "") else default

@@ -44,17 +44,23 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+# DuckDB type names and the Spark types they correspond to.
+SPARK_TYPE_OF = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double",
+                 "DATE": "date", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean",
+                 "VARCHAR[]": "array<string>"}
+
+
 def sql_rows(folder: str, name: str):
-    con = duck(folder)
-    cur = con.execute(reference_sql(name))
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    rel = duck(folder).sql(reference_sql(name))
+    types = [SPARK_TYPE_OF.get(str(t), str(t).lower()) for t in rel.types]
+    return rel.columns, types, rel.fetchall()
 
 
 def assert_same(spark_df, folder: str, name: str, ordered: bool = False):
-    cols, expected = sql_rows(folder, name)
+    cols, types, expected = sql_rows(folder, name)
     got = spark_df.collect()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    assert [f.dataType.simpleString() for f in spark_df.schema.fields] == types, name
     if ordered:
         assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
     a, b = normalized(got), normalized(expected)

@@ -100,3 +100,16 @@ def test_partitioned_fact_round_trip_is_lossless(spark, tmp_path):
     assert want.exceptAll(back.drop("order_year")).count() == 0
     assert sum(r.row_count for r in counts.collect()) == want.count()
     assert back.filter("order_year = 2020").inputFiles()  # the year folder prunes the scan
+
+
+def test_a_second_full_refresh_gives_identical_tables(spark, tmp_path):
+    from snowmart import model
+    from snowmart.plans.mart import build_mart, open_mart
+    feeds = read_feeds(spark, data_dir("sf0.001"))
+    loc = str(tmp_path / "warehouse")
+    first = build_mart(spark, feeds, loc)
+    second = build_mart(spark, feeds, loc)
+    assert open_mart(spark, loc).path == second.path != first.path
+    for name in model.TABLES:
+        a, b = first[name], second[name]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
