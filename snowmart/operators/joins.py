@@ -2,8 +2,9 @@
 
 A dimension is broadcast only behind a size check: its row count times a
 width estimated from its schema must stay under ``snowmart.broadcast.maxBytes``
-(64 MiB by default). Beyond that the join is left to a shuffle join, where
-adaptive execution splits skewed partitions of the fact side.
+(64 MiB by default). Beyond that the join shuffles. Adaptive execution splits
+skewed partitions of the fact side; :func:`salted_lookup_join` also spreads
+known-hot keys explicitly.
 """
 
 from __future__ import annotations
@@ -61,3 +62,48 @@ def role(dim: DataFrame, prefix: str, key: str, columns: list[str]) -> DataFrame
 
 def eq(left: str, right: str) -> Column:
     return F.col(left) == F.col(right)
+
+
+HOT_SHARE_CONF = "snowmart.skew.hotShare"
+SALT_BUCKETS_CONF = "snowmart.skew.saltBuckets"
+
+
+def hot_keys(fact: DataFrame, key: str, share: float) -> list:
+    """Keys holding at least ``share`` of the rows (and maybe a few below it).
+
+    One frequent-items (Misra-Gries) pass over the key column; the result
+    holds at most about 1 / share keys.
+    """
+    found = fact.select(key).stat.freqItems([key], support=share).first()[0]
+    return sorted(k for k in found if k is not None)
+
+
+def salted_lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left",
+                       dim_rows: int | None = None) -> DataFrame:
+    """Many-to-one join that stays balanced when a few keys hold much of the fact.
+
+    Broadcasts ``dim`` when it fits. Otherwise hot keys get a salt: their
+    fact rows draw a random bucket in [0, buckets) and their dimension rows
+    are repeated once per bucket, so the shuffle on (key, salt) spreads each
+    hot key over ``buckets`` tasks; other keys keep salt 0. Every fact row
+    still meets exactly one copy of its dimension row whatever salt it
+    draws, so a recomputed task gives the same result.
+    """
+    spark = fact.sparkSession
+    if fits_broadcast(dim, dim_rows):
+        return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = float(spark.conf.get(HOT_SHARE_CONF, None) or 1.0 / (2 * partitions))
+    # A stream cannot be profiled ahead of the join; it relies on adaptive execution.
+    hot = hot_keys(fact, fact_key, share) if share < 1 and not fact.isStreaming else []
+    if not hot:
+        return fact.join(dim, F.col(fact_key) == F.col(dim_key), how)
+    buckets = int(spark.conf.get(SALT_BUCKETS_CONF, None) or partitions)
+    is_hot = F.col(fact_key).isin(hot)
+    salted_fact = fact.withColumn(
+        "_salt", F.when(is_hot, F.floor(F.rand(17) * buckets).cast("int")).otherwise(F.lit(0)))
+    dim_hot = F.col(dim_key).isin(hot)
+    salted_dim = dim.withColumn(
+        "_dsalt", F.explode(F.when(dim_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
+    cond = (F.col(fact_key) == F.col(dim_key)) & (F.col("_salt") == F.col("_dsalt"))
+    return salted_fact.join(salted_dim, cond, how).drop("_salt", "_dsalt")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowmart.functions import expressions as X
-from snowmart.operators.joins import lookup_join
+from snowmart.operators.joins import lookup_join, salted_lookup_join
 from snowmart.operators.keys import assign_keys
 from snowmart.operators.versions import effective_periods
 
@@ -157,8 +157,7 @@ def validate_sales(crm_sales: DataFrame, customers: DataFrame, cost_lookup: Data
                    customer_rows: int | None = None, lookup_rows: int | None = None) -> DataFrame:
     """Sale lines with their surrogate keys, cost and ``_ok`` (no quarantine rule broken)."""
     cust = customers.select(F.col("customer_key").alias("_ckey"), "customer_id", "location_id")
-    lines = lookup_join(crm_sales, cust, F.col("sls_cust_key") == F.col("_ckey"), "left",
-                        customer_rows).drop("_ckey")
+    lines = salted_lookup_join(crm_sales, cust, "sls_cust_key", "_ckey", "left", customer_rows).drop("_ckey")
     lines = attach_cost(lines, cost_lookup, "sls_prd_key", "sls_order_dt", lookup_rows)
     broken = None
     for _, cond in quarantine_rules():

@@ -14,6 +14,9 @@ def test_mart_is_the_same_without_broadcasts(spark, tmp_path):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096",
+        # Treat any customer with 0.5% of the lines as hot, so the salted path runs.
+        "snowmart.skew.hotShare": "0.005",
+        "snowmart.skew.saltBuckets": "4",
     }
     before = {k: spark.conf.get(k, None) for k in settings}
     try:
@@ -29,3 +32,29 @@ def test_mart_is_the_same_without_broadcasts(spark, tmp_path):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_salted_join_matches_a_plain_join(spark):
+    from pyspark.sql import functions as F
+    from snowmart.operators.joins import hot_keys, salted_lookup_join
+    # Made-up lines: key "k0" holds half of them.
+    fact = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("k0")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string")))
+        .alias("key"), F.col("id"))
+    dim = spark.range(60).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("dkey"),
+                                 (F.col("id") * 10).alias("v"))
+    before = {k: spark.conf.get(k, None) for k in ("snowmart.broadcast.maxBytes", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("snowmart.broadcast.maxBytes", "0")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert "k0" in hot_keys(fact, "key", 0.1)
+        got = salted_lookup_join(fact, dim, "key", "dkey", "left").select("id", "key", "v")
+        want = fact.join(dim, fact["key"] == dim["dkey"], "left").select("id", "key", "v")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        assert got.count() == 4000
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
