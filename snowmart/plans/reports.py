@@ -20,9 +20,6 @@ from snowmart.operators.joins import lookup_join, role
 from snowmart.plans import facts
 from snowmart.plans.mart import COST_LOOKUP, Mart
 
-TIME_COLS = ["full_date", "year", "quarter", "month", "month_name", "day_name"]
-
-
 def product_categories(mart: Mart, product_cols=("product_key",), category_cols=("category",)) -> DataFrame:
     """product_id with the requested product and category columns (the snowflake hop)."""
     prod = mart.dim_product.select("product_id", "category_id", *product_cols)

@@ -32,3 +32,21 @@ def test_upper_case_headers_read_under_declared_names(spark, tmp_path):
     df = csv_feeds.read_feed_csv(spark, str(folder / "category_codes.csv"), "category_codes")
     row = df.select("id", "cat", "subcat", "maintenance").first()
     assert tuple(row) == ("TL_DR", "Tools", "Drills", "No")
+
+
+def test_mart_from_csv_extracts_equals_mart_from_parquet(spark, tmp_path):
+    from snowmart import model
+    from snowmart.plans.mart import build_mart
+    from snowmart.sources.feeds import FEED_SCHEMAS, read_feeds
+    from tests.feeds import write_feeds
+    parquet_dir = write_feeds(spark, str(tmp_path / "parquet"))
+    feeds = read_feeds(spark, parquet_dir)
+    csv_dir = str(tmp_path / "csv")
+    for name in FEED_SCHEMAS:
+        csv_feeds.write_feed_csv(getattr(feeds, name), csv_feeds.csv_path(csv_dir, name))
+    parsed, corrupt = csv_feeds.stage_feeds_csv(spark, csv_dir, str(tmp_path / "staged"))
+    assert all(df.count() == 0 for df in corrupt.values())
+    a = build_mart(spark, feeds, str(tmp_path / "from_parquet"))
+    b = build_mart(spark, parsed, str(tmp_path / "from_csv"))
+    for name in model.TABLES:
+        assert a[name].exceptAll(b[name]).count() == 0 and b[name].exceptAll(a[name]).count() == 0, name
