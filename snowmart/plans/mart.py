@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snowmart import model
 from snowmart.plans import dimensions as dims
 from snowmart.plans import facts
-from snowmart.session import new_run_id
+from snowmart.session import new_run_id, spread
 from snowmart.sources.feeds import Feeds
 from snowmart.sources.tables import latest_run, read_table, record_done, write_table
 
@@ -126,7 +126,7 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
         lambda: _store(mart, COST_LOOKUP, facts.product_cost_lookup(periods, bounds[0].year, bounds[1].year)),
     )
 
-    validated = facts.validate_sales(feeds.crm_sales, customers, lookup,
+    validated = facts.validate_sales(spread(feeds.crm_sales), customers, lookup,
                                      mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
     # Two scans of the feed, one per output, rather than caching every
     # validated line: a second columnar read with broadcast lookups costs less

@@ -39,3 +39,15 @@ def new_run_id() -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder name under the shared checkpoint root for one run of a job."""
     return "/".join([checkpoint_root(spark), "snowmart", *parts, new_run_id()])
+
+
+def spread(df):
+    """``df`` split over at least the cluster's parallelism.
+
+    A feed stored as a few large row groups scans as only a few tasks, and a
+    table written from it inherits that many files. Such an input is
+    spread round-robin over the cluster's cores; an input with at least
+    that many splits, as any large feed has, is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
