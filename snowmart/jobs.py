@@ -147,15 +147,22 @@ def sales_quarantine(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def product_feed_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Type the product feed; accepted and rejected versions are written apart, then read back together."""
     typed = dims.product_feed_ingest(read_feed(spark, feeds_dir, "product_versions"))
-    work = work_path(spark, "product_ingest")
-    typed.filter("valid").write.mode("errorifexists").parquet(f"{work}/accepted")
-    typed.filter("not valid").write.mode("errorifexists").parquet(f"{work}/rejected")
-    accepted = spark.read.schema(typed.schema).parquet(f"{work}/accepted")
-    return accepted.unionByName(spark.read.schema(typed.schema).parquet(f"{work}/rejected"))
+    return _write_apart(spark, typed, "valid", "product_ingest")
 
 
 def category_feed_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return dims.category_feed_check(read_feed(spark, feeds_dir, "category_codes"))
+    """Check each category row's shape; valid rows and quarantined rows are written apart."""
+    checked = dims.category_feed_check(read_feed(spark, feeds_dir, "category_codes"))
+    return _write_apart(spark, checked, "valid", "category_ingest")
+
+
+def _write_apart(spark: SparkSession, df: DataFrame, flag: str, job: str) -> DataFrame:
+    """Write the rows with ``flag`` true and false to separate folders; read both back."""
+    work = work_path(spark, job)
+    df.filter(F.col(flag)).write.mode("errorifexists").parquet(f"{work}/accepted")
+    df.filter(~F.col(flag)).write.mode("errorifexists").parquet(f"{work}/rejected")
+    accepted = spark.read.schema(df.schema).parquet(f"{work}/accepted")
+    return accepted.unionByName(spark.read.schema(df.schema).parquet(f"{work}/rejected"))
 
 
 def latest_product_version(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -334,7 +341,11 @@ def surrogate_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def customer_feeds_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return feed_checks.customer_feeds_ingest(read_feed(spark, feeds_dir, "crm_customers"))
+    """Stage the CRM extracts (one row per record, winner marked) and read the staged table back."""
+    staged = feed_checks.customer_feeds_ingest(read_feed(spark, feeds_dir, "crm_customers"))
+    path = f"{work_path(spark, 'customer_ingest')}/crm_customers_staged"
+    staged.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(staged.schema).parquet(path)
 
 
 def sales_amount_mismatch(spark: SparkSession, feeds_dir: str) -> DataFrame:
