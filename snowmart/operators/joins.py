@@ -45,9 +45,19 @@ def fits_broadcast(df: DataFrame, rows: int | None = None) -> bool:
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
                 dim_rows: int | None = None) -> DataFrame:
-    """Many-to-one join of ``fact`` to ``dim``; ``dim`` is broadcast when its size allows."""
-    side = F.broadcast(dim) if fits_broadcast(dim, dim_rows) else dim
-    return fact.join(side, on, how)
+    """Many-to-one join of ``fact`` to ``dim``; ``dim`` is broadcast when its size allows.
+
+    When it does not and the join is on one named key, hot keys are salted
+    (:func:`salted_lookup_join`); other shuffle joins rely on adaptive
+    skew splitting.
+    """
+    if fits_broadcast(dim, dim_rows):
+        return fact.join(F.broadcast(dim), on, how)
+    if isinstance(on, str) and how in ("inner", "left", "left_semi", "left_anti"):
+        renamed = dim.withColumnRenamed(on, "_dim_key")
+        joined = salted_lookup_join(fact, renamed, on, "_dim_key", how, broadcast_checked=True)
+        return joined.drop("_dim_key")
+    return fact.join(dim, on, how)
 
 
 def role(dim: DataFrame, prefix: str, key: str, columns: list[str]) -> DataFrame:
@@ -75,7 +85,7 @@ def hot_keys(fact: DataFrame, key: str, share: float) -> list:
 
 
 def salted_lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left",
-                       dim_rows: int | None = None) -> DataFrame:
+                       dim_rows: int | None = None, broadcast_checked: bool = False) -> DataFrame:
     """Many-to-one join that stays balanced when a few keys hold much of the fact.
 
     Broadcasts ``dim`` when it fits. Otherwise hot keys get a salt: their
@@ -86,7 +96,7 @@ def salted_lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key:
     draws, so a recomputed task gives the same result.
     """
     spark = fact.sparkSession
-    if fits_broadcast(dim, dim_rows):
+    if not broadcast_checked and fits_broadcast(dim, dim_rows):
         return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     share = float(spark.conf.get(HOT_SHARE_CONF, None) or 1.0 / (2 * partitions))

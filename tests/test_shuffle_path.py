@@ -58,3 +58,25 @@ def test_salted_join_matches_a_plain_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_reports_are_the_same_on_the_salted_shuffle_path(spark):
+    from snowmart import jobs
+    folder = data_dir("sf0.001")
+    names = ["sales_detail", "delivery_performance", "lines_per_customer", "order_summary", "profit_lines",
+             "top_customers_by_revenue", "basket_pair_counts"]
+    want = {n: sorted(map(tuple, getattr(jobs, n)(spark, folder).collect())) for n in names}
+    settings = {"snowmart.broadcast.maxBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "snowmart.skew.hotShare": "0.005", "snowmart.skew.saltBuckets": "4"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for n in names:
+            assert sorted(map(tuple, getattr(jobs, n)(spark, folder).collect())) == want[n], n
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
