@@ -100,3 +100,19 @@ def test_calendar_covers_every_fact_date(spark, feeds_dir):
 @pytest.mark.parametrize("name", available())
 def test_every_job_matches_its_sql_on_edge_cases(spark, feeds_dir, name):
     assert_same(getattr(jobs, name)(spark, feeds_dir), feeds_dir, name)
+
+
+def test_lookups_by_customer_order_and_product(spark, feeds_dir):
+    from snowmart.plans import reports
+    mart = jobs.mart_for(spark, feeds_dir)
+    ann = reports.sales_lookup(mart, "CU000000001", date(2020, 1, 1), date(2021, 12, 31))
+    assert rows(ann, "order_id", "order_date") == [("SO0000000002", date(2020, 12, 31))]
+    assert reports.sales_lookup(mart, "CU999999999").count() == 0
+    got = rows(reports.order_lookup(mart, ["SO0000000003", "SO0000000003", "SO9999999999"]), "order_id", "unit_cost")
+    assert got == [("SO0000000003", D("12.00")), ("SO0000000003", D("12.00"))]
+    history = [tuple(r) for r in reports.price_lookup(mart, "TL-DR-P00-000001").collect()]
+    assert history == [(date(2020, 1, 1), date(2020, 12, 31), D("10.00"), False),
+                       (date(2021, 1, 1), None, D("12.00"), True)]
+    assert reports.price_lookup(mart, "NO-SUCH-KEY").count() == 0
+    assert rows(reports.customer_lookup(mart, ["CU000000003", "CU000000003", "CU000000099"]),
+                "customer_key") == [("CU000000003",)]
