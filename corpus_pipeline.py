@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowmart.llm import decontamination, exact_dedup, language
+from snowmart.llm import decontamination, exact_dedup, language, near_copies, packing
 from snowmart.llm.queries import held_out
 from snowmart.llm.storage import stored
 
@@ -24,15 +24,27 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return exact_dedup.drop_copies(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every class of near copies."""
+    return near_copies.keep_one_of_each(docs)
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passages of benchmark items."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The place of every document in training sequences."""
+    return packing.pack_documents(docs)
+
+
 STAGES = [
     ("language", known_language),
     ("exact_dedup", without_copies),
+    ("near_copies", without_near_copies),
     ("decontamination", without_benchmark),
+    ("packing", packed),
 ]
 
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snowmart.llm.storage import without_ids
+
 WINDOW_WORDS = 13
 MIN_SHARE = 20  # a document is contaminated when at least one word in 20 is hit
 MAX_BENCHMARK_BYTES = 256 * 1024 * 1024
@@ -118,5 +120,5 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without its contaminated documents, all columns unchanged."""
-    found = benchmark_hits(docs, benchmark, id_col, text_col).where("contaminated").select(F.col("doc_id").alias("hit_id"))
-    return docs.join(found, F.col(id_col) == F.col("hit_id"), "left_anti")
+    found = benchmark_hits(docs, benchmark, id_col, text_col).where("contaminated").select("doc_id")
+    return without_ids(docs, id_col, found)

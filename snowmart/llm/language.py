@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snowmart.llm.storage import without_ids
+
 UNKNOWN = "und"
 MAX_TRAINING_DOCS = 2000  # labelled documents of each language that the model is fitted on
 FEATURES = 1 << 16
@@ -217,6 +219,5 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 def keep_known(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents in no learned language, all columns unchanged."""
-    unknown = identify(docs, model, id_col, text_col).where(F.col("lang_pred") == UNKNOWN).select(
-        F.col("doc_id").alias("unknown_id"))
-    return docs.join(unknown, F.col(id_col).eqNullSafe(F.col("unknown_id")), "left_anti")
+    unknown = identify(docs, model, id_col, text_col).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
+    return without_ids(docs, id_col, unknown)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowmart.llm import decontamination, exact_dedup, language, line_dedup, sharding, token_file
+from snowmart.llm import decontamination, exact_dedup, language, line_dedup, near_copies, packing, sharding, token_file, toxicity
 from snowmart.session import work_path
 
 
@@ -36,6 +36,11 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "spans")
 
 
+def near_copy_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and its links."""
+    return near_copies.near_copy_classes(_table(spark, tables, "documents"))
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes, equal texts together."""
     return sharding.assign_shards(_table(spark, tables, "documents")).select(
@@ -43,6 +48,21 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic, and the words that say so."""
+    docs = _table(spark, tables, "documents")
+    labels = _table(spark, tables, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), "hits")
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in training sequences of 8,192 bytes."""
+    return packing.pack_documents(_table(spark, tables, "documents"))
+
+
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages of three or more lines that an earlier one has."""
     return line_dedup.drop_repeated_lines(_table(spark, tables, "documents"))

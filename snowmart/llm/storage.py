@@ -58,3 +58,17 @@ def with_membership(df: DataFrame, key: str, maps: DataFrame, bits: int, name: s
         byte = F.conv(F.hex(F.substring(F.col(bitmap), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10)
         tests.append(F.coalesce(F.getbit(byte.cast("long"), F.pmod(at, F.lit(8)).cast("int")) == 1, F.lit(False)))
     return out.select(*[F.col(c) for c in df.columns], (tests[0] & tests[1]).alias(name))
+
+
+def without_ids(df: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
+    """``df`` without the rows whose id is in the one column of ``dropped``; columns unchanged.
+
+    Rows that the filter shows to be no match stay where they are; only the
+    others are shuffled for the exact comparison.
+    """
+    gone = stored(dropped.toDF("gone_id").distinct(), "dropped-ids")
+    bits = filter_bits(gone.count())
+    rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"))
+    tested = with_membership(rows, "row_id", key_filter(gone, "gone_id", bits), bits, "maybe_gone")
+    left = tested.where("maybe_gone").join(gone, F.col("row_id").eqNullSafe(F.col("gone_id")), "left_anti")
+    return tested.where(~F.col("maybe_gone")).select("row.*").unionByName(left.select("row.*"))
