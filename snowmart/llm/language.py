@@ -24,7 +24,7 @@ MAX_TRAINING_DOCS = 2000  # labelled documents of each language that the model i
 FEATURES = 1 << 16
 SWITCH_PENALTY = 12.0
 WORD_LIMIT = 6.0  # the most that one word can speak for or against a language
-PART_CHARS = 8 << 20
+PART_CHARS = 4 << 20
 
 #: First code points of scripts; a script reaches to the next entry.
 SCRIPT_STARTS = np.array([0x0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x700, 0x900, 0x980, 0xE00, 0xE80, 0x10A0, 0x1100,
@@ -64,13 +64,12 @@ def _words(texts: list[str]) -> _Words:
     known, which = np.unique(codes, return_inverse=True) if len(codes) < 4096 else _distinct(codes)
     chars = [chr(c) for c in known]
     letters = np.array([c.isalpha() for c in chars])
-    lower = np.array([ord(c.lower()[0]) if a else 32 for c, a in zip(chars, letters)], dtype=np.uint64)
+    lower = np.array([ord(c.lower()[0]) if a else 32 for c, a in zip(chars, letters)], dtype=np.uint32)
     is_letter, low = letters[which], lower[which]
     first = np.flatnonzero(is_letter[1:] & ~is_letter[:-1]) + 1
     last = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
-    mixed = (low[:-2] * np.uint64(0x9E3779B1) + low[1:-1]) * np.uint64(0x85EBCA77) + low[2:]
-    mixed = (mixed * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(48)
-    buckets = mixed.astype(np.int32)[is_letter[1:-1]]
+    mixed = (low[:-2] * np.uint32(0x9E3779B1) + low[1:-1]) * np.uint32(0x85EBCA77) + low[2:]
+    buckets = ((mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(16)).astype(np.int32)[is_letter[1:-1]]
     size = last - first
     doc = np.searchsorted(np.cumsum(lengths), first, side="right")
     origin = (np.cumsum(lengths) - lengths)[doc] + 1

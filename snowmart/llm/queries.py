@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowmart.llm import decontamination, exact_dedup, language, line_dedup, near_copies, packing, sharding, token_file, toxicity
+from snowmart.llm import decontamination, exact_dedup, language, line_dedup, near_copies, packing, personal_data, sharding, token_file, toxicity
 from snowmart.session import work_path
 
 
@@ -58,6 +58,17 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("score") >= 0.3).cast("int").alias("predicted"), "hits")
 
 
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and places of personal data and secrets in every document."""
+    docs = _table(spark, tables, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    kinds = ["email", "ip", "card", "phone"]
+    return found.select(
+        "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(personal_data.span_list(*kinds), 256).alias("base_sha256"),
+        personal_data.span_list(*kinds, "number", "secret").alias("spans"))
+
+
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in training sequences of 8,192 bytes."""
     return packing.pack_documents(_table(spark, tables, "documents"))
