@@ -175,8 +175,15 @@ def percent_of_counts(k, n, precision: int = 5) -> Column:
 def percent_change(numer, denom, precision: int = 12) -> Column:
     """numer * 100 / denom for decimals, rounded half up to two places.
 
-    NULL when either side is NULL or denom is 0.
+    Both sides have at most two places. Integer arithmetic on their hundredths
+    rounds once. NULL when either side is NULL or denom is 0.
     """
     numer, denom = _col(numer), _col(denom)
-    q = (numer * F.lit(100).cast("decimal(3,0)")) / denom
-    return F.when(denom != 0, q.cast(T.DecimalType(precision, 2)))
+
+    def cents(c: Column) -> Column:
+        return (F.abs(c).cast("decimal(30,2)") * F.lit(100)).cast("decimal(30,0)")
+
+    hundredths = _exact_quotient(cents(numer) * F.lit(20000) + cents(denom), cents(denom) * F.lit(2))
+    value = hundredths.cast("decimal(20,0)") * F.lit(Decimal("0.01"))
+    signed = F.when((numer < 0) != (denom < 0), -value).otherwise(value)
+    return F.when(denom != 0, signed.cast(T.DecimalType(precision, 2)))

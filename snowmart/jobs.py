@@ -25,7 +25,7 @@ from snowmart.plans import models
 from snowmart.plans import reports
 from snowmart.plans import scd
 from snowmart.plans import warehouse
-from snowmart.plans.mart import CATEGORY_KEY_MAP, SALES_QUARANTINE, Mart, build_mart
+from snowmart.plans.mart import CATEGORY_KEY_MAP, SALES_QUARANTINE, Mart, mart_of_files
 from snowmart.session import checkpoint_root, work_path
 from snowmart.sources import csv_feeds
 from snowmart.sources.feeds import read_feed, read_feeds
@@ -36,11 +36,11 @@ _LOCK = threading.Lock()
 
 
 def mart_for(spark: SparkSession, feeds_dir: str) -> Mart:
-    """The mart built from ``feeds_dir`` in this session, built on first use."""
+    """The mart built from ``feeds_dir``: a stored build of the same feed files, or a new one."""
     key = (spark.sparkContext.applicationId, feeds_dir.rstrip("/"))
     with _LOCK:
         if key not in _MARTS:
-            _MARTS[key] = build_mart(spark, read_feeds(spark, feeds_dir), work_path(spark, "mart"))
+            _MARTS[key] = mart_of_files(spark, read_feeds(spark, feeds_dir), _warehouse_location(spark, feeds_dir))
         return _MARTS[key]
 
 
@@ -230,6 +230,11 @@ def weekly_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.weekly_sales(mart_for(spark, feeds_dir))
 
 
+def sales_by_category_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue, units and orders by category and order month."""
+    return analytics.sales_by_category_month(mart_for(spark, feeds_dir))
+
+
 def monthly_sales_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Monthly revenue and orders with year-to-date totals and growth on the prior year."""
     return analytics.monthly_sales_trend(mart_for(spark, feeds_dir))
@@ -400,9 +405,12 @@ def surrogate_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def customer_feeds_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Stage the CRM extracts (one row per record, winner marked) and read the staged table back."""
+    """Stage the three customer feeds and read the CRM extracts back (one row per record, winner marked)."""
     staged = feed_checks.customer_feeds_ingest(read_feed(spark, feeds_dir, "crm_customers"))
-    path = f"{work_path(spark, 'customer_ingest')}/crm_customers_staged"
+    folder = work_path(spark, "customer_ingest")
+    for name in ("erp_customers", "erp_locations"):
+        read_feed(spark, feeds_dir, name).write.mode("errorifexists").parquet(f"{folder}/{name}_staged")
+    path = f"{folder}/crm_customers_staged"
     staged.write.mode("errorifexists").parquet(path)
     return spark.read.schema(staged.schema).parquet(path)
 
@@ -444,10 +452,24 @@ def fact_sales_partitioned_write(spark: SparkSession, feeds_dir: str) -> DataFra
 # ---------------------------------------------------------------- type 1 maintenance
 
 def customer_scd1_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Apply every CRM extract batch in order to a customer dimension kept for this run."""
+    """Apply the CRM extract batches not yet applied, in order, to the customer dimension of this feed folder."""
     return scd.apply_customer_batches(spark, read_feed(spark, feeds_dir, "crm_customers"),
                                       read_feed(spark, feeds_dir, "erp_customers"),
-                                      work_path(spark, "customer_scd1"))
+                                      f"{_warehouse_location(spark, feeds_dir)}/customer_scd1")
+
+
+def customer_location_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store the type 2 location history built from the dated ERP location extracts, and read it back."""
+    history = dims.customer_location_history(read_feed(spark, feeds_dir, "erp_location_extracts"),
+                                             read_feed(spark, feeds_dir, "country_map"))
+    path = work_path(spark, "customer_location_history")
+    history.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def customer_location_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers who moved between ERP location extracts, with old and new location."""
+    return dims.customer_location_changes(customer_location_history(spark, feeds_dir))
 
 
 def customer_change_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -467,18 +489,21 @@ def product_scd1_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental and streaming loads
 
 def sales_incremental_append(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Append every pending load month to a fact kept for this run and return the result."""
-    location = work_path(spark, "incremental")
-    incremental.append_months(spark, read_feed(spark, feeds_dir, "crm_sales"), mart_for(spark, feeds_dir),
-                              location)
+    """Append every pending load month to the fact kept beside the current mart build, and return it.
+
+    Its surrogate keys are those of that build, so a new build starts anew.
+    """
+    mart = mart_for(spark, feeds_dir)
+    location = f"{mart.path}/incremental"
+    incremental.append_months(spark, read_feed(spark, feeds_dir, "crm_sales"), mart, location)
     return incremental.appended_fact(spark, location)
 
 
 def sales_stream_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Stream sale lines into ``location``/fact_sales and ``location``/sales_quarantine."""
+    """Stream the sale lines not yet ingested into a fact and quarantine kept beside the current mart build."""
     mart = mart_for(spark, feeds_dir)
     fact, _ = stream_sales.ingest_sales(spark, stream_sales.read_sales_stream(spark, feeds_dir), mart,
-                                        work_path(spark, "stream_ingest"))
+                                        f"{mart.path}/stream_ingest")
     return fact
 
 
@@ -486,7 +511,7 @@ def stream_daily_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Daily totals by order date of accepted lines arriving within thirty days; later lines dropped."""
     mart = mart_for(spark, feeds_dir)
     return stream_sales.daily_revenue_stream(spark, stream_sales.read_sales_stream(spark, feeds_dir), mart,
-                                             work_path(spark, "stream_daily"))
+                                             f"{mart.path}/stream_daily")
 
 
 def stream_late_arrivals(spark: SparkSession, feeds_dir: str) -> DataFrame:

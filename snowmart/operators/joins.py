@@ -9,6 +9,8 @@ known-hot keys explicitly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +72,7 @@ def role(dim: DataFrame, prefix: str, key: str, columns: list[str]) -> DataFrame
                       *[F.col(c).alias(f"{prefix}{c}") for c in columns])
 
 
+MIN_SUPPORT = 1e-4  # the least that Spark's frequent-items pass takes
 HOT_SHARE_CONF = "snowmart.skew.hotShare"
 SALT_BUCKETS_CONF = "snowmart.skew.saltBuckets"
 
@@ -80,20 +83,34 @@ def hot_keys(fact: DataFrame, key: str, share: float) -> list:
     One frequent-items (Misra-Gries) pass over the key column; the result
     holds at most about 1 / share keys.
     """
-    found = fact.select(key).stat.freqItems([key], support=share).first()[0]
+    found = fact.select(key).stat.freqItems([key], support=max(share, MIN_SUPPORT)).first()[0]
     return sorted(k for k in found if k is not None)
 
 
+def salt_buckets(fact: DataFrame, key: str, share: float, buckets: int) -> DataFrame:
+    """``_hot_key`` and ``_buckets`` of each key with at least ``share`` of the rows.
+
+    A key gets the part of ``buckets`` that its share of the rows calls for,
+    and two at least, so the copies made for all keys together stay near ``buckets``.
+    """
+    candidates = hot_keys(fact, key, share)
+    counts = fact.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias("k")).count().collect()
+    total = sum(r["count"] for r in counts)
+    hot = [(r["k"], max(2, math.ceil(buckets * r["count"] / total)))
+           for r in counts if r["k"] is not None and r["count"] >= share * total]
+    kind = fact.schema[key].dataType.simpleString()
+    return fact.sparkSession.createDataFrame(hot, f"_hot_key {kind}, _buckets int")
+
+
 def salted_lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left",
                        dim_rows: int | None = None, broadcast_checked: bool = False) -> DataFrame:
     """Many-to-one join that stays balanced when a few keys hold much of the fact.
 
     Broadcasts ``dim`` when it fits. Otherwise hot keys get a salt: their
-    fact rows draw a random bucket in [0, buckets) and their dimension rows
-    are repeated once per bucket, so the shuffle on (key, salt) spreads each
-    hot key over ``buckets`` tasks; other keys keep salt 0. Every fact row
-    still meets exactly one copy of its dimension row whatever salt it
-    draws, so a recomputed task gives the same result.
+    fact rows are dealt to buckets and their dimension rows are repeated once
+    per bucket, so the shuffle on (key, salt) spreads a hot key over several
+    tasks; other keys keep salt 0. The salt is a hash of the row's values, so
+    a recomputed task deals every row to the same bucket again.
     """
     spark = fact.sparkSession
     if not broadcast_checked and fits_broadcast(dim, dim_rows):
@@ -101,15 +118,13 @@ def salted_lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     share = float(spark.conf.get(HOT_SHARE_CONF, None) or 1.0 / (2 * partitions))
     # A stream cannot be profiled ahead of the join; it relies on adaptive execution.
-    hot = hot_keys(fact, fact_key, share) if share < 1 and not fact.isStreaming else []
-    if not hot:
+    if share >= 1 or fact.isStreaming:
         return fact.join(dim, F.col(fact_key) == F.col(dim_key), how)
-    buckets = int(spark.conf.get(SALT_BUCKETS_CONF, None) or partitions)
-    is_hot = F.col(fact_key).isin(hot)
-    salted_fact = fact.withColumn(
-        "_salt", F.when(is_hot, F.floor(F.rand(17) * buckets).cast("int")).otherwise(F.lit(0)))
-    dim_hot = F.col(dim_key).isin(hot)
-    salted_dim = dim.withColumn(
-        "_dsalt", F.explode(F.when(dim_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
+    hot = F.broadcast(salt_buckets(fact, fact_key, share, int(spark.conf.get(SALT_BUCKETS_CONF, None) or partitions)))
+    buckets = F.coalesce("_buckets", F.lit(1))
+    salted_fact = fact.join(hot, F.col(fact_key) == F.col("_hot_key"), "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*fact.columns), buckets).cast("int")).drop("_hot_key", "_buckets")
+    salted_dim = dim.join(hot, F.col(dim_key) == F.col("_hot_key"), "left").withColumn(
+        "_dsalt", F.explode(F.sequence(F.lit(0), buckets - 1))).drop("_hot_key", "_buckets")
     cond = (F.col(fact_key) == F.col(dim_key)) & (F.col("_salt") == F.col("_dsalt"))
     return salted_fact.join(salted_dim, cond, how).drop("_salt", "_dsalt")

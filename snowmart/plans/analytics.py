@@ -92,6 +92,16 @@ def weekly_sales(mart: Mart) -> DataFrame:
         "year", "week_of_year", "first_day", "lines", "revenue")
 
 
+def sales_by_category_month(mart: Mart) -> DataFrame:
+    """Revenue, units and orders by category and order month; an order counts once in each of its categories."""
+    f = with_category(mart, mart.fact_sales.select("product_id", "order_id", "order_date_id", "quantity", "sales_amount"))
+    per_order = f.groupBy("category", X.month_start(X.key_to_date("order_date_id")).alias("order_month"), "order_id").agg(
+        F.sum("sales_amount").alias("_rev"), F.sum("quantity").alias("_units"))
+    return per_order.groupBy("category", "order_month").agg(
+        F.sum("_rev").cast("decimal(28,2)").alias("revenue"), F.sum("_units").cast("long").alias("units"),
+        F.count(F.lit(1)).alias("orders"))
+
+
 def monthly_sales_trend(mart: Mart) -> DataFrame:
     """Monthly revenue and orders with year-to-date totals and growth on the prior year."""
     f = lines(mart, "order_id", "sales_amount")
@@ -254,19 +264,20 @@ def order_summary(mart: Mart) -> DataFrame:
 
 
 def _customer_orders(mart: Mart) -> DataFrame:
-    """One row per (customer, order): its date, lines and revenue."""
+    """One row per (customer, order): the dates of its first and last line, lines and revenue."""
     return mart.fact_sales.groupBy("customer_id", "order_id").agg(
         F.min("order_date_id").alias("_date_id"),
+        F.max("order_date_id").alias("_last_id"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum("sales_amount").alias("_rev"),
-    ).withColumn("order_date", X.key_to_date("_date_id"))
+    ).withColumn("order_date", X.key_to_date("_date_id")).withColumn("last_line_date", X.key_to_date("_last_id"))
 
 
 def customer_order_history(mart: Mart) -> DataFrame:
     """First and last order, counts, revenue and mean gap between orders per customer."""
     g = _customer_orders(mart).groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+        F.max("last_line_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("orders"),
         F.sum("_lines").alias("lines"),
         F.sum("_rev").cast("decimal(28,2)").alias("revenue"),
@@ -308,18 +319,15 @@ def rfm_scores(mart: Mart, as_of: date = date(2025, 1, 1)) -> DataFrame:
     one global window.
     """
     per_cust = _customer_orders(mart).groupBy("customer_id").agg(
-        F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+        F.max("last_line_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
         F.sum("_rev").cast("decimal(28,2)").alias("monetary"))
     base = with_customer_key(mart, per_cust).select(
         "customer_key", F.datediff(F.lit(as_of), "_last").alias("recency_days"), "frequency", "monetary")
     base = base.withColumn("_neg_recency", -F.col("recency_days"))
     n = base.count()
-    r = assign_keys(base.select("customer_key", "_neg_recency"), ["_neg_recency", "customer_key"], "_r",
-                    expected_rows=n)
-    f_ = assign_keys(base.select("customer_key", "frequency"), ["frequency", "customer_key"], "_f",
-                     expected_rows=n)
-    m = assign_keys(base.select("customer_key", "monetary"), ["monetary", "customer_key"], "_m",
-                    expected_rows=n)
+    r = assign_keys(base.select("customer_key", "_neg_recency"), ["_neg_recency", "customer_key"], "_r")
+    f_ = assign_keys(base.select("customer_key", "frequency"), ["frequency", "customer_key"], "_f")
+    m = assign_keys(base.select("customer_key", "monetary"), ["monetary", "customer_key"], "_m")
     j = (base.join(r.select("customer_key", "_r"), "customer_key")
          .join(f_.select("customer_key", "_f"), "customer_key")
          .join(m.select("customer_key", "_m"), "customer_key"))

@@ -210,7 +210,7 @@ def table_profile(mart: Mart) -> DataFrame:
     rows = []
     for name in model.TABLES:
         kind = "Dimension" if name.startswith("dim_") else "Fact"
-        rows.append((model.SCHEMA_NAME, name, kind, len(mart[name].columns)))
+        rows.append((model.SCHEMA_NAME, name, kind, len(mart.spark.read.parquet(f"{mart.path}/{name}").columns)))
     listing = _rows(mart.spark, rows,
                     "schema_name string, table_name string, table_type string, column_count int")
     counts = _union([mart[name].agg(F.count(F.lit(1)).alias("row_count")).select(

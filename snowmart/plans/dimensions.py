@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snowmart.functions import expressions as X
@@ -54,17 +54,17 @@ def build_dim_time(spark: SparkSession, start: date = DEFAULT_CALENDAR[0],
     )
 
 
-def calendar_bounds(product_versions: DataFrame, crm_sales: DataFrame,
+def calendar_bounds(price_periods: DataFrame, fact_sales: DataFrame,
                     default: tuple[date, date] = DEFAULT_CALENDAR) -> tuple[date, date]:
-    """The default range, widened to whole years covering every date the facts can key.
+    """The default range, widened to whole years covering every date key of the stored facts.
 
-    One aggregate over the date columns only (column pruning) of both feeds.
+    Reads only their date columns. Rejected lines have no part in it.
     """
-    sales = crm_sales.select(
-        F.least("sls_order_dt", "sls_ship_dt", "sls_due_dt").alias("lo"),
-        F.greatest("sls_order_dt", "sls_ship_dt", "sls_due_dt").alias("hi"))
-    versions = product_versions.select(F.col("prd_start_dt").alias("lo"), F.col("prd_start_dt").alias("hi"))
-    row = sales.unionByName(versions).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    sales = fact_sales.select(
+        X.key_to_date(F.least("order_date_id", "ship_date_id", "due_date_id")).alias("lo"),
+        X.key_to_date(F.greatest("order_date_id", "ship_date_id", "due_date_id")).alias("hi"))
+    periods = price_periods.select(F.col("start_date").alias("lo"), F.greatest("start_date", "end_date").alias("hi"))
+    row = sales.unionByName(periods).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     lo = min(v for v in (default[0], row["lo"]) if v is not None)
     hi = max(v for v in (default[1], row["hi"]) if v is not None)
     return date(lo.year, 1, 1), date(hi.year, 12, 31)
@@ -159,8 +159,8 @@ def customer_merge(crm_customers: DataFrame, erp_customers: DataFrame) -> DataFr
 
 # ---------------------------------------------------------------- location
 
-def standardize_countries(erp_locations: DataFrame, country_map: DataFrame) -> DataFrame:
-    """Each ERP location row with its standardized country and region.
+def standardize_countries(erp_locations: DataFrame, country_map: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each ERP location row with its standardized country and region, and the columns in ``carry``.
 
     A trimmed, case-insensitive match on a spelling gives that spelling's
     country and region; other non-blank text is kept trimmed with region
@@ -171,12 +171,13 @@ def standardize_countries(erp_locations: DataFrame, country_map: DataFrame) -> D
         .groupBy("_sp").agg(F.min(F.struct("country", "region")).alias("_m"))
         .select("_sp", F.col("_m.country").alias("_country"), F.col("_m.region").alias("_region"))
     )
-    loc = erp_locations.select("cid", F.col("cntry").alias("raw_country"),
+    loc = erp_locations.select(*carry, "cid", F.col("cntry").alias("raw_country"),
                                F.trim("cntry").alias("_t"))
     loc = lookup_join(loc.withColumn("_sp", F.lower("_t")), spellings, "_sp", "left")
     matched = F.col("_country").isNotNull()
     blank = F.col("_t").isNull() | (F.col("_t") == "")
     return loc.select(
+        *carry,
         "cid",
         "raw_country",
         F.when(matched, F.col("_country")).when(blank, F.lit(UNKNOWN)).otherwise(F.col("_t")).alias("country"),
@@ -185,6 +186,36 @@ def standardize_countries(erp_locations: DataFrame, country_map: DataFrame) -> D
     )
 
 
+def customer_location_history(extracts: DataFrame, country_map: DataFrame) -> DataFrame:
+    """Type 2 location history: one row per unbroken run of a customer's extracts at one location.
+
+    Of several records in one extract the highest ``loc_id`` counts. A
+    customer missing from an extract has not moved. Windows span one customer's
+    extracts only.
+    """
+    records = latest_per_key(extracts, ["cid", "extract_date"], ["loc_id"], ["cntry"])
+    placed = standardize_countries(records, country_map, carry=("extract_date",))
+    w = Window.partitionBy("cid").orderBy("extract_date")
+    place = F.struct("country", "region")
+    moved = placed.withColumn("_moved", ~F.lag(place).over(w).eqNullSafe(place)).filter("_moved")
+    following = F.lead("extract_date").over(w)
+    periods = moved.select(
+        F.col("cid").alias("customer_key"), "country", "region", F.col("extract_date").alias("valid_from"),
+        F.date_sub(following, 1).alias("valid_to"), following.isNull().alias("is_current"))
+    return assign_keys(periods, ["customer_key", "valid_from"], "customer_location_id").select(
+        "customer_location_id", "customer_key", "country", "region", "valid_from", "valid_to", "is_current")
+
+
+def customer_location_changes(history: DataFrame) -> DataFrame:
+    """Each move of a customer: old and new location, dated by the extract that first showed it."""
+    w = Window.partitionBy("customer_key").orderBy("valid_from")
+    return history.select(
+        "customer_key", F.col("valid_from").alias("changed_on"),
+        F.lag("country").over(w).alias("old_country"), F.lag("region").over(w).alias("old_region"),
+        F.col("country").alias("new_country"), F.col("region").alias("new_region"),
+    ).filter(F.col("old_country").isNotNull())
+
+
 def build_dim_location(erp_locations: DataFrame, country_map: DataFrame) -> DataFrame:
     """One row per standardized country; the (Unknown, Unknown) row is always present.
 
@@ -228,8 +259,11 @@ def product_feed_ingest(product_versions: DataFrame) -> DataFrame:
 
 
 def resolve_categories(keys: DataFrame, category_codes: DataFrame,
-                       category_alias: DataFrame, key_col: str = "prd_key") -> DataFrame:
-    """raw_code, resolved_code and status (direct, alias, unresolved) for each product key."""
+                       category_alias: DataFrame, key_col: str = "prd_key", alias_first: bool = False) -> DataFrame:
+    """raw_code, resolved_code and status (direct, alias, unresolved) for each product key.
+
+    ``alias_first`` decides for a code that is both a category and an alias.
+    """
     ids = category_codes.select(F.col("id").alias("_id"))
     aliases = category_alias.join(ids, category_alias["canonical_code"] == ids["_id"], "inner").select(
         F.col("code").alias("_alias"), F.col("canonical_code").alias("_canonical")
@@ -237,8 +271,8 @@ def resolve_categories(keys: DataFrame, category_codes: DataFrame,
     k = keys.withColumn("raw_code", X.category_code(key_col))
     k = lookup_join(k, ids, F.col("raw_code") == F.col("_id"), "left")
     k = lookup_join(k, aliases, F.col("raw_code") == F.col("_alias"), "left")
-    direct = F.col("_id").isNotNull()
     via_alias = F.col("_canonical").isNotNull()
+    direct = F.col("_id").isNotNull() & ~(via_alias & F.lit(alias_first))
     return k.select(
         *keys.columns,
         "raw_code",
@@ -257,7 +291,7 @@ def product_attributes(valid_versions: DataFrame, dim_category: DataFrame,
                        category_codes: DataFrame, category_alias: DataFrame) -> DataFrame:
     """Product attributes of the latest version of each key whose category resolves."""
     latest = latest_versions(valid_versions)
-    resolved = resolve_categories(latest, category_codes, category_alias).filter(
+    resolved = resolve_categories(latest, category_codes, category_alias, alias_first=True).filter(
         F.col("resolved_code").isNotNull()
     )
     cat_map = dim_category.select(F.col("category_code").alias("resolved_code"), "category_id")

@@ -81,16 +81,18 @@ def build_fact_product_price(periods: DataFrame) -> DataFrame:
     )
 
 
-def product_cost_lookup(periods: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def product_cost_lookup(periods: DataFrame) -> DataFrame:
     """Cost periods keyed by (product, year), plus an open-start period before each first version.
 
     Every date of a known product falls in exactly one period, so a single
     as-of lookup yields both the product_id and the cost in force. Each
     period is repeated for every year it overlaps, with years clamped to
-    [first_year, last_year] (the calendar's span), so the lookup can be an
+    those in which versions start (a later date maps to the last of them), so the lookup can be an
     equi-join on (product, year): a line compares only the periods of its own
     year, and a product's lines spread over as many join keys as it has years.
     """
+    years = periods.agg(F.min(F.year("start_date")).alias("lo"), F.max(F.year("start_date")).alias("hi")).first()
+    first_year, last_year = years["lo"] or 1, years["hi"] or 1
     first = periods.groupBy("product_key", "product_id").agg(F.min("start_date").alias("_first"))
     before = first.select(
         "product_key", "product_id",

@@ -14,13 +14,14 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snowmart import model
 from snowmart.plans import dimensions as dims
 from snowmart.plans import facts
 from snowmart.session import new_run_id, spread
-from snowmart.sources.feeds import Feeds
-from snowmart.sources.tables import latest_run, read_table, record_done, write_table
+from snowmart.sources.feeds import Feeds, feeds_state
+from snowmart.sources.tables import done_items, latest_run, read_table, record_done, write_table
 
 # Side tables a build keeps next to the seven mart tables.
 CATEGORY_KEY_MAP = "category_key_map"
@@ -88,19 +89,13 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
     run_id = new_run_id()
     mart = Mart(spark, f"{location}/builds/{run_id}")
 
-    def calendar_dim():
-        lo, hi = calendar or dims.calendar_bounds(feeds.product_versions, feeds.crm_sales)
-        _store(mart, "dim_time", dims.build_dim_time(spark, lo, hi), model.DIM_TIME)
-        return lo, hi
-
     def category():
         cat_map = _store(mart, CATEGORY_KEY_MAP, dims.build_dim_category(feeds.category_codes))
         _store(mart, "dim_category", cat_map, model.DIM_CATEGORY)
         return cat_map
 
-    # Dimensions first: calendar, category, customer and location are independent.
-    bounds, cat_map, dim_customer, dim_location = _together(
-        calendar_dim,
+    # Dimensions first: category, customer and location are independent.
+    cat_map, dim_customer, dim_location = _together(
         category,
         lambda: _store(mart, "dim_customer", dims.build_dim_customer(feeds.crm_customers, feeds.erp_customers),
                        model.DIM_CUSTOMER),
@@ -123,7 +118,7 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
     _, lookup = _together(
         lambda: _store(mart, "fact_product_price", facts.build_fact_product_price(periods),
                        model.FACT_PRODUCT_PRICE),
-        lambda: _store(mart, COST_LOOKUP, facts.product_cost_lookup(periods, bounds[0].year, bounds[1].year)),
+        lambda: _store(mart, COST_LOOKUP, facts.product_cost_lookup(periods)),
     )
 
     validated = facts.validate_sales(spread(feeds.crm_sales), customers, lookup,
@@ -136,13 +131,33 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
         lambda: _store(mart, SALES_QUARANTINE, facts.quarantine_rows(validated)),
     )
 
+    # The calendar covers the dates that the stored facts hold.
+    lo, hi = calendar or dims.calendar_bounds(periods, mart.fact_sales)
+    _store(mart, "dim_time", dims.build_dim_time(spark, lo, hi), model.DIM_TIME)
+
     record_done(spark, f"{location}/_builds", run_id, mart.path)
     return mart
 
 
-def open_mart(spark: SparkSession, location: str) -> Mart:
-    """The newest finished build under ``location``."""
-    run_id = latest_run(spark, f"{location}/_builds")
+def mart_of_files(spark: SparkSession, feeds: Feeds, location: str, refresh: bool = False) -> Mart:
+    """The stored build made from the feed files as they are now, or a new one (always with ``refresh``).
+
+    A ledger beside the builds names the state of the files that each was
+    made from. Builds are never changed or removed here; a folder under
+    ``location``/builds that the ledger's newest rows don't name can be deleted.
+    """
+    state, ledger = feeds_state(feeds), f"{location}/_sources"
+    same = done_items(spark, ledger).filter(F.col("item") == state).agg(F.max("run_id")).first()[0]
+    if same and not refresh:
+        return open_mart(spark, location, same)
+    mart = build_mart(spark, feeds, location)
+    record_done(spark, ledger, mart.path.rsplit("/", 1)[1], state)
+    return mart
+
+
+def open_mart(spark: SparkSession, location: str, run_id: str | None = None) -> Mart:
+    """A finished build under ``location``, the newest unless ``run_id`` names another."""
+    run_id = run_id or latest_run(spark, f"{location}/_builds")
     if run_id is None:
         raise FileNotFoundError(f"no finished mart build under {location}")
     mart = Mart(spark, f"{location}/builds/{run_id}")

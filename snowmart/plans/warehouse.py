@@ -72,7 +72,7 @@ def write_fact_by_year(fact_sales: DataFrame, path: str, partitions: int) -> Non
     laid_out = (
         fact_sales.withColumn("order_year", (F.col("order_date_id") / 10000).cast("int"))
         .repartitionByRange(partitions, "order_date_id", "order_id")
-        .sortWithinPartitions("order_date_id", "customer_id")
+        .sortWithinPartitions("order_year", "order_date_id", "customer_id")
     )
     (laid_out.write.mode("errorifexists")
      .option("parquet.bloom.filter.enabled#order_id", "true")

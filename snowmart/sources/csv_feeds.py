@@ -31,6 +31,7 @@ def csv_path(folder: str, name: str) -> str:
 def _options() -> dict[str, str]:
     return {
         "header": "true",
+        "multiLine": "true",  # a text field may hold line breaks
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT,
         "dateFormat": "yyyy-MM-dd",

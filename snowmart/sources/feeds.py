@@ -7,7 +7,9 @@ feed whose layout changed.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,6 +44,12 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Feeds outside the mart build.
+OTHER_SCHEMAS: dict[str, T.StructType] = {
+    "erp_location_extracts": _schema(("loc_id", L), ("cid", S), ("cntry", S), ("extract_date", D)),
+}
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The eight inputs of a mart build."""
@@ -67,7 +75,14 @@ def feed_path(folder: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One feed, with its declared schema."""
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(folder, name))
+    return spark.read.schema((FEED_SCHEMAS | OTHER_SCHEMAS)[name]).parquet(feed_path(folder, name))
+
+
+def feeds_state(feeds: Feeds) -> str:
+    """A digest of the feeds' files with their sizes and times; any changed file changes it."""
+    files = reduce(DataFrame.unionByName, [getattr(feeds, f.name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for f in fields(feeds)])
+    return hashlib.sha1(repr(sorted(tuple(map(str, r)) for r in files.distinct().collect())).encode()).hexdigest()
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:

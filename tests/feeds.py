@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal as D
 
-from snowmart.sources.feeds import FEED_SCHEMAS
+from snowmart.sources.feeds import FEED_SCHEMAS, OTHER_SCHEMAS
 
 CATEGORY_CODES = [
     ("TL_DR", "Tools", "Drills", "No"),
@@ -95,6 +95,15 @@ CRM_SALES = [
           date(2021, 6, 20), None, "10.00", "5.00", datetime(2021, 6, 2, 16)),
 ]
 
+#: One customer moves and returns, another only changes spelling; a copy, a corrected record and a blank country.
+LOCATION_EXTRACTS = [
+    (1, "CU000000001", "US", date(2015, 1, 1)), (1, "CU000000001", "US", date(2015, 1, 1)),
+    (2, "CU000000001", "Brasil", date(2018, 1, 1)), (3, "CU000000001", " us ", date(2020, 7, 1)),
+    (4, "CU000000002", "Brasil", date(2015, 1, 1)), (5, "CU000000002", " Brasil", date(2018, 1, 1)),
+    (6, "CU000000003", "US", date(2018, 1, 1)), (7, "CU000000003", None, date(2018, 1, 1)),
+    (8, "CU000000003", "", date(2020, 7, 1)), (9, "CU999999999", "Norge", date(2023, 1, 1)),
+]
+
 FEEDS = {
     "category_codes": CATEGORY_CODES,
     "category_alias": CATEGORY_ALIAS,
@@ -104,11 +113,12 @@ FEEDS = {
     "erp_customers": ERP_CUSTOMERS,
     "erp_locations": ERP_LOCATIONS,
     "crm_sales": CRM_SALES,
+    "erp_location_extracts": LOCATION_EXTRACTS,
 }
 
 
 def write_feeds(spark, folder: str, **replace) -> str:
     """Write the feeds (with any replaced row lists) as one Parquet table each under ``folder``."""
     for name, rows in {**FEEDS, **replace}.items():
-        spark.createDataFrame(rows, FEED_SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        spark.createDataFrame(rows, (FEED_SCHEMAS | OTHER_SCHEMAS)[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder

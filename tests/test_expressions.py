@@ -77,3 +77,11 @@ def test_summaries_refuse_non_additive_measures(spark):
     assert analytics.summarize_sales(mart, ["product_id"], ["quantity", "sales_amount"]).count() > 0
     with pytest.raises(ValueError):
         analytics.summarize_sales(mart, ["product_id"], ["unit_price"])
+
+
+def test_percent_change_rounds_once(spark):
+    rows = [("1234499.95", "10000000.00", "12.34"), ("-1.00", "8.00", "-12.50"), ("1.00", "-16.00", "-6.25"),
+            ("0.01", "0.03", "33.33"), ("5.00", "0.00", None), (None, "1.00", None)]
+    df = spark.createDataFrame(rows, "n string, d string, want string")
+    got = df.select(X.percent_change(F.col("n").cast("decimal(18,2)"), F.col("d").cast("decimal(18,2)")).alias("p"), "want")
+    assert [None if r.p is None else str(r.p) for r in got.collect()] == [r[2] for r in rows]

@@ -31,3 +31,17 @@ def test_composite_keys_and_offset(spark):
     got = assign_keys(df, ["a", "b"], "id", start=101, rows_per_bucket=200, sample_size=256).collect()
     order = sorted(got, key=lambda r: (r.a, r.b))
     assert [r.id for r in order] == list(range(101, 3101))
+
+
+def test_keys_never_share_one_task(spark):
+    df = spark.range(1000).selectExpr("cast(id as string) AS k")
+    plan = assign_keys(df, ["k"], "id")._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+
+
+def test_hot_keys_with_a_share_below_what_the_pass_takes(spark):
+    from snowmart.operators.joins import salt_buckets
+
+    fact = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 ELSE id END AS k")
+    hot = {r._hot_key: r._buckets for r in salt_buckets(fact, "k", 1 / 12_000, 6000).collect()}
+    assert hot[-1] == 2000 and all(n <= 3 for k, n in hot.items() if k != -1)
