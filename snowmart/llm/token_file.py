@@ -10,9 +10,13 @@ reader decode many documents at once, or one block alone.
 
 from __future__ import annotations
 
+import codecs
+import gc
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +32,8 @@ COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([32, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 _PAYLOAD = np.uint64((1 << 60) - 1)
 
-BATCH_BYTES = 4 << 20  # text encoded at once
-CACHED_WORDS = 400_000
+BATCH_BYTES = 6 << 20  # text encoded at once
+CACHED_WORDS = 600_000
 _BLANK = r"[\s\x0b\x1c-\x1f\x85\p{Z}]"
 _UNEVEN = f"^{_BLANK}|{_BLANK}{_BLANK}|{_BLANK}$"
 
@@ -130,6 +134,20 @@ def unpack(words: np.ndarray, lengths: np.ndarray, doc_words: np.ndarray, offset
 
 # ------------------------------------------------------------------ tokenization
 
+def _byte_chars() -> str:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes stand for themselves, the others for characters from U+0100 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
+BYTE_CHARS = _byte_chars()
+PLAIN_WORD = re.compile(r"([ \n][A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F\u0400-\u0481]+)([.,:;!?]?)")
+
+
 class WordTokens:
     """Token ids of texts, encoding each distinct word only once.
 
@@ -144,40 +162,42 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.newline = self._encode("\n")
+        self.newline = self._encode("\n")  # one id
+        self.marks = {m: self._encode(m) if m else [] for m in ("", *".,:;!?")}
         self._clear()
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _clear(self) -> None:
         self.index: dict[str, int] = {}
-        self.ids, self.sizes, self.used = np.zeros(1 << 20, np.uint32), np.zeros(CACHED_WORDS, np.int64), 0
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words in long texts, a line end before each to find them again."""
-        for i in range(0, len(words), 20_000):
-            part = words[i:i + 20_000]
-            ids = self._encode("".join(w if w[0] == "\n" else "\n" + w for w in part))
+        """Remember the ids of new words; each begins with a blank or a line end.
+
+        Letters alone are one piece for the vocabulary's merges, and a single
+        mark after them is another. Other words are first cut into pieces, as
+        part of a longer text with a line end before each to find them again.
+        """
+        split = {w: m.groups() for w in words if (m := PLAIN_WORD.fullmatch(w))}
+        stems = list(dict.fromkeys(stem for stem, _ in split.values()))
+        mapped = codecs.charmap_decode("\n".join(w.lstrip("\n") for w in stems).encode(), "strict", BYTE_CHARS)[0]
+        merge = self.tokenizer.model.tokenize
+        ids_of = {w: (self.newline if w[0] == "\n" else []) + [t.id for t in merge(x)]
+                  for w, x in zip(stems, mapped.split(BYTE_CHARS[10]))}
+        found = [ids_of[stem] + self.marks[mark] for stem, mark in split.values()]
+        other = [w for w in words if w not in split]
+        for i in range(0, len(other), 20_000):
+            part = other[i:i + 20_000]
+            ids = np.array(self._encode("".join(w if w[0] == "\n" else "\n" + w for w in part)))
             heads = np.flatnonzero(ids == self.newline[0])
-            if len(self.newline) != 1 or len(heads) != len(part):
-                pieces = [self._encode(w) for w in part]
-                ids, sizes = np.concatenate(pieces), np.array([len(p) for p in pieces])
-            else:
-                own = np.array([w[0] == "\n" for w in part])
-                sizes = np.diff(np.append(heads, len(ids))) - ~own
-                keep = np.ones(len(ids), dtype=bool)
-                keep[heads[~own]] = False
-                ids = ids[keep]
-            known = len(self.index)
-            self.index.update(zip(part, range(known, known + len(part))))
-            while known + len(part) > len(self.sizes):
-                self.sizes = np.append(self.sizes, np.zeros_like(self.sizes))
-            self.sizes[known:known + len(part)] = sizes
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.append(self.ids, np.zeros_like(self.ids))
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.used += len(ids)
+            ends = np.append(heads[1:], len(ids))
+            found += [ids[a if w[0] == "\n" else a + 1:b].tolist() for w, a, b in zip(part, heads, ends, strict=True)]
+        known = len(self.index)
+        self.index.update(zip(chain(split, other), range(known, known + len(words))))
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for NULL or an empty one."""
@@ -194,15 +214,16 @@ class WordTokens:
                 self._clear()
             self._learn([w for w in words if w not in self.index])
             word = np.array([self.index[w] for w in words])[distinct.indices.to_numpy()]
-            begins = np.cumsum(self.sizes[:len(self.index)]) - self.sizes[:len(self.index)]
+            begins = np.cumsum(self.sizes) - self.sizes
             sizes = self.sizes[word]
             ends_of_word = np.cumsum(sizes)
-            flat = self.ids[np.arange(int(ends_of_word[-1])) + np.repeat(begins[word] - ends_of_word + sizes, sizes)]
+            shift = (begins[word] - ends_of_word + sizes).astype(np.int32)
+            flat = self.ids[np.arange(int(ends_of_word[-1]), dtype=np.int32) + np.repeat(shift, sizes)]
             ends = ends_of_word[pieces.offsets.to_numpy()[1:] - pieces.offsets.to_numpy()[0] - 1]
         starts = np.append(0, ends[:-1]) + len(self.newline) if len(ends) else ends
         cut = iter([flat[a:b] for a, b in zip(starts, ends)])
         whole = texts.filter(uneven).to_pylist()
-        rest = iter([self._encode(t) if t else np.zeros(0, np.uint32) for t in whole])
+        rest = iter([np.array(self._encode(t) if t else [], dtype=np.uint32) for t in whole])
         return [next(rest) if odd else next(cut) for odd in uneven.to_pylist()]
 
 
@@ -236,6 +257,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, id_col: st
     kind = texts.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # the known words hold no cycles, and going through them again and again costs a third of the time
         tokens, part, start = WordTokens(tokenizer_path), TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in _parts(whole, 1, BATCH_BYTES):
@@ -249,6 +271,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, id_col: st
                     pa.array(np.full(len(lengths), part, np.int32)), batch.column(0), pa.array(starts),
                     pa.array(lengths), _binary(words, doc_words), _binary(offsets, -(-lengths // BLOCK))],
                     names=["part", "doc_id", "start", "n_tokens", "words", "blocks"])
+        gc.enable()
 
     (texts.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(encode, f"part int, doc_id {kind}, start long, n_tokens long, words binary, blocks binary")
