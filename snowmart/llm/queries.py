@@ -52,7 +52,7 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document is toxic, and the words that say so."""
     docs = _table(spark, tables, "documents")
     labels = _table(spark, tables, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"), "hits")

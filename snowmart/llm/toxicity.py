@@ -202,23 +202,25 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1
     return w
 
 
-def fit(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text", id_col: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", text_col: str = "text", id_col: str = "doc_id",
         max_docs: int = MAX_TRAINING_DOCS) -> ToxicityModel:
-    """Learn lexicon and weights from rows labelled 0 or 1; rows without label or text are left out.
+    """Learn lexicon and weights from documents labelled 0 or 1; those without label or text are left out.
 
-    Of a class with more than about ``max_docs`` rows, a part chosen by a hash
-    of the id is used. Word counts are added up by Spark; the driver gets those of
+    Of a class with more than about ``max_docs`` labels, a part chosen by a hash
+    of the id is used. These few labels are broadcast to the documents. Word counts are added up by Spark; the driver gets those of
     entries in at least 1 % of the toxic documents, and the counts of hits of
     the drawn documents.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull()).select(
-        F.col(label_col).cast("int").alias("toxic"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw"))
+    rows = labels.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("toxic"), F.xxhash64(id_col).alias("draw"))
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel([], np.append(np.zeros(len(FEATURES)), 20.0 if sizes.get(1) else -20.0))
     share = {k: min(1.0, max_docs / n) for k, n in sizes.items()}
     limit = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_000
-    drawn = rows.where(F.pmod("draw", F.lit(1_000_000)) < limit).select("toxic", "text")
+    few = rows.where(F.pmod("draw", F.lit(1_000_000)) < limit).select("label_id", "toxic")
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    drawn = texts.join(F.broadcast(few), F.col("doc_id") == F.col("label_id")).select("toxic", "text")
 
     def count(of: int, wanted: set[str] | None):
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +243,9 @@ def fit(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text", i
     frequent = count(1, None).where((F.col("n") >= least) | (F.col("entry") == "")).collect()
     toxic = Counter({r["entry"]: r["n"] for r in frequent if not r["entry"] or _varied(r["n"], r["before"])})
     clean = Counter({r["entry"]: r["n"] for r in count(0, set(toxic)).collect()})
-    n_toxic, n_clean = toxic.pop(""), clean.pop("")
+    n_toxic, n_clean = toxic.pop("", 0), clean.pop("", 0)
+    if not n_toxic or not n_clean:
+        return ToxicityModel([], np.append(np.zeros(len(FEATURES)), -20.0))
     lexicon = _lexicon(toxic, clean, n_toxic, n_clean)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,7 +47,8 @@ def small_model(spark):
     words = ["blorfish", "grumwit"]
     rows = [(i, f"n{i} " + ABUSE[i % 6].format(f"{'abcdefghij'[i % 10] * (i // 10 + 1)} {words[i % 2]}"), 1) for i in range(60)]
     rows += [(100 + i, PLAIN[i % 4], 0) for i in range(300)]
-    return toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
 
 
 def test_misspelled_and_quoted_words(spark):
@@ -64,5 +65,5 @@ def test_odd_and_empty(spark):
     docs = odd_documents(spark)
     assert toxicity.score_toxicity(docs, small_model(spark)).count() == docs.count()
     assert toxicity.score_toxicity(documents(spark, []), small_model(spark)).count() == 0
-    unlabelled = toxicity.fit(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    unlabelled = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(docs, unlabelled).where("score < 0.01").count() == docs.count()
