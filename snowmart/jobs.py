@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,12 @@ from snowmart.plans import incremental
 from snowmart.plans import models
 from snowmart.plans import reports
 from snowmart.plans import scd
+from snowmart.plans import snapshots
 from snowmart.plans import warehouse
-from snowmart.plans.mart import CATEGORY_KEY_MAP, SALES_QUARANTINE, Mart, mart_of_files
+from snowmart.plans.mart import CATEGORY_KEY_MAP, SALES_QUARANTINE, Mart, build_mart, mart_of_files
 from snowmart.session import checkpoint_root, work_path
 from snowmart.sources import csv_feeds
-from snowmart.sources.feeds import read_feed, read_feeds
+from snowmart.sources.feeds import FEED_SCHEMAS, read_feed, read_feeds
 from snowmart.streaming import sales as stream_sales
 
 _MARTS: dict[tuple[str, str], Mart] = {}
@@ -114,6 +116,12 @@ def price_lookup(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports.price_lookup(mart, row["product_key"] if row else "")
 
 
+def indexed_sales_lookup(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sale lines of German customers in 2024, read only from the row groups that can hold them."""
+    return reports.indexed_sales_lookup(mart_for(spark, feeds_dir), countries=["Germany"],
+                                        date_from=date(2024, 1, 1), date_to=date(2024, 12, 31))
+
+
 # ---------------------------------------------------------------- dimension and fact loads
 
 def dim_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -330,6 +338,29 @@ def below_cost_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.below_cost_sales(mart_for(spark, feeds_dir))
 
 
+def product_month_snapshot(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store the monthly snapshot of every product's sales and cost, and read it back."""
+    snapshot = snapshots.product_month_snapshot(mart_for(spark, feeds_dir))
+    path = work_path(spark, "product_month_snapshot")
+    snapshot.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(snapshot.schema).parquet(path)
+
+
+def shipping_backlog_by_day(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines ordered but not yet shipped on each calendar day, and how many are overdue."""
+    return snapshots.shipping_backlog_by_day(mart_for(spark, feeds_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each category's yearly revenue change split into volume, price and range effects."""
+    return snapshots.revenue_change_drivers(mart_for(spark, feeds_dir))
+
+
+def revenue_by_location_at_order(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue per region by where customers lived when they ordered, and by where they live now."""
+    return snapshots.revenue_by_location_at_order(mart_for(spark, feeds_dir), customer_location_history(spark, feeds_dir))
+
+
 # ---------------------------------------------------------------- audits of the built mart
 
 def not_null_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -449,6 +480,12 @@ def fact_sales_partitioned_write(spark: SparkSession, feeds_dir: str) -> DataFra
         spark, mart_for(spark, feeds_dir).fact_sales, work_path(spark, "fact_by_year"), partitions)
 
 
+def price_history_partitioned_write(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store the cost history with current rows apart from past ones, and count both parts."""
+    return warehouse.price_history_write_summary(
+        spark, mart_for(spark, feeds_dir).fact_product_price, work_path(spark, "price_history"))
+
+
 # ---------------------------------------------------------------- type 1 maintenance
 
 def customer_scd1_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -544,7 +581,7 @@ def approx_top_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def stratified_sales_sample(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each fact line kept independently with probability ``fraction``, reproducibly, with its category."""
-    return approx.stratified_sales_sample(mart_for(spark, feeds_dir), read_feed(spark, feeds_dir, "crm_sales"))
+    return approx.stratified_sales_sample(mart_for(spark, feeds_dir))
 
 
 def basket_pair_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -607,3 +644,14 @@ def csv_category_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def csv_sales_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The sale lines exported as CSV and parsed back with their declared schema."""
     return _csv_round_trip(spark, feeds_dir, "crm_sales")
+
+
+def mart_from_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Export every feed as CSV, build a mart from these extracts alone, and return its sale lines with names."""
+    work = work_path(spark, "mart_from_csv")
+    for name in FEED_SCHEMAS:
+        csv_feeds.write_feed_csv(read_feed(spark, feeds_dir, name), csv_feeds.csv_path(f"{work}/csv", name))
+    feeds, _ = csv_feeds.stage_feeds_csv(spark, f"{work}/csv", f"{work}/staged")
+    return reports.sales_detail(build_mart(spark, feeds, f"{work}/warehouse")).select(
+        "order_id", "customer_key", "first_name", "last_name", "product_key", "product_name", "category", "country",
+        "order_date", "ship_date", "due_date", "quantity", "sales_amount", "unit_price", "unit_cost")

@@ -45,7 +45,8 @@ def assign_keys(
 
     ``df`` must hold each value of ``order_cols`` once. Strings sort by code
     point. The collected sample is at most ``sample_size`` keys. Any number of
-    keys is numbered by ranges.
+    keys is numbered by ranges. ``df`` is read three times, so a costly one
+    should be stored first.
     """
     key_cols = [F.col(c) for c in order_cols]
     fields = {f.name: f.dataType for f in df.schema.fields}

@@ -26,6 +26,7 @@ from snowmart.operators.joins import lookup_join
 from snowmart.operators.keys import assign_keys
 from snowmart.plans.mart import Mart
 from snowmart.plans.reports import product_categories
+from snowmart.session import stored
 
 
 def lines(mart: Mart, *cols: str) -> DataFrame:
@@ -323,7 +324,7 @@ def rfm_scores(mart: Mart, as_of: date = date(2025, 1, 1)) -> DataFrame:
         F.sum("_rev").cast("decimal(28,2)").alias("monetary"))
     base = with_customer_key(mart, per_cust).select(
         "customer_key", F.datediff(F.lit(as_of), "_last").alias("recency_days"), "frequency", "monetary")
-    base = base.withColumn("_neg_recency", -F.col("recency_days"))
+    base = stored(base.withColumn("_neg_recency", -F.col("recency_days")), "rfm")
     n = base.count()
     r = assign_keys(base.select("customer_key", "_neg_recency"), ["_neg_recency", "customer_key"], "_r")
     f_ = assign_keys(base.select("customer_key", "frequency"), ["frequency", "customer_key"], "_f")

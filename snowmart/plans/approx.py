@@ -8,9 +8,9 @@
 * Heavy hitters: one pass of the Misra-Gries frequent-items summary
   (``DataFrame.stat.freqItems``) bounds the candidates to 1 / support keys;
   a second pass counts only those candidates exactly.
-* Stratified sample: each line's fate is a hash of (seed, file name, row index
-  in the file), so the same input gives the same sample on any partitioning,
-  and copies of a line are sampled independently.
+* Stratified sample: each line's fate is a hash of the seed, its values and its
+  number among equal lines, so the same lines give the same sample however they
+  are stored, and copies of a line are sampled independently.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from snowmart.functions import expressions as X
 from snowmart.operators.joins import lookup_join
-from snowmart.plans import facts
 from snowmart.plans.analytics import with_category
-from snowmart.plans.mart import COST_LOOKUP, CUSTOMER_LOOKUP, Mart
+from snowmart.plans.mart import CUSTOMER_LOOKUP, Mart
 
 HLL_LG_K = 16          # 65,536 registers: relative standard error about 0.4%
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10,000
@@ -79,13 +78,15 @@ def approx_top_products(crm_sales: DataFrame, share: float = 0.01, slack: float
         (F.col("n") / F.col("_total")).alias("share_est"))
 
 
-def stratified_sales_sample(mart: Mart, crm_sales: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+SAMPLE_COLUMNS = ["order_id", "product_id", "customer_id", "order_date_id", "quantity", "sales_amount"]
+
+
+def stratified_sales_sample(mart: Mart, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each fact line kept independently with probability ``fraction``, reproducibly, with its category."""
-    ident = crm_sales.select("*", F.col("_metadata.file_name").alias("_file"),
-                             F.col("_metadata.row_index").alias("_row"))
-    u = F.xxhash64(F.lit(seed), "_file", "_row").bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
-    kept = ident.filter(u < fraction).drop("_file", "_row")
-    validated = facts.validate_sales(kept, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP])
-    lines = facts.fact_rows(validated)
-    return with_category(mart, lines).select(
-        "category", "order_id", "product_id", "customer_id", "order_date_id", "quantity", "sales_amount")
+    def drawn(copy) -> F.Column:
+        u = F.xxhash64(F.lit(seed), *SAMPLE_COLUMNS, copy).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
+        return u / float(1 << 53) < fraction
+
+    copies = mart.fact_sales.groupBy(*SAMPLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = copies.select(*SAMPLE_COLUMNS, F.explode(F.filter(F.sequence(F.lit(1).cast("long"), "_copies"), drawn)))
+    return with_category(mart, kept).select("category", *SAMPLE_COLUMNS)

@@ -223,8 +223,9 @@ def table_profile(mart: Mart) -> DataFrame:
 def feed_reconciliation(feeds: Feeds, mart: Mart) -> DataFrame:
     """Rows read from each feed against rows rejected, collapsed and loaded.
 
-    Each count is one small aggregate; they meet in a union and a group by
-    feed, so no step pairs rows of different tables.
+    Each count is taken on its own, so a row lost on the way shows as a
+    difference between rows_read and the sum of the other three. No step
+    pairs rows of different tables.
     """
     ingest = dims.product_feed_ingest(feeds.product_versions)
     keys = feeds.product_versions.select("prd_key").distinct()
@@ -237,12 +238,18 @@ def feed_reconciliation(feeds: Feeds, mart: Mart) -> DataFrame:
         return df.agg(value.cast("long").alias("_v")).select(
             F.lit(feed).alias("feed"), F.lit(column).alias("_m"), "_v")
 
+    def repeats(df: DataFrame, key: str) -> DataFrame:
+        """One row per key with the number of rows that give way to its winner."""
+        return df.groupBy(key).agg((F.count(F.lit(1)) - 1).alias("_others"))
+
     one = F.count(F.lit(1))
     parts = [
         metric(flagged, "product_versions", "rows_read", one),
         metric(flagged, "product_versions", "rejected", F.count_if(rejected_product)),
+        metric(repeats(flagged.filter(~rejected_product), "prd_key"), "product_versions", "collapsed", F.sum("_others")),
         metric(mart.dim_product, "product_versions", "loaded", one),
         metric(feeds.crm_customers, "crm_customers", "rows_read", one),
+        metric(repeats(feeds.crm_customers, "cst_key"), "crm_customers", "collapsed", F.sum("_others")),
         metric(mart.dim_customer, "crm_customers", "loaded", one),
         metric(feeds.crm_sales, "crm_sales", "rows_read", one),
         metric(mart[SALES_QUARANTINE], "crm_sales", "rejected", one),
@@ -252,7 +259,5 @@ def feed_reconciliation(feeds: Feeds, mart: Mart) -> DataFrame:
     def pick(m: str):
         return F.coalesce(F.sum(F.when(F.col("_m") == m, F.col("_v"))), F.lit(0)).cast("long")
 
-    g = _union(parts).groupBy("feed").agg(
-        pick("rows_read").alias("rows_read"), pick("rejected").alias("rejected"), pick("loaded").alias("loaded"))
-    return g.select("feed", "rows_read", "rejected",
-                    (F.col("rows_read") - F.col("rejected") - F.col("loaded")).alias("collapsed"), "loaded")
+    return _union(parts).groupBy("feed").agg(
+        *[pick(m).alias(m) for m in ("rows_read", "rejected", "collapsed", "loaded")])

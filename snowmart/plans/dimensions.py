@@ -17,6 +17,7 @@ from snowmart.functions import expressions as X
 from snowmart.operators.joins import lookup_join
 from snowmart.operators.keys import assign_keys
 from snowmart.operators.versions import latest_per_key
+from snowmart.session import stored
 
 # Calendar range of the mart when the feeds need no wider one.
 DEFAULT_CALENDAR = (date(2003, 1, 1), date(2025, 12, 31))
@@ -134,7 +135,7 @@ def customer_attributes(winners: DataFrame, erp_customers: DataFrame, carry=())
 
 
 def build_dim_customer(crm_customers: DataFrame, erp_customers: DataFrame) -> DataFrame:
-    attrs = customer_attributes(crm_winners(crm_customers), erp_customers)
+    attrs = stored(customer_attributes(crm_winners(crm_customers), erp_customers), "customers")
     return assign_keys(attrs, ["customer_key"], "customer_id").select(
         "customer_id", "customer_key", "first_name", "last_name", "gender", "marital_status",
         "birth_date",
@@ -202,7 +203,7 @@ def customer_location_history(extracts: DataFrame, country_map: DataFrame) -> Da
     periods = moved.select(
         F.col("cid").alias("customer_key"), "country", "region", F.col("extract_date").alias("valid_from"),
         F.date_sub(following, 1).alias("valid_to"), following.isNull().alias("is_current"))
-    return assign_keys(periods, ["customer_key", "valid_from"], "customer_location_id").select(
+    return assign_keys(stored(periods, "location_periods"), ["customer_key", "valid_from"], "customer_location_id").select(
         "customer_location_id", "customer_key", "country", "region", "valid_from", "valid_to", "is_current")
 
 
@@ -228,7 +229,7 @@ def build_dim_location(erp_locations: DataFrame, country_map: DataFrame) -> Data
         .groupBy("country")
         .agg(F.coalesce(F.min(F.when(F.col("region") != UNKNOWN, F.col("region"))), F.lit(UNKNOWN)).alias("region"))
     )
-    return assign_keys(countries, ["country"], "location_id").select("location_id", "country", "region")
+    return assign_keys(stored(countries, "locations"), ["country"], "location_id").select("location_id", "country", "region")
 
 
 def customer_locations(customer_keys: DataFrame, erp_locations: DataFrame,
@@ -307,7 +308,7 @@ def product_attributes(valid_versions: DataFrame, dim_category: DataFrame,
 def build_dim_product(product_versions: DataFrame, dim_category: DataFrame,
                       category_codes: DataFrame, category_alias: DataFrame) -> DataFrame:
     valid = product_feed_ingest(product_versions).filter("valid")
-    attrs = product_attributes(valid, dim_category, category_codes, category_alias)
+    attrs = stored(product_attributes(valid, dim_category, category_codes, category_alias), "products")
     return assign_keys(attrs, ["product_key"], "product_id").select(
         "product_id", "product_key", "product_name", "product_line", "category_id"
     )

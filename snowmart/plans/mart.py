@@ -13,15 +13,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snowmart import model
 from snowmart.plans import dimensions as dims
 from snowmart.plans import facts
-from snowmart.session import new_run_id, spread
+from snowmart.session import new_run_id
 from snowmart.sources.feeds import Feeds, feeds_state
-from snowmart.sources.tables import done_items, latest_run, read_table, record_done, write_table
+from snowmart.sources.tables import content_digest, done_items, latest_run, read_table, record_done, write_table
 
 # Side tables a build keeps next to the seven mart tables.
 CATEGORY_KEY_MAP = "category_key_map"
@@ -39,6 +39,7 @@ class Mart:
     path: str
     tables: dict[str, DataFrame] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
+    compare: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -61,9 +62,15 @@ class Mart:
 
 
 def _store(mart: Mart, name: str, df: DataFrame, spec: model.TableSpec | None = None) -> DataFrame:
+    """Write a table and read it back; with ``mart.compare``, its values must equal those written."""
     path = f"{mart.path}/{name}"
+    if mart.compare:
+        df, written = model.conform(df, spec) if spec else df, Observation()
+        df = df.observe(written, *content_digest(df))  # gathered while the rows are written
     write_table(df, path, spec)
     back = read_table(mart.spark, path, spec)
+    if mart.compare and written.get != back.agg(*content_digest(back)).first().asDict():
+        raise ValueError(f"{name} reads back with other values than were written")
     mart.tables[name] = back
     return back
 
@@ -80,14 +87,15 @@ def _together(*steps):
 
 
 def build_mart(spark: SparkSession, feeds: Feeds, location: str,
-               calendar: tuple[date, date] | None = None) -> Mart:
+               calendar: tuple[date, date] | None = None, compare: bool = False) -> Mart:
     """Rebuild every mart table from the feeds into a new snapshot under ``location``.
 
     Steps without a dependency between them run together; every table is
-    stored and read back before a later step uses it.
+    stored and read back before a later step uses it. With ``compare``, the
+    values read back are checked against those written.
     """
     run_id = new_run_id()
-    mart = Mart(spark, f"{location}/builds/{run_id}")
+    mart = Mart(spark, f"{location}/builds/{run_id}", compare=compare)
 
     def category():
         cat_map = _store(mart, CATEGORY_KEY_MAP, dims.build_dim_category(feeds.category_codes))
@@ -121,14 +129,19 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
         lambda: _store(mart, COST_LOOKUP, facts.product_cost_lookup(periods)),
     )
 
-    validated = facts.validate_sales(spread(feeds.crm_sales), customers, lookup,
-                                     mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
+    def validated(lines: DataFrame) -> DataFrame:
+        return facts.validate_sales(lines, customers, lookup, mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
+
+    # The fact is stored in order of date, so that a date range is read from few row groups. The feed is
+    # ranged before the lookups, as choosing the ranges reads it once more; the order id splits a very busy day.
+    by_date = feeds.crm_sales.repartitionByRange("sls_order_dt", "sls_ord_num")
     # Two scans of the feed, one per output, rather than caching every
     # validated line: a second columnar read with broadcast lookups costs less
     # than writing and re-reading the whole fact from executor storage.
     _together(
-        lambda: _store(mart, "fact_sales", facts.fact_rows(validated), model.FACT_SALES),
-        lambda: _store(mart, SALES_QUARANTINE, facts.quarantine_rows(validated)),
+        lambda: _store(mart, "fact_sales", facts.fact_rows(validated(by_date)).sortWithinPartitions(
+            "order_date_id", "customer_id"), model.FACT_SALES),
+        lambda: _store(mart, SALES_QUARANTINE, facts.quarantine_rows(validated(feeds.crm_sales))),
     )
 
     # The calendar covers the dates that the stored facts hold.

@@ -173,17 +173,11 @@ def sales_lookup(mart: Mart, customer_key: str = "CU000000000", date_from: date
                  date_to: date | None = None) -> DataFrame:
     """Sale lines of one customer, optionally within an inclusive order-date range.
 
-    The customer key resolves to its surrogate key first; the fact is then
-    filtered on customer_id and order_date_id, predicates Parquet can use to
-    skip row groups.
+    The customer key resolves to its surrogate key first, so the scan of the
+    fact gets both conditions as plain values.
     """
-    cust = mart.dim_customer.filter(F.col("customer_key") == customer_key).select("customer_id")
-    f = mart.fact_sales
-    if date_from is not None:
-        f = f.filter(F.col("order_date_id") >= int(date_from.strftime("%Y%m%d")))
-    if date_to is not None:
-        f = f.filter(F.col("order_date_id") <= int(date_to.strftime("%Y%m%d")))
-    f = f.join(F.broadcast(cust), "customer_id", "left_semi")
+    f = fact_between(mart, date_from, date_to).filter(
+        F.col("customer_id").isin(ids_of(mart.dim_customer, "customer_id", "customer_key", [customer_key])))
     j = lookup_join(f, mart.dim_product.select("product_id", "product_key"), "product_id", "inner",
                     dim_rows=mart.count("dim_product"))
     j = lookup_join(j, calendar_role(mart, "o_"), F.col("order_date_id") == F.col("o_date_id"), "inner",
@@ -192,6 +186,44 @@ def sales_lookup(mart: Mart, customer_key: str = "CU000000000", date_from: date
                     "sales_amount")
 
 
+def fact_between(mart: Mart, date_from: date | None, date_to: date | None) -> DataFrame:
+    """Fact lines within inclusive order dates; the fact is stored by date, so other row groups are skipped."""
+    f = mart.fact_sales
+    if date_from is not None:
+        f = f.filter(F.col("order_date_id") >= int(date_from.strftime("%Y%m%d")))
+    if date_to is not None:
+        f = f.filter(F.col("order_date_id") <= int(date_to.strftime("%Y%m%d")))
+    return f
+
+
+def ids_of(dim: DataFrame, id_col: str, key_col: str, keys: list[str]) -> list[int]:
+    """Surrogate keys of the given business keys: at most one for each key asked for."""
+    return sorted(r[0] for r in dim.filter(F.col(key_col).isin(sorted(set(keys)))).select(id_col).collect())
+
+
+def indexed_sales_lookup(mart: Mart, product_keys: list[str] | None = None, countries: list[str] | None = None,
+                         date_from: date | None = None, date_to: date | None = None) -> DataFrame:
+    """Sale lines that meet every given condition on product, country and inclusive order dates.
+
+    Names resolve to surrogate keys first, so the scan gets plain values to
+    skip row groups by. A condition left as None restricts nothing; an empty
+    list matches no line.
+    """
+    f = fact_between(mart, date_from, date_to)
+    if product_keys is not None:
+        f = f.filter(F.col("product_id").isin(ids_of(mart.dim_product, "product_id", "product_key", product_keys)))
+    if countries is not None:
+        f = f.filter(F.col("location_id").isin(ids_of(mart.dim_location, "location_id", "country", countries)))
+    f = lookup_join(f, mart.dim_location.select("location_id", "country"), "location_id",
+                    dim_rows=mart.count("dim_location"))
+    f = lookup_join(f, mart.dim_product.select("product_id", "product_key"), "product_id",
+                    dim_rows=mart.count("dim_product"))
+    f = lookup_join(f, mart.dim_customer.select("customer_id", "customer_key"), "customer_id",
+                    dim_rows=mart.count("dim_customer"))
+    return f.select("order_id", X.key_to_date("order_date_id").alias("order_date"), "customer_key", "product_key",
+                    "country", "quantity", "sales_amount")
+
+
 def order_lookup(mart: Mart, order_ids: list[str]) -> DataFrame:
     """All fact lines of a set of order numbers (an id listed twice counts once)."""
     ids = mart.spark.createDataFrame([(o,) for o in sorted(set(order_ids))], "order_id string")

@@ -1,3 +1,3 @@
-SELECT NULLIF(id, '') AS id, NULLIF(cat, '') AS cat, NULLIF(subcat, '') AS subcat,
-       NULLIF(maintenance, '') AS maintenance, CAST(NULL AS VARCHAR) AS _corrupt_record
+SELECT id, cat, subcat,
+       maintenance, CAST(NULL AS VARCHAR) AS _corrupt_record
 FROM category_codes

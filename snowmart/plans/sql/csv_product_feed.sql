@@ -1,3 +1,3 @@
-SELECT prd_id, NULLIF(prd_key, '') AS prd_key, NULLIF(prd_nm, '') AS prd_nm, NULLIF(prd_cost, '') AS prd_cost,
-       NULLIF(prd_line, '') AS prd_line, prd_start_dt, prd_end_dt, CAST(NULL AS VARCHAR) AS _corrupt_record
+SELECT prd_id, prd_key, prd_nm, prd_cost,
+       prd_line, prd_start_dt, prd_end_dt, CAST(NULL AS VARCHAR) AS _corrupt_record
 FROM product_versions

@@ -11,7 +11,7 @@ from snowmart import model
 from snowmart.plans import facts
 from snowmart.plans.mart import COST_LOOKUP, CUSTOMER_LOOKUP, Mart, build_mart
 from snowmart.sources.feeds import Feeds
-from snowmart.sources.tables import append_by_name, read_table
+from snowmart.sources.tables import append_by_name, content_digest, read_table
 
 
 def mart_summary(spark: SparkSession, mart: Mart) -> DataFrame:
@@ -34,13 +34,13 @@ def warehouse_roundtrip(spark: SparkSession, feeds: Feeds, location: str,
     """Build from lines loaded before ``split``, read back, then append the later lines by name.
 
     Returns table_name, declared column_count and row_count after the append.
-    Raises if a table reads back with other names or types than declared.
+    Raises if a table reads back with other names, types or values than written.
     """
     # A text literal cast to a zone-free timestamp, so the session time zone plays no part.
     boundary = F.lit(split.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     early = feeds.crm_sales.filter(F.col("loaded_at") < boundary)
     late = feeds.crm_sales.filter(F.col("loaded_at") >= boundary)
-    mart = build_mart(spark, feeds.replace(crm_sales=early), location)
+    mart = build_mart(spark, feeds.replace(crm_sales=early), location, compare=True)
 
     for name, spec in model.TABLES.items():
         back = spark.read.parquet(f"{mart.path}/{name}")
@@ -90,3 +90,18 @@ def partitioned_write_summary(spark: SparkSession, fact_sales: DataFrame, path:
     write_fact_by_year(fact_sales, path, partitions)
     back = read_fact_by_year(spark, path)
     return back.groupBy("order_year").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def price_history_write_summary(spark: SparkSession, prices: DataFrame, path: str) -> DataFrame:
+    """Store the cost history with current rows apart, and count rows and products of each part.
+
+    A product's periods lie together in start order, so one product's history
+    is read from few row groups. Raises if the table reads back with other values.
+    """
+    laid_out = prices.repartitionByRange("product_id").sortWithinPartitions("is_current", "product_id", "start_date_id")
+    laid_out.write.mode("errorifexists").partitionBy("is_current").parquet(path)
+    back = spark.read.schema(prices.schema).parquet(path).select(*prices.columns)
+    if back.agg(*content_digest(back)).first() != prices.agg(*content_digest(prices)).first():
+        raise ValueError("the cost history reads back with other values than were written")
+    return back.groupBy("is_current").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("product_id").alias("products"))

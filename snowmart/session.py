@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,13 +41,8 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "snowmart", *parts, new_run_id()])
 
 
-def spread(df):
-    """``df`` split over at least the cluster's parallelism.
-
-    A feed stored as a few large row groups scans as only a few tasks, and a
-    table written from it inherits that many files. Such an input is
-    spread round-robin over the cluster's cores; an input with at least
-    that many splits, as any large feed has, is returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for plans that several jobs would else repeat."""
+    path = work_path(df.sparkSession, "staged", name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

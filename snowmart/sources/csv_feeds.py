@@ -5,23 +5,24 @@ fields do not parse as the declared types (a date that is not a date, a
 count that is not a number, a wrong number of fields) is kept, with its raw
 text in ``_corrupt_record``, instead of failing the job. Header names are
 matched case-insensitively, so an extract with upper-case headers (``ID``,
-``CAT``) reads under the declared lower-case names. An empty field means NULL,
-as in the source extracts, so an empty string does not survive a round trip
-(the loads treat both alike).
+``CAT``) reads under the declared lower-case names. An empty field means NULL
+and a quoted empty field means empty text.
 
-The writer keeps leading and trailing spaces (Spark's CSV writer trims them by
-default), so a product line such as ``'R '`` survives a round trip.
+Quotes inside a text are doubled, backslashes mean themselves, and surrounding
+spaces are kept, so every text survives a round trip.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snowmart.sources.feeds import FEED_SCHEMAS, Feeds
 
 CORRUPT = "_corrupt_record"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+EMPTY_TEXT = "\u0001"  # stands for a quoted empty field while Spark parses, which else reads it as NULL
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -39,13 +40,19 @@ def _options() -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "enforceSchema": "false",
+        "escape": '"',
+        "emptyValue": EMPTY_TEXT,
+        "lineSep": "\n",
     }
 
 
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One CSV feed with its declared schema plus ``_corrupt_record`` for lines that do not parse."""
     schema = T.StructType(FEED_SCHEMAS[name].fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    return spark.read.options(**_options()).schema(schema).csv(path)
+    rows = spark.read.options(**_options()).schema(schema).csv(path)
+    return rows.select([F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+                        if isinstance(f.dataType, T.StringType) and f.name != CORRUPT else F.col(f.name)
+                        for f in schema.fields])
 
 
 def stage_feed_csv(spark: SparkSession, path: str, name: str, out: str) -> DataFrame:
@@ -72,9 +79,10 @@ def stage_feeds_csv(spark: SparkSession, folder: str, staging: str) -> tuple[Fee
 
 
 def write_feed_csv(df: DataFrame, path: str) -> None:
-    """Write a feed as headered CSV, keeping surrounding spaces and NULLs as empty fields."""
+    """Write a feed as headered CSV, keeping every text as it is and NULLs as empty fields."""
     (df.write.mode("errorifexists")
      .option("header", "true")
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .option("dateFormat", "yyyy-MM-dd")

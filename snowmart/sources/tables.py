@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -37,6 +37,11 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None) ->
     return spark.read.schema(spec.schema).parquet(path)
 
 
+def content_digest(df: DataFrame) -> list[Column]:
+    """Aggregates that tell two tables of different rows apart, whatever the rows' order."""
+    return [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("hash")]
+
+
 def append_by_name(df: DataFrame, path: str, spec: TableSpec) -> None:
     """INSERT ... SELECT with a named column list: align by name, fill declared defaults, then append."""
     df = apply_defaults(df, spec)

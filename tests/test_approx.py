@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snowmart import jobs
 from snowmart.functions import expressions as X
 from snowmart.plans import approx, baskets
+from snowmart.plans.mart import Mart
 from snowmart.sources.feeds import read_feed
 from tests.conftest import data_dir
 
@@ -59,9 +60,9 @@ def test_top_products_are_exact_heavy_hitters(spark):
 def test_sample_rate_per_category_and_reproducibility(spark, tmp_path):
     folder = data_dir("sf0.01")
     mart = jobs.mart_for(spark, folder)
-    sales = read_feed(spark, folder, "crm_sales")
-    a = approx.stratified_sales_sample(mart, sales, fraction=0.05, seed=3)
-    b = approx.stratified_sales_sample(mart, sales.repartition(7), fraction=0.05, seed=3)
+    other_files = Mart(spark, mart.path, {**mart.tables, "fact_sales": mart.fact_sales.repartition(7)})
+    a = approx.stratified_sales_sample(mart, fraction=0.05, seed=3)
+    b = approx.stratified_sales_sample(other_files, fraction=0.05, seed=3)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     from snowmart.plans.analytics import with_category
     totals = dict(with_category(mart, mart.fact_sales.select("product_id")).groupBy("category").count().collect())
