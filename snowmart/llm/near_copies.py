@@ -9,11 +9,12 @@ probability s, and a node branches 1.25 times on average, which balances the
 similarity 0.8: after four splits such a pair still shares a node in 57 of 100
 runs, and six runs find it in 99 of 100. Similar sets are found more surely still.
 
-Documents that meet in a small node are compared pairwise by signature bits. In a
-large node, which holds many near copies of one text, each document is linked
-to the most similar ones before and after it instead, so links grow with the
-documents and not with their square. Every link is then checked on the full sets,
-and linked documents form classes.
+Documents that meet in a node are compared by signature bits, and those that look
+similar, directly or through others, form a group. Within a group the full sets of
+all pairs are compared, so every link is checked and counted once. Nodes and groups
+of any size are compared whole: a large one is dealt into blocks, and every pair of
+blocks is compared on its own. Comparisons return one row a document, not one a
+pair. Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowmart.llm.storage import filter_bits, key_filter, stored, with_membership, without_ids
@@ -34,9 +35,9 @@ SIMILARITY = 0.8
 SIGNATURE = 512  # tokens of a minhash signature; one bit of each is compared
 RUNS = 6
 SPLITS = 4
-SMALL_NODE = 32
-BLOCK = 1024  # documents of a large node compared at once
-ANCHORS = 64  # of those, documents taken along from the blocks before
+BLOCK = 1024  # documents of a node or group compared at once with as many others
+BLOCK_SHINGLES = 1 << 21  # and about so many shingles
+FEW = 16  # documents up to which the holders of a shingle are paired one by one
 BATCH_BYTES = 8 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -134,7 +135,7 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def _sketches(docs: DataFrame, runs: int, splits: int) -> DataFrame:
-    """doc_id, fingerprint of the shingle set (NULL without words), its signature bits and nodes."""
+    """doc_id, fingerprint of the shingle set (NULL without words), its size, signature bits and nodes."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in _parts(whole):
@@ -147,12 +148,12 @@ def _sketches(docs: DataFrame, runs: int, splits: int) -> DataFrame:
                 row, node = _nodes(signatures, runs, splits)
                 order = np.argsort(row, kind="stable")
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0), pa.array(fingerprint.view(np.int64), mask=sizes == 0),
+                    batch.column(0), pa.array(fingerprint.view(np.int64), mask=sizes == 0), pa.array(sizes),
                     pa.array([b.tobytes() for b in bits], pa.binary()),
                     _lists(node[order], np.bincount(row, minlength=len(sizes)))],
-                    names=["doc_id", "fingerprint", "bits", "nodes"])
+                    names=["doc_id", "fingerprint", "size", "bits", "nodes"])
 
-    return docs.mapInArrow(sketch, "doc_id long, fingerprint long, bits binary, nodes array<long>")
+    return docs.mapInArrow(sketch, "doc_id long, fingerprint long, size long, bits binary, nodes array<long>")
 
 
 # ------------------------------------------------------------------- comparison
@@ -165,76 +166,157 @@ def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - 2 * differing.astype(np.float32) / SIGNATURE
 
 
-def _links(ids: np.ndarray, bits: np.ndarray, least: float, old: int = 0) -> list[tuple[int, int]]:
-    """Likely links among the members of a node; the first ``old`` were compared before."""
-    alike = _agreement(bits, bits)
-    if len(ids) <= SMALL_NODE:
-        a, b = np.nonzero(np.triu(alike >= least, 1))
-        return list(zip(ids[a].tolist(), ids[b].tolist()))
-    upper = np.triu(np.ones(alike.shape, dtype=bool), 1)
-    found = []
-    for side in (np.where(upper, alike, -1), np.where(upper.T, alike, -1)):
-        best, value = side.argmax(axis=1), side.max(axis=1)
-        rows = np.flatnonzero(value >= least)
-        found += [(i, j) for i, j in zip(ids[rows].tolist(), ids[best[rows]].tolist())]
-    return found
+def _shared(flat: np.ndarray, sizes: np.ndarray, split: int, start: int) -> np.ndarray:
+    """How many shingles each of the first ``split`` sets shares with each set from ``start`` on, for places i < j."""
+    n = len(sizes)
+    order = np.argsort(flat, kind="stable")
+    values, holder = flat[order], np.repeat(np.arange(n), sizes)[order]
+    new = np.append(True, values[1:] != values[:-1])[:len(values)]
+    number = np.cumsum(new) - 1
+    held = np.bincount(number)[number]
+    few = (held > 1) & (held <= FEW)
+    shared = np.zeros((n, n), np.float32)
+    which, of = number[few], holder[few]
+    for d in range(1, min(n, FEW)):
+        same = which[d:] == which[:-d]
+        np.add.at(shared, (of[:-d][same], of[d:][same]), 1)
+    shared = shared[:split, start:]
+    many = held > FEW
+    column, of = np.cumsum(new[many]) - 1, holder[many]
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [first, first + 4096])
+        has = np.zeros((n, int(column[b - 1]) - first + 1), np.float32)
+        has[of[a:b], column[a:b] - first] = 1
+        shared += has[:split] @ has[start:].T
+    return shared
+
+
+def _tiled(rows: DataFrame, key: str, large: DataFrame) -> DataFrame:
+    """``rows`` dealt so that any two with one ``key`` meet in one tile: adds ``tile`` and ``side``.
+
+    ``large`` has the keys of many rows and the number of blocks to deal each
+    into. A tile is one block, all of side 0, or two blocks, of sides 1 and 2.
+    """
+    dealt = rows.join(F.broadcast(large), key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)).cast("long"))
+    own, blocks = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("blocks")
+
+    def tile(other: Column) -> Column:
+        number = F.when(blocks == 1, F.col(key)).otherwise(F.xxhash64(F.col(key), F.least(own, other), F.greatest(own, other)))
+        return F.struct(number.alias("tile"), F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"))
+
+    tiles = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), tile)).alias("t")
+    dealt = dealt.select(tiles, *[c for c in rows.columns if c != key]).select("t.*", *[c for c in rows.columns if c != key])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(partitions, "tile").sortWithinPartitions("tile", "side", "doc_id")
+
+
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int, int, int]]]]:
+    """Batches of whole tiles, with the tiles of two rows or more: begin, end, ``split`` and ``start``.
+
+    The first ``split`` rows of a tile are to be compared with those from ``start`` on.
+    """
+    def found(batch: pa.RecordBatch, cuts: np.ndarray) -> list[tuple[int, int, int, int]]:
+        side, out = batch.column(1).to_numpy(), []
+        some = np.flatnonzero(np.diff(cuts) > 1)
+        for a, b in zip(cuts[some].tolist(), cuts[some + 1].tolist()):
+            first = int(np.searchsorted(side[a:b], 2)) if side[a] else 0
+            if not side[a]:
+                out.append((a, b, b - a, 0))
+            elif 0 < first < b - a:
+                out.append((a, b, first, first))
+        return out
+
+    rest = None
+    for batch in batches:
+        if batch.num_rows:
+            whole = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+            cuts = np.append(0, np.flatnonzero(np.diff(whole.column(0).to_numpy())) + 1)
+            rest = whole.slice(int(cuts[-1]))
+            yield whole.slice(0, int(cuts[-1])), found(whole, cuts)
+    if rest is not None:
+        yield rest, found(rest, np.array([0, rest.num_rows]))
+
+
+def _linked(alike: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places i < j in a tile of the pairs that ``alike`` marks."""
+    i, j = np.nonzero(alike)
+    once = i < j + start
+    return i[once], j[once] + start
+
+
+def _tops(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` places the highest that the links i, j lead to."""
+    top = np.arange(n)
+    while True:
+        high, after = np.maximum(top[i], top[j]), top.copy()
+        np.maximum.at(after, i, high)
+        np.maximum.at(after, j, high)
+        after = after[after]
+        if (after == top).all():
+            return top
+        top = after
+
+
+def _edges(doc: str, top: str) -> list[Column]:
+    return [F.least(doc, top).alias("a"), F.greatest(doc, top).alias("b")]
 
 
 def _candidates(sketches: DataFrame, least: float) -> DataFrame:
-    """Pairs a < b of documents that meet in a node and look similar enough."""
+    """Pairs a < b that connect all documents that meet in a node and look similar enough."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, tiles in _tiles(batches):
+            ids = batch.column(2).to_numpy()
+            bits = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint64).reshape(len(ids), SIGNATURE // 64)
+            docs, tops = [ids[:0]], [ids[:0]]
+            for a, b, split, start in tiles:
+                i, j = _linked(_agreement(bits[a:a + split], bits[a + start:b]) >= least, start)
+                if len(i):
+                    top = _tops(i, j, b - a)
+                    linked = np.flatnonzero(top != np.arange(b - a))
+                    docs.append(ids[a + linked])
+                    tops.append(ids[a + top[linked]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(docs)), pa.array(np.concatenate(tops))], names=["doc_id", "top"])
+
     members = sketches.select(F.explode("nodes").alias("node"), "doc_id", "bits")
-    partitions = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = members.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("blocks > 1")
+    return _tiled(members, "node", large).mapInArrow(compare, "doc_id long, top long").select(*_edges("doc_id", "top")).distinct()
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, ids, bits, old = None, np.zeros(0, np.int64), np.zeros((0, SIGNATURE // 64), np.uint64), 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            nodes, doc_ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            own = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint64).reshape(len(nodes), -1)
-            cuts = [0, *(np.flatnonzero(np.diff(nodes)) + 1).tolist(), len(nodes)]
-            pairs = []
-            for a, b in zip(cuts, cuts[1:]):
-                if nodes[a] != node:
-                    if len(ids) > max(old, 1):
-                        pairs += _links(ids, bits, least, old)
-                    node, ids, bits, old = nodes[a], doc_ids[a:b], own[a:b], 0
-                else:
-                    ids, bits = np.concatenate([ids, doc_ids[a:b]]), np.concatenate([bits, own[a:b]])
-                while len(ids) > BLOCK:
-                    pairs += _links(ids[:BLOCK], bits[:BLOCK], least, old)
-                    keep = np.r_[0:ANCHORS, BLOCK:len(ids)]
-                    ids, bits, old = ids[keep], bits[keep], ANCHORS
-            yield _pairs(pairs)
-        if len(ids) > max(old, 1):
-            yield _pairs(_links(ids, bits, least, old))
-
-    met = members.repartition(partitions, "node").sortWithinPartitions("node", "doc_id")
-    return met.mapInArrow(compare, "a long, b long").distinct()
-
-
-def _pairs(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    both = np.array(sorted({(min(p), max(p)) for p in pairs if p[0] != p[1]}), dtype=np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
-
-
-def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+
+def _compared(docs: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of each group compared on their full shingle sets: doc_id, n, top.
+
+    ``members`` has doc_id, group, copies and size. Over the rows of a document,
+    ``n`` adds up the copies of all sets similar enough, and ``top`` leads to them.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in _parts(whole):
                 found, sizes = shingles(batch.column(1).cast(pa.string()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found, sizes)], names=["doc_id", "shingles"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bits = filter_bits(ids.count())
-    wanted = with_membership(docs, "doc_id", key_filter(ids, "doc_id", bits), bits, "wanted").where("wanted")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, tiles in _tiles(batches):
+            ids, copies = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            flat = batch.column(4).flatten().to_numpy()
+            sizes = pc.list_value_length(batch.column(4)).to_numpy().astype(np.int64)
+            ends = np.append(0, np.cumsum(sizes))
+            out = [(ids[:0], ids[:0], ids[:0])]
+            for a, b, split, start in tiles:
+                size = sizes[a:b]
+                shared = _shared(flat[ends[a]:ends[b]], size, split, start)
+                i, j = _linked(shared >= similarity * (size[:split, None] + size[None, start:] - shared), start)
+                n = np.bincount(i, copies[a + j], b - a) + np.bincount(j, copies[a + i], b - a)
+                linked = np.flatnonzero(n)
+                out.append((ids[a + linked], n[linked].astype(np.int64), ids[a + _tops(i, j, b - a)[linked]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["doc_id", "n", "top"])
+
+    bits = filter_bits(members.count())
+    wanted = with_membership(docs, "doc_id", key_filter(members, "doc_id", bits), bits, "wanted").where("wanted")
     full = wanted.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
-    first = full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    second = full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(first, "a").join(second, "b").where(
-        shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES))
+    large = members.groupBy("group").agg(F.least(blocks, F.count(F.lit(1))).alias("blocks")).where("blocks > 1")
+    rows = members.join(full, "doc_id").dropDuplicates(["doc_id"]).select("group", "doc_id", "copies", "shingles")
+    return _tiled(rows, "group", large).mapInArrow(compare, "doc_id long, n long, top long")
 
 
 # ---------------------------------------------------------------------- classes
@@ -268,8 +350,8 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """One row per document: doc_id, class_id, n_links.
 
     ``class_id`` is the largest id among the documents that links of at least
-    ``similarity`` connect. ``n_links`` counts the documents with the same
-    shingles and the links found to different ones. NULL and blank
+    ``similarity`` connect. ``n_links`` counts the other documents that a
+    document is linked to, those with the same shingles included. NULL and blank
     texts are alone in their class, with no links. Ids are whole numbers; of
     rows that repeat an id, each is reported. A row with a NULL id is alone.
     """
@@ -278,13 +360,14 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     usable = sketches.where("fingerprint is not null and doc_id is not null")
     groups = usable.groupBy("fingerprint").agg(F.max("doc_id").alias("group_id"), F.count(F.lit(1)).alias("copies"))
     groups = stored(groups, "equal-sets")
-    single = usable.join(groups.select(F.col("fingerprint").alias("f"), F.col("group_id").alias("doc_id")),
-                         "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    own = groups.select(F.col("fingerprint").alias("f"), F.col("group_id").alias("doc_id"), "copies")
+    single = stored(usable.join(own, "doc_id").where("fingerprint = f").drop("f", "fingerprint").dropDuplicates(["doc_id"]), "distinct-sets")
     spread = 3 * 2 * (0.9 * 0.1 / SIGNATURE) ** 0.5  # three standard errors of a similarity read from the bits
-    pairs = stored(_candidates(single, similarity - spread), "candidates")
-    links = stored(_verified(texts, pairs, similarity), "verified")
-    tops = connected(links).select(F.col("doc_id").alias("group_id"), "top")
-    degree = links.select(F.explode(F.array("a", "b")).alias("group_id")).groupBy("group_id").agg(F.count(F.lit(1)).alias("n"))
+    alike = connected(_candidates(single, similarity - spread)).withColumnRenamed("top", "group")
+    members = stored(alike.join(single.select("doc_id", "copies", "size"), "doc_id"), "candidates")
+    links = stored(_compared(texts, members, similarity), "links")
+    tops = connected(links.where("doc_id <> top").select(*_edges("doc_id", "top"))).select(F.col("doc_id").alias("group_id"), "top")
+    degree = links.groupBy(F.col("doc_id").alias("group_id")).agg(F.sum("n").alias("n"))
     classes = groups.join(tops, "group_id", "left").join(degree, "group_id", "left").select(
         "fingerprint", F.coalesce("top", "group_id").alias("top"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"))
     member = F.col("doc_id").isNotNull()

@@ -59,15 +59,17 @@ def test_small_groups_keep_all_links(spark):
     assert all(got[i].n_links <= links[i] for i in got)
 
 
-def test_one_large_group_stays_whole_with_few_links(spark):
+def test_one_large_group_stays_whole_with_all_links(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(300)]
     rows = [(i, edited(rng, words, rng.choice([0, 0.005, 0.01, 0.02, 0.03]))) for i in range(700)]
     rows += [(i, edited(rng, words, 0.5)) for i in range(700, 730)]
-    classes, _ = brute(rows)
+    classes, links = brute(rows)
     got = {r.doc_id: r for r in near_copies.near_copy_classes(documents(spark, rows)).collect()}
     wrong = sum(got[i].class_id != classes[i] for i in got)
     assert wrong <= 0.01 * len(rows), wrong
+    assert sum(r.n_links for r in got.values()) >= 0.99 * sum(links.values())
+    assert all(got[i].n_links <= links[i] for i in got)
 
 
 def test_signature_bits_estimate_similarity():
