@@ -72,6 +72,19 @@ def test_one_large_group_stays_whole_with_all_links(spark):
     assert all(got[i].n_links <= links[i] for i in got)
 
 
+def test_pairs_among_many_documents_of_one_template(spark):
+    rng, rows = random.Random(8), []
+    template = [f"t{i}" for i in range(150)]
+    for pair in range(2000):
+        own = [f"p{pair}w{i}" for i in range(40)]
+        other = [f"x{pair}" if i in (5, 15, 25) else w for i, w in enumerate(own)]
+        rows += [(pair, " ".join(template + own)), (10_000 + pair, " ".join(template + other))]
+    rng.shuffle(rows)
+    got = {r.doc_id: r for r in near_copies.near_copy_classes(documents(spark, rows)).collect()}
+    assert all(got[i].class_id in (i, i + 10_000) for i in range(2000))
+    assert sum(got[i].class_id == i + 10_000 and got[i].n_links == 1 for i in range(2000)) >= 0.99 * 2000
+
+
 def test_signature_bits_estimate_similarity():
     import pyarrow as pa
 
