@@ -1,6 +1,8 @@
-"""Repeated passages of three or more lines, removed after their first occurrence.
+"""Repeated passages, removed after their first occurrence.
 
-Every three consecutive lines of a document form a window. A window whose
+A passage is three or more lines, or one or two lines of over 50 words. Every
+three consecutive lines of a document form a window, and so does every line and
+every two consecutive lines that hold over 50 words. A window whose
 hash occurs more than once in the corpus stays where it occurs first, in
 order of document id and line, and all lines that later occurrences cover
 are removed. Overlapping windows merge, so a longer passage goes as a whole.
@@ -8,36 +10,45 @@ are removed. Overlapping windows merge, so a longer passage goes as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowmart.llm.storage import stored
 
-WINDOW_LINES = 3
+PASSAGE_WORDS = 50  # a window of fewer than three lines holds more words than this
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """doc_id, line (first line of the window, from 0), hash; three lines or more are needed."""
-    hashes = docs.select("doc_id", F.transform(F.split("text", "\n", -1), lambda x: F.xxhash64(F.trim(x))).alias("h"))
-    size = F.size("h")
-    return hashes.where(size >= WINDOW_LINES).select("doc_id", F.posexplode(F.zip_with(
-        F.zip_with(F.slice("h", F.lit(1), size - 2), F.slice("h", F.lit(2), size - 2), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-        F.slice("h", F.lit(3), size - 2), lambda ab, c: F.xxhash64(ab["a"], ab["b"], c))).alias("line", "hash"))
+    """doc_id, line (first line of the window, from 0), n_lines, hash.
+
+    Windows that shorter ones cover whole are left out: where those repeat, so do these.
+    """
+    lines = docs.select("doc_id", F.transform(F.split("text", "\n", -1), lambda x: F.struct(
+        F.xxhash64(F.trim(x)).alias("h"), F.regexp_count(x, F.lit(r"\S+")).alias("words"))).alias("l"))
+
+    def starting(a: Column, i: Column) -> Column:
+        b, c = F.get("l", i + 1), F.get("l", i + 2)
+        long = lambda *of: sum((x["words"] for x in of), F.lit(0)) > PASSAGE_WORDS
+        hashes = [F.when(long(a), a["h"]),
+                  F.when(long(a, b) & ~(long(a) & long(b)), F.xxhash64(a["h"], b["h"])),
+                  F.when(c.isNotNull() & ~(long(a, b) & long(b, c)), F.xxhash64(a["h"], b["h"], c["h"]))]
+        return F.array(*[F.struct(i.alias("line"), F.lit(n).alias("n_lines"), h.alias("hash")) for n, h in enumerate(hashes, 1)])
+
+    return lines.select("doc_id", F.explode(F.flatten(F.transform("l", starting))).alias("w")).select("doc_id", "w.*").where("hash is not null")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and ``lines``, the positions (from 0) that later occurrences cover, for documents with any.
 
-    Lines are compared without outer blanks. A document of fewer than three
-    lines has no window and is left alone, as is a NULL text. Windows of
-    documents with a NULL id count as the earliest.
+    Lines are compared without outer blanks. A NULL text is left alone. Windows
+    of documents with a NULL id count as the earliest.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     windows = stored(_windows(texts), "line-windows")
     place = F.struct("doc_id", "line")
     firsts = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = windows.join(firsts.select("hash", "first"), "hash").where(place > F.col("first"))
-    covered = F.explode(F.sequence(F.col("line"), F.col("line") + (WINDOW_LINES - 1)))
+    covered = F.explode(F.sequence(F.col("line"), F.col("line") + F.col("n_lines") - 1))
     return later.select("doc_id", covered.alias("line")).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("line")).alias("lines"))
 
