@@ -64,7 +64,7 @@ class Automaton:
         def step(places: frozenset, letter: str) -> frozenset:
             out = set()
             for node, edits in places:
-                if node in stems:
+                if node in stems and edits == 0:
                     return frozenset({(node, 0)})
                 if letter in children[node]:
                     out.add((node + letter, edits))
@@ -89,7 +89,7 @@ class Automaton:
         self.table = np.array([table[i] for i in range(len(number))], dtype=np.int32)
         self.grade = np.zeros(len(number), np.int8)
         for places, i in number.items():
-            ended = [e for n, e in places if n in stems or END in children[n]]
+            ended = [e for n, e in places if (n in stems and e == 0) or END in children[n]]
             self.grade[i] = 2 - min(ended) if ended else 0
 
     def run(self, codes: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -168,7 +168,10 @@ def _varied(n: int, before: int) -> bool:
 
 
 def _lexicon(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) -> list[str]:
-    """Entries that mark toxic documents, each as long as it can be without losing occurrences."""
+    """Entries that mark toxic documents, each as long as it can be without losing occurrences.
+
+    The whole words that begin with a stem stay beside it, so that their misspellings are found too.
+    """
     strong = {}
     for entry, k in toxic.items():
         c = clean.get(entry, 0)
@@ -184,7 +187,8 @@ def _lexicon(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) -> list
     for entry in sorted(strong, key=lambda e: (len(e), e)):
         if longer.get(entry, 0) < 0.95 * strong[entry] and not any(entry[:i] in kept for i in range(3, len(entry))):
             kept.add(entry)
-    return sorted(kept)
+    words = {w for w in toxic if w[-1:] == END and len(w) > FUZZY_LETTERS and any(w[:i] in kept for i in range(3, len(w)))}
+    return sorted(kept | words)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:

@@ -29,6 +29,15 @@ def test_automaton_accepts_exactly_one_edit():
         assert grade == (2 if exact else 1 if fuzzy else 0), word
 
 
+def test_automaton_finds_misspelled_words_of_a_stem():
+    import itertools
+    automaton = toxicity.Automaton(["abca", "abcab$", "abcacb$"])
+    words = ["".join(w) for n in range(1, 8) for w in itertools.product("abcx", repeat=n)]
+    for word, grade in grades(automaton, words).items():
+        fuzzy = any(near(e, word) for e in ("abcab", "abcacb"))
+        assert grade == (2 if word.startswith("abca") else 1 if fuzzy else 0), word
+
+
 def test_held_out_labels(spark, sf001):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     english = {r.doc_id for r in spark.read.parquet(f"{sf001}/documents.parquet").where("lang = 'en'").collect()}
@@ -43,8 +52,7 @@ ABUSE = ["you {} get lost", "what a {} you are", "go away {} now", "shut up {} f
 PLAIN = ["the weather is fine today", "we walked to the market", "prices rose in spring", "she reads old letters"]
 
 
-def small_model(spark):
-    words = ["blorfish", "grumwit"]
+def small_model(spark, words=("blorfish", "grumwit")):
     rows = [(i, f"n{i} " + ABUSE[i % 6].format(f"{'abcdefghij'[i % 10] * (i // 10 + 1)} {words[i % 2]}"), 1) for i in range(60)]
     rows += [(100 + i, PLAIN[i % 4], 0) for i in range(300)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
@@ -61,6 +69,14 @@ def test_misspelled_and_quoted_words(spark):
     assert rows[2].score < rows[0].score
 
 
+def test_misspelled_inflected_words(spark):
+    model = small_model(spark, ("grumwit", "grumwits"))
+    assert "grumwit" in model.lexicon
+    texts = ["you grumvit", "you grumvits", "you grumwits", "you grumwitty"]
+    rows = {r.doc_id: r.hits for r in toxicity.score_toxicity(documents(spark, list(enumerate(texts))), model).collect()}
+    assert [[h.misspelled for h in rows[i]] for i in range(4)] == [[True], [True], [False], [False]]
+
+
 def test_odd_and_empty(spark):
     docs = odd_documents(spark)
     assert toxicity.score_toxicity(docs, small_model(spark)).count() == docs.count()
