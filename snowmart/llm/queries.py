@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowmart.llm import decontamination, exact_dedup, language, line_dedup, near_copies, packing, personal_data, sharding, token_file, toxicity
+from snowmart.llm import (
+    decontamination, exact_dedup, fill_in_middle, language, line_dedup, near_copies, packing, personal_data, piece_tokens, sharding,
+    token_file, toxicity,
+)
 from snowmart.session import work_path
 
 
@@ -87,3 +90,18 @@ def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Documents holding passages of benchmark items, with the items and the places."""
     return decontamination.benchmark_hits(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def piece_ids(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text decoded from them."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_tokens.encode_pieces(_table(spark, tables, "documents"), model)
+    return piece_tokens.decode_pieces(encoded, model).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def middle_filling(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document is cut for fill-in-the-middle training, with checksums of its output and of the text put back."""
+    made = fill_in_middle.restore(fill_in_middle.fill_in_middle(_table(spark, tables, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2("restored", 256).alias("restored_sha256"))

@@ -16,7 +16,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snowmart.llm.batches import WordIds, from_bytes, kept_in_worker, offsets_of, parts, text_bytes
+
 BLOCK = 128
 END_ID = 0
 #: Ids in a word and bits of each, by selector. Selector 0 is the escape.
@@ -32,11 +33,6 @@ COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([32, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 _PAYLOAD = np.uint64((1 << 60) - 1)
 
-BATCH_BYTES = 6 << 20  # text encoded at once
-CACHED_WORDS = 600_000
-_BLANK = r"[\s\x0b\x1c-\x1f\x85\p{Z}]"
-_UNEVEN = f"^{_BLANK}|{_BLANK}{_BLANK}|{_BLANK}$"
-
 
 # ------------------------------------------------------------------ word coding
 
@@ -145,15 +141,20 @@ def _byte_chars() -> str:
 
 
 BYTE_CHARS = _byte_chars()
-PLAIN_WORD = re.compile(r"([ \n][A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F\u0400-\u0481]+)([.,:;!?]?)")
+PLAIN_WORD = re.compile(r"[ \n]?[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F\u0400-\u0481]+")
+LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+PUNCTUATION = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
+#: Bytes that surely begin a character other than white space; no white space lies beyond ASCII but after these four.
+BEGINS_WORD = np.array([0x20 < b < 0x7F or b >= 0xC0 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 
 
 class WordTokens:
-    """Token ids of texts, encoding each distinct word only once.
+    """Token ids of texts by a byte-level vocabulary, encoding each distinct word only once.
 
-    The byte-level vocabulary never merges across a change from text to white
-    space. A text whose white space is single blanks and line ends can thus be
-    cut there, and its words looked up; any other text is encoded as a whole.
+    The vocabulary's words take at most the last blank before them, a line end
+    before a word stands alone, and letters and marks never meet. So a text can
+    be cut before the last blank or line end in front of every word, and between
+    a letter and a mark, and the pieces be encoded apart.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -161,85 +162,52 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.newline = self._encode("\n")  # one id
-        self.marks = {m: self._encode(m) if m else [] for m in ("", *".,:;!?")}
-        self._clear()
-
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words; each begins with a blank or a line end.
-
-        Letters alone are one piece for the vocabulary's merges, and a single
-        mark after them is another. Other words are first cut into pieces, as
-        part of a longer text with a line end before each to find them again.
-        """
-        split = {w: m.groups() for w in words if (m := PLAIN_WORD.fullmatch(w))}
-        stems = list(dict.fromkeys(stem for stem, _ in split.values()))
-        mapped = codecs.charmap_decode("\n".join(w.lstrip("\n") for w in stems).encode(), "strict", BYTE_CHARS)[0]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.newline = self._encode(["\n"])[0]
+        self.words = WordIds(self._encode_words)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word: letters alone go straight to the vocabulary's merges, others through all steps."""
+        plain = [w for w in words if PLAIN_WORD.fullmatch(w)]
+        mapped = codecs.charmap_decode("\n".join(w.lstrip("\n") for w in plain).encode(), "strict", BYTE_CHARS)[0]
         merge = self.tokenizer.model.tokenize
-        ids_of = {w: (self.newline if w[0] == "\n" else []) + [t.id for t in merge(x)]
-                  for w, x in zip(stems, mapped.split(BYTE_CHARS[10]))}
-        found = [ids_of[stem] + self.marks[mark] for stem, mark in split.values()]
-        other = [w for w in words if w not in split]
-        for i in range(0, len(other), 20_000):
-            part = other[i:i + 20_000]
-            ids = np.array(self._encode("".join(w if w[0] == "\n" else "\n" + w for w in part)))
-            heads = np.flatnonzero(ids == self.newline[0])
-            ends = np.append(heads[1:], len(ids))
-            found += [ids[a if w[0] == "\n" else a + 1:b].tolist() for w, a, b in zip(part, heads, ends, strict=True)]
-        known = len(self.index)
-        self.index.update(zip(chain(split, other), range(known, known + len(words))))
-        self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text; none for NULL or an empty one."""
-        uneven = pc.fill_null(pc.or_(pc.match_substring_regex(texts, _UNEVEN), pc.equal(texts, "")), True)
-        even = texts.filter(pc.invert(uneven))
-        flat, ends = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        if len(even):
-            # Every word keeps the blank or line end before it; the first gets a line end that is dropped again.
-            marked = pc.binary_join_element_wise("\n", pc.replace_substring(even, "\n", " \n"), "")
-            pieces = pc.split_pattern(marked, " ")
-            distinct = pieces.flatten().dictionary_encode()
-            words = [w if w[0] == "\n" else " " + w for w in distinct.dictionary.to_pylist()]
-            if len(self.index) + len(words) > CACHED_WORDS:
-                self._clear()
-            self._learn([w for w in words if w not in self.index])
-            word = np.array([self.index[w] for w in words])[distinct.indices.to_numpy()]
-            begins = np.cumsum(self.sizes) - self.sizes
-            sizes = self.sizes[word]
-            ends_of_word = np.cumsum(sizes)
-            shift = (begins[word] - ends_of_word + sizes).astype(np.int32)
-            flat = self.ids[np.arange(int(ends_of_word[-1]), dtype=np.int32) + np.repeat(shift, sizes)]
-            ends = ends_of_word[pieces.offsets.to_numpy()[1:] - pieces.offsets.to_numpy()[0] - 1]
-        starts = np.append(0, ends[:-1]) + len(self.newline) if len(ends) else ends
-        cut = iter([flat[a:b] for a, b in zip(starts, ends)])
-        whole = texts.filter(uneven).to_pylist()
-        rest = iter([np.array(self._encode(t) if t else [], dtype=np.uint32) for t in whole])
-        return [next(rest) if odd else next(cut) for odd in uneven.to_pylist()]
-
-
-def _parts(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows with about ``size`` bytes of text."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(lengths) // size
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(lengths)]
-    for a, b in zip(cuts, cuts[1:]):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
-def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    ends = np.append(0, np.cumsum(lengths * data.itemsize)).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+        ids = {w: [t.id for t in merge(x)] for w, x in zip(plain, mapped.split(BYTE_CHARS[10]))}
+        ids |= {w: self.newline + i for w, i in ids.items() if w[0] == "\n"}
+        others = [w for w in words if w not in ids]
+        ids |= zip(others, self._encode(others))
+        return [ids[w] for w in words]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and how many each has; none for NULL or empty ones."""
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        # The vocabulary takes special strings out of a text first, so white space before them ends a text.
+        whole = np.zeros(len(texts), dtype=bool)
+        for special in self.special:
+            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        if whole.any():
+            return self._with_whole(texts, whole)
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[:-2] = ((data[:-1] == 32) | (data[:-1] == 10)) & BEGINS_WORD[data[1:]]
+        cut[np.maximum(offsets[1:] - 1, 0)] = False  # a text's last blank has no word after it
+        cut[1:-1] |= LETTER[data[:-1]] & PUNCTUATION[data[1:]]
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        ids, sizes = self.words.look_up(from_bytes(data, cuts))
+        return ids, np.diff(offsets_of(sizes)[np.searchsorted(cuts, offsets)])
+
+    def _with_whole(self, texts: pa.Array, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`encode`, with the texts marked in ``whole`` encoded in one piece each."""
+        ids, lengths = self.encode(texts.filter(pa.array(~whole)))
+        cut = iter(np.split(ids, np.cumsum(lengths)[:-1]) if len(lengths) else [])
+        rest = iter(self._encode(texts.filter(pa.array(whole)).to_pylist()))
+        found = [np.array(next(rest) if w else next(cut), dtype=np.uint32) for w in whole]
+        return np.concatenate(found), np.array([len(f) for f in found], dtype=np.int64)
 
 
 # ------------------------------------------------------------------------- files
@@ -257,19 +225,24 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, id_col: st
     kind = texts.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()  # the known words hold no cycles, and going through them again and again costs a third of the time
-        tokens, part, start = WordTokens(tokenizer_path), TaskContext.get().partitionId(), 0
+        gc.disable()  # the kept words hold no cycles, and going through them again and again costs a third of the time
+        tokens = kept_in_worker(f"words {tokenizer_path}", lambda: WordTokens(tokenizer_path))
+        part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
-            for batch in _parts(whole, 1, BATCH_BYTES):
-                end = np.array([END_ID], dtype=np.uint32)
-                docs_ids = tokens.encode(batch.column(1).cast(pa.string()))
-                lengths = np.array([len(d) + 1 for d in docs_ids], dtype=np.int64)
-                words, doc_words, offsets = pack(np.concatenate([x for d in docs_ids for x in (d, end)]), lengths)
+            for batch in parts(whole, 1):
+                found, lengths = tokens.encode(batch.column(1))
+                lengths += 1
+                ids = np.full(int(lengths.sum()), END_ID, dtype=np.uint32)
+                text = np.ones(len(ids), dtype=bool)
+                text[np.cumsum(lengths) - 1] = False
+                ids[text] = found
+                words, doc_words, offsets = pack(ids, lengths)
                 starts = start + np.cumsum(lengths) - lengths
                 start += int(lengths.sum())
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(lengths), part, np.int32)), batch.column(0), pa.array(starts),
-                    pa.array(lengths), _binary(words, doc_words), _binary(offsets, -(-lengths // BLOCK))],
+                    pa.array(lengths), from_bytes(words, offsets_of(doc_words), pa.binary()),
+                    from_bytes(offsets, offsets_of(-(-lengths // BLOCK)), pa.binary())],
                     names=["part", "doc_id", "start", "n_tokens", "words", "blocks"])
         gc.enable()
 
@@ -294,7 +267,7 @@ def read_token_file(spark: SparkSession, path: str, with_ids: bool = True) -> Da
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _parts(whole, 3, BATCH_BYTES):
+            for batch in parts(whole, 3):
                 lengths = batch.column(2).to_numpy()
                 words, blocks = (b"".join(batch.column(i).to_pylist()) for i in (3, 4))
                 doc_words = pc.binary_length(batch.column(3)).to_numpy() // 8

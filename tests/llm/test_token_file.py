@@ -27,7 +27,6 @@ def reference(rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     out, start = [], 0
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
