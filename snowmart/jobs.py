@@ -23,27 +23,30 @@ from snowmart.plans import dimensions as dims
 from snowmart.plans import feed_checks
 from snowmart.plans import incremental
 from snowmart.plans import models
+from snowmart.plans import refresh
 from snowmart.plans import reports
 from snowmart.plans import scd
 from snowmart.plans import snapshots
 from snowmart.plans import warehouse
-from snowmart.plans.mart import CATEGORY_KEY_MAP, SALES_QUARANTINE, Mart, build_mart, mart_of_files
+from snowmart.plans.mart import CATEGORY_KEY_MAP, SALES_QUARANTINE, Mart, build_mart
+from snowmart.plans.refresh import files_state, mart_of_folder
 from snowmart.session import checkpoint_root, work_path
 from snowmart.sources import csv_feeds
-from snowmart.sources.feeds import FEED_SCHEMAS, read_feed, read_feeds
+from snowmart.sources.feeds import FEED_SCHEMAS, feed_files, read_feed, read_feeds
 from snowmart.streaming import sales as stream_sales
 
-_MARTS: dict[tuple[str, str], Mart] = {}
+_MARTS: dict[tuple[str, str], tuple[str, Mart]] = {}
 _LOCK = threading.Lock()
 
 
-def mart_for(spark: SparkSession, feeds_dir: str) -> Mart:
-    """The mart built from ``feeds_dir``: a stored build of the same feed files, or a new one."""
+def mart_for(spark: SparkSession, feeds_dir: str, refresh: bool = False) -> Mart:
+    """The stored mart of ``feeds_dir``, with feed files added since loaded into it; built anew with ``refresh``."""
     key = (spark.sparkContext.applicationId, feeds_dir.rstrip("/"))
     with _LOCK:
-        if key not in _MARTS:
-            _MARTS[key] = mart_of_files(spark, read_feeds(spark, feeds_dir), _warehouse_location(spark, feeds_dir))
-        return _MARTS[key]
+        state = files_state(feed_files(spark, feeds_dir))
+        if refresh or _MARTS.get(key, ("",))[0] != state:
+            _MARTS[key] = state, mart_of_folder(spark, feeds_dir, _warehouse_location(spark, feeds_dir), refresh)
+        return _MARTS[key][1]
 
 
 # ---------------------------------------------------------------- mart queries
@@ -461,11 +464,19 @@ def _warehouse_location(spark: SparkSession, feeds_dir: str) -> str:
 
 def mart_full_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rebuild all seven tables; later reports in this session read the new build."""
-    mart, summary = warehouse.full_refresh(spark, read_feeds(spark, feeds_dir),
-                                           _warehouse_location(spark, feeds_dir))
-    with _LOCK:
-        _MARTS[(spark.sparkContext.applicationId, feeds_dir.rstrip("/"))] = mart
-    return summary
+    return warehouse.mart_summary(spark, mart_for(spark, feeds_dir, refresh=True))
+
+
+def mart_incremental_refresh(spark: SparkSession, feeds_dir: str, cutoff: date = date(2020, 1, 1)) -> DataFrame:
+    """Build a mart from the rows that came before ``cutoff``, load the others into it, and count what changed."""
+    feeds = read_feeds(spark, feeds_dir)
+    came = {"product_versions": "prd_start_dt", "crm_customers": "cst_create_date", "crm_sales": "loaded_at"}
+    early, late = {}, {}
+    for name, column in came.items():
+        is_early = F.coalesce(F.col(column) < F.lit(cutoff.isoformat()).cast(FEED_SCHEMAS[name][column].dataType), F.lit(False))
+        early[name], late[name] = getattr(feeds, name).filter(is_early), getattr(feeds, name).filter(~is_early)
+    before = build_mart(spark, feeds.replace(**early), work_path(spark, "incremental_mart"))
+    return refresh.load_summary(before, refresh.load_new_rows(before, feeds, late, f"since {cutoff}"))
 
 
 def warehouse_roundtrip(spark: SparkSession, feeds_dir: str) -> DataFrame:

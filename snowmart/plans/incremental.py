@@ -1,10 +1,11 @@
 """Incremental loading of the sales fact in batches by month of arrival (loaded_at).
 
-A run takes the pending months (those the ledger does not list), earliest
-first, validates their lines against the current dimensions and cost lookup,
-and writes the accepted lines into a fresh run folder partitioned by load
-month (rejected lines go to a quarantine folder of the same run).
-Only then does it append one ledger row per month. Readers take each listed
+The pending months (those the ledger does not list) are taken earliest first, a
+few at a time. A run validates their lines against the current dimensions and
+cost lookup, and writes the accepted lines into a fresh run folder partitioned
+by load month (rejected lines go to a quarantine folder of the same run).
+Only then does it append one ledger row per month, so a stop loses one run at
+most. Readers take each listed
 month from the run that recorded it, so:
 
 * repeating a finished month appends nothing (it is no longer pending);
@@ -28,26 +29,29 @@ def load_month(ts) -> F.Column:
     return F.date_format(ts, "yyyy-MM")
 
 
+MONTHS_IN_RUN = 12
+
+
 def append_months(spark: SparkSession, crm_sales: DataFrame, mart: Mart, location: str,
-                  max_months: int | None = None) -> list[str]:
+                  max_months: int | None = None, months_in_run: int = MONTHS_IN_RUN) -> list[str]:
     """Append the pending months (at most ``max_months`` of them); returns the months appended."""
-    ledger = f"{location}/_months"
-    done = {r["item"] for r in done_items(spark, ledger).select("item").collect()}
+    done = {r["item"] for r in done_items(spark, f"{location}/_months").select("item").collect()}
     months = [r["m"] for r in crm_sales.select(load_month("loaded_at").alias("m")).distinct().orderBy("m").collect()]
-    pending = [m for m in months if m not in done]
-    if max_months is not None:
-        pending = pending[:max_months]
-    if not pending:
-        return []
-    batch = crm_sales.filter(load_month("loaded_at").isin(pending))
-    validated = facts.validate_sales(batch, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP])
+    pending = [m for m in months if m not in done][:max_months]
+    for i in range(0, len(pending), months_in_run):
+        _append_run(spark, crm_sales, mart, location, pending[i:i + months_in_run])
+    return pending
+
+
+def _append_run(spark: SparkSession, crm_sales: DataFrame, mart: Mart, location: str, months: list[str]) -> None:
+    batch = crm_sales.filter(load_month("loaded_at").isin(months))
+    validated = facts.validate_sales(batch, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP], mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
     rows = facts.fact_rows(validated, extra=["loaded_at"]).withColumn("load_month", load_month("loaded_at"))
     rejected = facts.quarantine_rows(validated).withColumn("load_month", load_month("loaded_at"))
     run_id = new_run_id()
     rows.write.mode("errorifexists").partitionBy("load_month").parquet(f"{location}/runs/{run_id}")
     rejected.write.mode("errorifexists").partitionBy("load_month").parquet(f"{location}/quarantine/{run_id}")
-    record_done(spark, ledger, run_id, *pending)
-    return pending
+    record_done(spark, f"{location}/_months", run_id, *months)
 
 
 FACT_COLUMNS = ["order_id", "customer_id", "product_id", "order_date_id", "ship_date_id", "due_date_id",

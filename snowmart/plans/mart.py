@@ -20,8 +20,8 @@ from snowmart import model
 from snowmart.plans import dimensions as dims
 from snowmart.plans import facts
 from snowmart.session import new_run_id
-from snowmart.sources.feeds import Feeds, feeds_state
-from snowmart.sources.tables import content_digest, done_items, latest_run, read_table, record_done, write_table
+from snowmart.sources.feeds import Feeds
+from snowmart.sources.tables import content_digest, latest_run, read_table, record_done, write_table
 
 # Side tables a build keeps next to the seven mart tables.
 CATEGORY_KEY_MAP = "category_key_map"
@@ -75,7 +75,7 @@ def _store(mart: Mart, name: str, df: DataFrame, spec: model.TableSpec | None =
     return back
 
 
-def _together(*steps):
+def together(*steps):
     """Run independent load steps as concurrent Spark jobs; return their results in order.
 
     Jobs submitted from separate driver threads share the cluster, so small
@@ -86,6 +86,14 @@ def _together(*steps):
         return [f.result() for f in futures]
 
 
+def by_order_date(sales: DataFrame) -> DataFrame:
+    """Fact lines dealt to files by ranges of order date and sorted inside, so that a period is read from few row groups.
+
+    The order id splits a very busy day. Ranges are drawn after the lookups, which may shuffle the lines.
+    """
+    return sales.repartitionByRange("order_date_id", "order_id").sortWithinPartitions("order_date_id", "customer_id")
+
+
 def build_mart(spark: SparkSession, feeds: Feeds, location: str,
                calendar: tuple[date, date] | None = None, compare: bool = False) -> Mart:
     """Rebuild every mart table from the feeds into a new snapshot under ``location``.
@@ -103,7 +111,7 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
         return cat_map
 
     # Dimensions first: category, customer and location are independent.
-    cat_map, dim_customer, dim_location = _together(
+    cat_map, dim_customer, dim_location = together(
         category,
         lambda: _store(mart, "dim_customer", dims.build_dim_customer(feeds.crm_customers, feeds.erp_customers),
                        model.DIM_CUSTOMER),
@@ -112,7 +120,7 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
     )
     cust_loc = dims.customer_locations(dim_customer.select("customer_key"), feeds.erp_locations,
                                        feeds.country_map)
-    customers, dim_product = _together(
+    customers, dim_product = together(
         lambda: _store(mart, CUSTOMER_LOOKUP, facts.customer_lookup_table(dim_customer, cust_loc, dim_location)),
         lambda: _store(mart, "dim_product",
                        dims.build_dim_product(feeds.product_versions, cat_map, feeds.category_codes,
@@ -123,7 +131,7 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
     # Facts: the price history, then the sales fact and its quarantine.
     valid_versions = dims.product_feed_ingest(feeds.product_versions).filter("valid")
     periods = _store(mart, PRICE_PERIODS, facts.price_periods(valid_versions, dim_product))
-    _, lookup = _together(
+    _, lookup = together(
         lambda: _store(mart, "fact_product_price", facts.build_fact_product_price(periods),
                        model.FACT_PRODUCT_PRICE),
         lambda: _store(mart, COST_LOOKUP, facts.product_cost_lookup(periods)),
@@ -132,15 +140,11 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
     def validated(lines: DataFrame) -> DataFrame:
         return facts.validate_sales(lines, customers, lookup, mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
 
-    # The fact is stored in order of date, so that a date range is read from few row groups. The feed is
-    # ranged before the lookups, as choosing the ranges reads it once more; the order id splits a very busy day.
-    by_date = feeds.crm_sales.repartitionByRange("sls_order_dt", "sls_ord_num")
     # Two scans of the feed, one per output, rather than caching every
     # validated line: a second columnar read with broadcast lookups costs less
     # than writing and re-reading the whole fact from executor storage.
-    _together(
-        lambda: _store(mart, "fact_sales", facts.fact_rows(validated(by_date)).sortWithinPartitions(
-            "order_date_id", "customer_id"), model.FACT_SALES),
+    together(
+        lambda: _store(mart, "fact_sales", by_order_date(facts.fact_rows(validated(feeds.crm_sales))), model.FACT_SALES),
         lambda: _store(mart, SALES_QUARANTINE, facts.quarantine_rows(validated(feeds.crm_sales))),
     )
 
@@ -152,22 +156,6 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
     return mart
 
 
-def mart_of_files(spark: SparkSession, feeds: Feeds, location: str, refresh: bool = False) -> Mart:
-    """The stored build made from the feed files as they are now, or a new one (always with ``refresh``).
-
-    A ledger beside the builds names the state of the files that each was
-    made from. Builds are never changed or removed here; a folder under
-    ``location``/builds that the ledger's newest rows don't name can be deleted.
-    """
-    state, ledger = feeds_state(feeds), f"{location}/_sources"
-    same = done_items(spark, ledger).filter(F.col("item") == state).agg(F.max("run_id")).first()[0]
-    if same and not refresh:
-        return open_mart(spark, location, same)
-    mart = build_mart(spark, feeds, location)
-    record_done(spark, ledger, mart.path.rsplit("/", 1)[1], state)
-    return mart
-
-
 def open_mart(spark: SparkSession, location: str, run_id: str | None = None) -> Mart:
     """A finished build under ``location``, the newest unless ``run_id`` names another."""
     run_id = run_id or latest_run(spark, f"{location}/_builds")

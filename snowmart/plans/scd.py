@@ -30,15 +30,19 @@ PRODUCT_ATTRS = ["product_name", "product_line", "category_id"]
 
 
 def scd1_upsert(current: DataFrame, incoming: DataFrame, key: str, id_col: str,
-                attrs: list[str]) -> DataFrame:
-    """Overwrite the attributes of members in ``incoming``; add the new ones with fresh ids."""
+                attrs: list[str], top: int | None = None) -> DataFrame:
+    """Overwrite the attributes of members in ``incoming``; add the new ones with ids above ``top``.
+
+    ``top`` is the highest id given so far, by default that of ``current``.
+    """
     old = current.select(key, id_col, *[F.col(a).alias(f"_old_{a}") for a in attrs])
     new = incoming.select(key, *[F.col(a).alias(f"_new_{a}") for a in attrs]).withColumn("_in", F.lit(True))
     j = old.join(new, key, "full_outer")
     chosen = [F.when(F.col("_in"), F.col(f"_new_{a}")).otherwise(F.col(f"_old_{a}")).alias(a) for a in attrs]
     merged = j.select(key, id_col, *chosen)
     kept = merged.filter(F.col(id_col).isNotNull())
-    top = current.agg(F.max(id_col).alias("m")).first()["m"] or 0
+    if top is None:
+        top = current.agg(F.max(id_col).alias("m")).first()["m"] or 0
     added = assign_keys(merged.filter(F.col(id_col).isNull()).drop(id_col), [key], id_col, start=top + 1)
     return kept.unionByName(added.select(key, id_col, *attrs))
 

@@ -20,12 +20,6 @@ def mart_summary(spark: SparkSession, mart: Mart) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, kind string, row_count bigint")
 
 
-def full_refresh(spark: SparkSession, feeds: Feeds, location: str) -> tuple[Mart, DataFrame]:
-    """Rebuild every table from the feeds under ``location``; the new build replaces the last."""
-    mart = build_mart(spark, feeds, location)
-    return mart, mart_summary(spark, mart)
-
-
 ROUNDTRIP_SPLIT = datetime(2024, 1, 1)
 
 

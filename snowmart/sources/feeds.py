@@ -7,11 +7,10 @@ feed whose layout changed.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass, fields
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, D, L, I = T.StringType(), T.DateType(), T.LongType(), T.IntegerType()
@@ -78,11 +77,12 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema((FEED_SCHEMAS | OTHER_SCHEMAS)[name]).parquet(feed_path(folder, name))
 
 
-def feeds_state(feeds: Feeds) -> str:
-    """A digest of the feeds' files with their sizes and times; any changed file changes it."""
-    files = reduce(DataFrame.unionByName, [getattr(feeds, f.name).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for f in fields(feeds)])
-    return hashlib.sha1(repr(sorted(tuple(map(str, r)) for r in files.distinct().collect())).encode()).hexdigest()
+def feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of the mart's feeds: feed, path, length, modified. Files are listed, not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([feed_path(folder, name) for name in FEED_SCHEMAS]))
+    return files.select(F.regexp_extract("path", r"/(\w+)\.parquet(/|$)", 1).alias("feed"), "path", "length",
+                        F.col("modificationTime").alias("modified"))
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
