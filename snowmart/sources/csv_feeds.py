@@ -1,23 +1,29 @@
 """Feeds as headered CSV files, the form the CRM and ERP systems export.
 
-Each feed is read with its declared schema in PERMISSIVE mode: a line whose
-fields do not parse as the declared types (a date that is not a date, a
-count that is not a number, a wrong number of fields) is kept, with its raw
-text in ``_corrupt_record``, instead of failing the job. Header names are
-matched case-insensitively, so an extract with upper-case headers (``ID``,
-``CAT``) reads under the declared lower-case names. An empty field means NULL
-and a quoted empty field means empty text.
-
-Quotes inside a text are doubled, backslashes mean themselves, and surrounding
-spaces are kept, so every text survives a round trip.
+Files may have LF or CRLF line ends, and texts may hold line breaks. Even so one
+large file is read by many tasks: it is read as lines, and a line break lies
+inside a text exactly when an odd number of quotes comes before it. The quotes
+of each byte range are counted first, and their running totals tell in which
+state every range begins.
+
+Columns are matched to the declared ones by header name, whatever their case
+and order, file by file; a missing column gives NULL. A record whose fields do
+not parse as the declared types (a date that is not a date, a count that is not
+a number, a wrong number of fields) is kept, with its raw text in
+``_corrupt_record``, instead of failing the job. An empty field means NULL and a
+quoted empty field means empty text. Quotes inside a text are doubled,
+backslashes mean themselves, and surrounding spaces are kept, so every text
+survives a round trip.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snowmart.operators.joins import lookup_join
+from snowmart.session import stored
 from snowmart.sources.feeds import FEED_SCHEMAS, Feeds
 
 CORRUPT = "_corrupt_record"
@@ -31,7 +37,6 @@ def csv_path(folder: str, name: str) -> str:
 
 def _options() -> dict[str, str]:
     return {
-        "header": "true",
         "multiLine": "true",  # a text field may hold line breaks
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT,
@@ -39,24 +44,69 @@ def _options() -> dict[str, str]:
         "timestampNTZFormat": TIMESTAMP_FORMAT,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "enforceSchema": "false",
         "escape": '"',
         "emptyValue": EMPTY_TEXT,
         "lineSep": "\n",
     }
 
 
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all files under ``path`` without line ends, each with its file's header."""
+    lines = stored(spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("at"),  # rises with the lines of a range
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"), "value"), "csv_lines")
+    # One row for each byte range: does it begin inside a text, and which record does it go on with?
+    ranges = lines.groupBy("file", "range").agg(
+        F.sum("quotes").alias("quotes"), F.count_if(F.col("quotes") % 2 == 1).alias("odd"),
+        F.min_by("value", "at").alias("value"), F.min("at").alias("first"))
+    before = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("file", "range", "odd", (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2).alias("inside"),
+                           F.first("value").over(Window.partitionBy("file").orderBy("range")).alias("header"),
+                           F.first("first").over(Window.partitionBy("file").orderBy("range")).alias("header_at"))
+    placed = lookup_join(lines.withColumn("_key", F.struct("file", "range")),
+                         ranges.select(F.struct("file", "range").alias("_key"), "odd", "inside", "header", "header_at"), "_key")
+    whole = placed.filter("odd = 0 AND inside = 0").select("header", "header_at", "at", "value")
+    # Only ranges with a text over several lines are put in order, each by one task.
+    so_far = Window.partitionBy("file", "range").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (F.col("inside") + F.coalesce(F.sum("quotes").over(so_far), F.lit(0))) % 2 == 0
+    marked = placed.filter("odd > 0 OR inside = 1").withColumn("start", F.when(starts, F.col("at")))
+    marked = stored(marked.withColumn("start", F.last("start", True).over(Window.partitionBy("file", "range").orderBy("at"))), "csv_marked")
+    # Lines before the first record of their range belong to the last record that an earlier range began.
+    open_records = marked.groupBy("file", "range").agg(F.max("start").alias("last")).select(
+        F.struct("file", "range").alias("_key"), F.last("last", True).over(before).alias("open"))
+    joined = lookup_join(marked, open_records, "_key").groupBy(F.coalesce("start", "open").alias("at")).agg(
+        F.first("header").alias("header"), F.first("header_at").alias("header_at"),
+        F.array_sort(F.collect_list(F.struct("range", "at", "value"))).alias("lines"))
+    texts = whole.unionByName(joined.select("header", "header_at", "at", F.array_join("lines.value", "\n").alias("value")))
+    ends_in_cr = F.endswith("header", F.lit("\r")) & F.endswith("value", F.lit("\r"))
+    return texts.filter("at != header_at").select(
+        F.rtrim("header", F.lit("\r")).alias("header"),
+        F.when(ends_in_cr, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("record")).filter("record != ''")
+
+
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One CSV feed with its declared schema plus ``_corrupt_record`` for lines that do not parse."""
-    schema = T.StructType(FEED_SCHEMAS[name].fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    rows = spark.read.options(**_options()).schema(schema).csv(path)
-    return rows.select([F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
-                        if isinstance(f.dataType, T.StringType) and f.name != CORRUPT else F.col(f.name)
-                        for f in schema.fields])
+    """One CSV feed with its declared schema plus ``_corrupt_record`` for records that do not parse."""
+    declared = {f.name.lower(): f for f in FEED_SCHEMAS[name].fields}
+    records = _records(spark, path)
+    parsed = spark.createDataFrame([], T.StructType([*FEED_SCHEMAS[name].fields, T.StructField(CORRUPT, T.StringType())]))
+    for header in [r[0] for r in records.select("header").distinct().collect()]:  # one for each layout
+        names = [n.strip().strip('"').lower() for n in header.split(",")]
+        if not declared.keys() & set(names):
+            raise ValueError(f"{path}: no column of {name} in the header {header!r}")
+        schema = T.StructType([T.StructField(n, declared[n].dataType if n in declared else T.StringType()) for n in names]
+                              + [T.StructField(CORRUPT, T.StringType())])
+        rows = records.filter(F.col("header") == header).select(F.from_csv("record", schema.simpleString()[7:-1].replace(":", " "), _options()).alias("r"))
+        parsed = parsed.unionByName(rows.select(
+            *[(F.col(f"r.`{n}`") if n in names else F.lit(None).cast(f.dataType)).alias(f.name) for n, f in declared.items()],
+            F.col(f"r.{CORRUPT}").alias(CORRUPT)))
+    return parsed.select([F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+                          if isinstance(f.dataType, T.StringType) and f.name != CORRUPT else F.col(f.name)
+                          for f in parsed.schema.fields])
 
 
 def stage_feed_csv(spark: SparkSession, path: str, name: str, out: str) -> DataFrame:
-    """Parse one CSV feed once and stage it as Parquet, corrupt lines included."""
+    """Parse one CSV feed once and stage it as Parquet, corrupt records included."""
     read_feed_csv(spark, path, name).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 

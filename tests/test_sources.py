@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from snowmart.sources import csv_feeds
 
 
@@ -34,6 +36,25 @@ def test_upper_case_headers_read_under_declared_names(spark, tmp_path):
     assert tuple(row) == ("TL_DR", "Tools", "Drills", "No")
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_in_texts_is_read_by_many_tasks(spark, tmp_path, line_end):
+    # Made-up products: texts over several lines, with quotes, blank lines and either line break, and one text over many ranges.
+    names = ["plain", "two\nlines", 'a "b"\n\n"c"', "one\r\ntwo", "", None, "x,y", " z "] * 40 + ["long\n" * 2000, "last"]
+    quoted = ["" if n is None else '"' + n.replace('"', '""') + '"' for n in names]
+    records = [f"{i},,2020-01-01,TL-DR-P00-000001,{n},R " for i, n in enumerate(quoted)]
+    path = tmp_path / "p.csv"
+    path.write_bytes(line_end.join(["PRD_ID,PRD_END_DT,PRD_START_DT,PRD_KEY,PRD_NM,PRD_LINE", *records]).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        assert spark.read.option("lineSep", "\n").text(str(path)).rdd.getNumPartitions() > 8
+        back = csv_feeds.read_feed_csv(spark, str(path), "product_versions").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.prd_id, r.prd_nm, r.prd_line, r.prd_start_dt, r.prd_cost, r._corrupt_record) for r in back) == [
+        (i, n, "R ", date(2020, 1, 1), None, None) for i, n in enumerate(names)]
+
+
 def test_mart_from_csv_extracts_equals_mart_from_parquet(spark, tmp_path):
     from snowmart import model
     from snowmart.plans.mart import build_mart
