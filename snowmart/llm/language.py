@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowmart.llm.storage import without_ids
+from snowmart.llm.storage import row_key, to_tasks, without_rows
 
 UNKNOWN = "und"
 MAX_TRAINING_DOCS = 2000  # labelled documents of each language that the model is fitted on
@@ -196,17 +196,18 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     with an empty model, it is ``und`` with score 0 and no spans.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = to_tasks(docs.sparkSession, model)
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared()
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             group = np.cumsum([len(t) for t in texts]) // PART_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
             for a, b in zip(cuts, cuts[1:]):
                 if b > a:
-                    langs, share, spans = _label(texts[a:b], shared.value)
+                    langs, share, spans = _label(texts[a:b], model)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0)[a:b], pa.array(langs), pa.array(share), pa.array(spans, pa.list_(span))],
                         names=["doc_id", "lang_pred", "score", "spans"])
@@ -217,6 +218,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 
 def keep_known(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents in no learned language, all columns unchanged."""
-    unknown = identify(docs, model, id_col, text_col).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return without_ids(docs, id_col, unknown)
+    """``docs`` without the documents in no learned language, all columns unchanged.
+
+    Each row is judged by its own text, also where rows share an id or have none.
+    """
+    keyed = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    unknown = identify(keyed, model, "key").where(F.col("lang_pred") == UNKNOWN).select("doc_id")
+    return without_rows(docs, row_key(id_col, text_col), unknown)

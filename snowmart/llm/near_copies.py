@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowmart.llm.storage import filter_bits, key_filter, stored, with_membership, without_ids
+from snowmart.llm.storage import filter_bits, key_filter, stored, with_membership, without_rows
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -379,4 +379,4 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the document of the largest id of every class, all columns unchanged."""
     classes = near_copy_classes(docs, id_col, text_col)
-    return without_ids(docs, id_col, classes.where("doc_id < class_id").select("doc_id"))
+    return without_rows(docs, F.col(id_col), classes.where("doc_id < class_id").select("doc_id"))

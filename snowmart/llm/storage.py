@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pickle
+from collections.abc import Callable
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowmart.session import work_path
@@ -60,15 +64,30 @@ def with_membership(df: DataFrame, key: str, maps: DataFrame, bits: int, name: s
     return out.select(*[F.col(c) for c in df.columns], (tests[0] & tests[1]).alias(name))
 
 
-def without_ids(df: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
-    """``df`` without the rows whose id is in the one column of ``dropped``; columns unchanged.
+def row_key(id_col: str, text_col: str) -> Column:
+    """A 128-bit key of a row's id and text, so that rows that share an id, or have none, are told apart."""
+    parts = [F.xxhash64(F.lit(seed), F.col(id_col).isNull(), id_col, text_col) for seed in (1, 2)]
+    return F.concat(*[F.lpad(F.hex(p), 16, "0") for p in parts])
+
+
+def without_rows(df: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """``df`` without the rows whose ``key`` is in the one column of ``dropped``; columns unchanged.
 
     Rows that the filter shows to be no match stay where they are; only the
     others are shuffled for the exact comparison.
     """
-    gone = stored(dropped.toDF("gone_id").distinct(), "dropped-ids")
+    gone = stored(dropped.toDF("gone_key").distinct(), "dropped-rows")
     bits = filter_bits(gone.count())
-    rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"))
-    tested = with_membership(rows, "row_id", key_filter(gone, "gone_id", bits), bits, "maybe_gone")
-    left = tested.where("maybe_gone").join(gone, F.col("row_id").eqNullSafe(F.col("gone_id")), "left_anti")
+    rows = df.select(F.struct("*").alias("row"), key.alias("row_key"))
+    tested = with_membership(rows, "row_key", key_filter(gone, "gone_key", bits), bits, "maybe_gone")
+    left = tested.where("maybe_gone").join(gone, F.col("row_key").eqNullSafe(F.col("gone_key")), "left_anti")
     return tested.where(~F.col("maybe_gone")).select("row.*").unionByName(left.select("row.*"))
+
+
+def to_tasks(spark: SparkSession, value: object) -> Callable[[], object]:
+    """``value`` broadcast once; tasks call the result to get it.
+
+    It is pickled with its classes, so executors need no package of this library.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snowmart.llm.storage import to_tasks
+
 MAX_TRAINING_DOCS = 3000  # labelled documents of each class that the model is fitted on
 END = "$"  # closes a whole word in the lexicon; an entry without it is a stem
 FUZZY_LETTERS = 5
@@ -273,11 +275,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     quoted. NULL and empty texts score as texts without hits.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = to_tasks(docs.sparkSession, model)
     hit = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("misspelled", pa.bool_()), ("quoted", pa.bool_())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared()
         automaton = Automaton(model.lexicon)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]

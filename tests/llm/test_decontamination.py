@@ -69,3 +69,16 @@ def test_odd_and_empty(spark):
     assert got(rows) == brute(pairs(docs, "doc_id", "text"), pairs(items, "item_id", "text"))
     assert dec.benchmark_hits(docs, items.limit(0)).where("n_hit > 0").count() == 0
     assert dec.benchmark_hits(documents(spark, []), items).count() == 0
+
+
+def test_several_automata_find_what_one_finds(spark, sf001):
+    docs, items = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/benchmark.parquet")
+    size = items.selectExpr("sum(octet_length(text))").first()[0]
+    one, many = dec.benchmark_hits(docs, items), dec.benchmark_hits(docs, items, automaton_bytes=size // 3)
+    assert sorted(many.collect(), key=str) == sorted(one.collect(), key=str)
+
+
+def test_a_clean_row_stays_when_a_contaminated_one_has_its_id(spark):
+    items = spark.createDataFrame([(1, "alpha beta")], "item_id long, text string")
+    docs = documents(spark, [(None, "alpha beta"), (None, "clean"), (7, "alpha beta too"), (7, "clean too")])
+    assert {r.text for r in dec.drop_contaminated(docs, items).collect()} == {"clean", "clean too"}
