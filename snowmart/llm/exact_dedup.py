@@ -39,11 +39,16 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     maybe = tested.where("maybe_repeated").select("doc_id", "text_sha256")
-    groups = maybe.groupBy("text_sha256").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    shuffled = maybe.join(groups, "text_sha256").select(
+    groups = stored(maybe.groupBy("text_sha256").agg(
+        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "copy-groups")
+    # At most as many groups as partitions are larger than an even share; their rows stay where they are.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_large = F.col("group_size") > (groups.agg(F.sum("group_size")).first()[0] or 0) // partitions
+    large = F.broadcast(groups.where(is_large))
+    small = maybe.join(large, "text_sha256", "left_anti").join(groups.where(~is_large), "text_sha256")
+    found = maybe.join(large, "text_sha256").unionByName(small).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
-    return single.unionByName(shuffled)
+    return single.unionByName(found)
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

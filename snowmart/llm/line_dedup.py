@@ -37,13 +37,23 @@ def _windows(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", F.explode(F.flatten(F.transform("l", starting))).alias("w")).select("doc_id", "w.*").where("hash is not null")
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The texts under ids that also tell apart rows of one id: ``doc_id`` holds the id and a hash of the text."""
+    text = F.col(text_col).cast("string")
+    return docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash")).alias("doc_id"), text.alias("text"))
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and ``lines``, the positions (from 0) that later occurrences cover, for documents with any.
 
     Lines are compared without outer blanks. A NULL text is left alone. Windows
-    of documents with a NULL id count as the earliest.
+    of documents with a NULL id count as the earliest. Rows with one id are
+    documents of their own if their texts differ; equal rows count as one.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return _covered(_texts(docs, id_col, text_col)).select("doc_id.id", "lines").withColumnRenamed("id", "doc_id")
+
+
+def _covered(texts: DataFrame) -> DataFrame:
     windows = stored(_windows(texts), "line-windows")
     place = F.struct("doc_id", "line")
     firsts = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -56,14 +66,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, text without its repeated lines, n_lines, n_removed, removed.
 
-    ``removed`` lists the removed line positions. A NULL text stays NULL with no lines.
+    ``removed`` lists the removed line positions. A NULL text stays NULL with no
+    lines. Rows are told apart as in :func:`repeated_lines`; other columns are ignored.
     """
-    found = repeated_lines(docs, id_col, text_col).withColumnRenamed("doc_id", "found_id")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    texts = _texts(docs, id_col, text_col)
+    found = _covered(texts).withColumnRenamed("doc_id", "found_id")
     removed = F.coalesce("lines", F.array().cast("array<int>"))
     lines = F.split("text", "\n", -1)
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(F.col("lines"), i)), "\n")
     return texts.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select(
-        "doc_id", F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept).alias("text"),
+        F.col("doc_id.id").alias("doc_id"), F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.size(removed).alias("n_removed"), removed.alias("removed"))

@@ -49,7 +49,7 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text",
-                   source_col: str = "source") -> DataFrame:
+                   source_col: str = "source", block_pieces: int = BLOCK_PIECES) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, bin_id, bin_offset.
 
     Lengths count UTF-8 bytes, the tokens of a byte-level model; ``start`` is
@@ -61,8 +61,8 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc
     measured = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         F.octet_length(text).cast("long").alias("bytes"), F.xxhash64(text).alias("cluster"))
-    blocks = max(1, docs.count() // BLOCK_PIECES)
     last = F.greatest(F.floor((F.col("bytes") - 1) / capacity), F.lit(0))
+    blocks = max(1, (measured.agg(F.sum(last + 1)).first()[0] or 0) // block_pieces)
     pieces = measured.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), last))).select(
         "doc_id", "source", "cluster", F.col("piece").cast("int"), (F.col("piece") * capacity).alias("start"),
         F.least(F.col("bytes") - F.col("piece") * capacity, F.lit(capacity)).cast("int").alias("length"),

@@ -69,7 +69,8 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds],
         F.sha2(personal_data.span_list(*kinds), 256).alias("base_sha256"),
-        personal_data.span_list(*kinds, "number", "secret").alias("spans"))
+        personal_data.span_list(*kinds, "number", "secret").alias("spans"),
+        *[F.size(k).cast("long").alias(f"n_{k}") for k in ("number", "secret")])
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

@@ -46,3 +46,10 @@ def test_odd_and_empty(spark):
     docs = odd_documents(spark)
     assert line_dedup.drop_repeated_lines(docs).count() == docs.count()
     assert line_dedup.drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_rows_with_one_id_keep_their_own_lines(spark):
+    passage = "\n".join(["a line", "another line", "a third line"])
+    docs = documents(spark, [(1, passage), (2, f"{passage}\nend"), (2, "own\nlines\nonly\nhere"), (None, "x\ny\nz"), (None, "k\nl\nm")])
+    texts = sorted(r.text for r in line_dedup.drop_repeated_lines(docs).collect())
+    assert texts == sorted([passage, "end", "own\nlines\nonly\nhere", "x\ny\nz", "k\nl\nm"])

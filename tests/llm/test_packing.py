@@ -58,3 +58,10 @@ def test_odd_and_empty(spark):
     docs = odd_documents(spark)
     check(packing.pack_documents(docs, 1000).collect(), docs, 1000)
     assert packing.pack_documents(documents(spark, [])).count() == 0
+
+
+def test_pieces_of_long_texts_spread_over_blocks(spark):
+    docs = documents(spark, [(i, "x" * 50_000) for i in range(4)])
+    rows = packing.pack_documents(docs, 100, block_pieces=200).collect()
+    assert len({r.bin_id >> 32 for r in rows}) == 10
+    assert sum(r.length for r in rows) == 200_000
