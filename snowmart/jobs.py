@@ -125,6 +125,11 @@ def indexed_sales_lookup(spark: SparkSession, feeds_dir: str) -> DataFrame:
                                         date_from=date(2024, 1, 1), date_to=date(2024, 12, 31))
 
 
+def region_quarter_review(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each product's European sales in the last quarter of 2024 beside those of a year earlier."""
+    return reports.region_quarter_review(mart_for(spark, feeds_dir))
+
+
 # ---------------------------------------------------------------- dimension and fact loads
 
 def dim_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -286,6 +291,11 @@ def sales_cube_category_region_year(spark: SparkSession, feeds_dir: str) -> Data
     return analytics.sales_cube_category_region_year(mart_for(spark, feeds_dir))
 
 
+def active_customers_by_day(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Distinct customers who ordered within the last 30, 90 and 365 days, for every day, by category and overall."""
+    return analytics.active_customers_by_day(mart_for(spark, feeds_dir))
+
+
 def order_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """One row per order: customer, date, lines, units, amount, margin, longest lead time."""
     return analytics.order_summary(mart_for(spark, feeds_dir))

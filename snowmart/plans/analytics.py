@@ -204,34 +204,89 @@ def products_without_sales(mart: Mart, days: int = 365) -> DataFrame:
 
 # ---------------------------------------------------------------- grouping sets
 
+def totals_at(lines_: DataFrame, keys: list[str], levels: list[list[str]]) -> DataFrame:
+    """Revenue, lines and distinct orders for every group of each level, a level being the keys that it keeps.
+
+    Distinct counts don't add up from fine groups to coarse ones. But orders
+    whose lines fall in the same fine groups count alike at every level, so
+    they are counted together once; what is then repeated for each level is
+    one row for each such set of groups, not every order. ``level`` is the
+    level's place in ``levels``; keys that it leaves out are NULL.
+    """
+    group = F.struct(*keys)
+    sums = lines_.groupBy(*keys).agg(F.sum("sales_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")).select(
+        F.array(group).alias("groups"), F.col("revenue").cast("decimal(28,2)").alias("revenue"), "lines", F.lit(0).cast("long").alias("orders"))
+    alike = lines_.groupBy("order_id").agg(F.array_sort(F.collect_set(group)).alias("groups")).groupBy("groups").agg(
+        F.count(F.lit(1)).alias("orders")).select(
+        "groups", F.lit(0).cast("decimal(28,2)").alias("revenue"), F.lit(0).cast("long").alias("lines"), "orders")
+    types = dict(lines_.dtypes)
+
+    def at_levels(g):
+        return F.array(*[F.struct(F.lit(i).alias("level"), *[(g[k] if k in kept else F.lit(None).cast(types[k])).alias(k) for k in keys])
+                         for i, kept in enumerate(levels)])
+
+    coarse = F.array_distinct(F.flatten(F.transform("groups", at_levels)))
+    spread = sums.unionByName(alike).withColumn("_group", F.explode(coarse)).select("_group.*", "revenue", "lines", "orders")
+    return spread.groupBy("level", *keys).agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("lines").alias("lines"), F.sum("orders").alias("orders"))
+
+
 def sales_rollup_region_country(mart: Mart) -> DataFrame:
     """Revenue, lines and distinct orders by country, region subtotal and grand total."""
-    f = with_region(mart, mart.fact_sales.select("order_id", "location_id", "sales_amount"),
-                    ("region", "country"))
-    per_order = f.groupBy("region", "country", "order_id").agg(
-        F.sum("sales_amount").alias("_rev"), F.count(F.lit(1)).alias("_lines"))
-    g = per_order.rollup("region", "country").agg(
-        F.grouping_id().alias("_g"),
-        F.sum("_rev").cast("decimal(28,2)").alias("revenue"),
-        F.sum("_lines").alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
-    )
-    level = F.when(F.col("_g") == 0, "country").when(F.col("_g") == 1, "region").otherwise("total")
+    f = with_region(mart, mart.fact_sales.select("order_id", "location_id", "sales_amount"), ("region", "country"))
+    g = totals_at(f, ["region", "country"], [["region", "country"], ["region"], []])
+    level = F.when(F.col("level") == 0, "country").when(F.col("level") == 1, "region").otherwise("total")
     return g.select(level.alias("level"), "region", "country", "revenue", "lines", "orders")
 
 
 def sales_cube_category_region_year(mart: Mart) -> DataFrame:
-    """Revenue and distinct orders for every grouping set of (category, region, year)."""
+    """Revenue and distinct orders for every grouping set of (category, region, year).
+
+    ``grouping_id`` adds 4, 2 and 1 for a category, region and year that are summed over.
+    """
     f = mart.fact_sales.select("order_id", "product_id", "location_id", "order_date_id", "sales_amount")
-    f = with_region(mart, with_category(mart, f))
-    f = f.withColumn("year", (F.col("order_date_id") / 10000).cast("int"))
-    per_order = f.groupBy("category", "region", "year", "order_id").agg(F.sum("sales_amount").alias("_rev"))
-    g = per_order.cube("category", "region", "year").agg(
-        F.grouping_id().cast("int").alias("grouping_id"),
-        F.sum("_rev").cast("decimal(28,2)").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-    )
-    return g.select("grouping_id", "category", "region", "year", "revenue", "orders")
+    f = with_region(mart, with_category(mart, f)).withColumn("year", (F.col("order_date_id") / 10000).cast("int"))
+    keys = ["category", "region", "year"]
+    levels = [[k for k, bit in zip(keys, (4, 2, 1)) if not summed & bit] for summed in range(8)]
+    return totals_at(f, keys, levels).select(F.col("level").alias("grouping_id"), *keys, "revenue", "orders")
+
+
+def active_customers_by_day(mart: Mart, windows: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
+    """Distinct customers with an order in the last 30, 90 and 365 days, for every day, by category and overall.
+
+    A customer becomes active on an order day and stops being so a window's
+    length later, unless the next order comes first. Summing these changes by
+    day gives exact distinct counts as running totals over the calendar,
+    without comparing any day with the orders before it.
+    """
+    f = with_category(mart, mart.fact_sales.select("customer_id", "product_id", "order_date_id"))
+    bought = f.select("customer_id", "category", "order_date_id").distinct()
+    days = bought.withColumn("overall", F.lit(False)).unionByName(
+        bought.select("customer_id", "order_date_id").distinct().select(
+            "customer_id", F.lit(None).cast("string").alias("category"), "order_date_id", F.lit(True).alias("overall")))
+    days = days.withColumn("day", X.key_to_date("order_date_id"))
+    following = F.lead("day").over(Window.partitionBy("overall", "category", "customer_id").orderBy("day"))
+    gaps = days.select("overall", "category", "day", F.datediff(following, "day").alias("gap"))
+    # With at most one row for each gap up to the longest window, what follows is bounded by the calendar.
+    gaps = gaps.groupBy("overall", "category", "day", F.least("gap", F.lit(max(windows) + 1)).alias("gap")).agg(
+        F.count(F.lit(1)).alias("n"))
+    names = [f"active_{w}" for w in windows]
+    zero = F.lit(0).cast("long")
+    changes = F.array(
+        F.struct("day", *[F.col("n").alias(name) for name in names]),
+        *[F.struct(F.date_add("day", F.least(F.coalesce("gap", F.lit(w)), F.lit(w))).alias("day"),
+                   *[(-F.col("n") if v == w else zero).alias(name) for v, name in zip(windows, names)]) for w in windows])
+    by_day = gaps.select("overall", "category", F.explode(changes).alias("c")).groupBy("overall", "category", "c.day").agg(
+        *[F.sum(f"c.{name}").alias(name) for name in names])
+
+    first, last = mart.fact_sales.agg(F.min("order_date_id"), F.max("order_date_id")).first()
+    calendar = F.explode(F.sequence(X.key_to_date(F.lit(first).cast("int")), X.key_to_date(F.lit(last).cast("int"))))
+    every_day = by_day.select("overall", "category").distinct().select("overall", "category", calendar.alias("day"), *[
+        zero.alias(name) for name in names])
+    running = Window.partitionBy("overall", "category").orderBy("day")
+    counts = every_day.unionByName(by_day).groupBy("overall", "category", "day").agg(*[F.sum(n).alias(n) for n in names])
+    return counts.select("day", "category", *[F.sum(n).over(running).alias(n) for n in names]).filter(
+        F.col("day") <= X.key_to_date(F.lit(last).cast("int")))
 
 
 # ---------------------------------------------------------------- orders and customers

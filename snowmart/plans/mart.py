@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snowmart import model
+from snowmart.functions import expressions as X
+from snowmart.operators.layout import along_curve
 from snowmart.plans import dimensions as dims
 from snowmart.plans import facts
 from snowmart.session import new_run_id
@@ -86,12 +88,24 @@ def together(*steps):
         return [f.result() for f in futures]
 
 
-def by_order_date(sales: DataFrame) -> DataFrame:
-    """Fact lines dealt to files by ranges of order date and sorted inside, so that a period is read from few row groups.
+def order_days(dates: DataFrame) -> tuple[int, int]:
+    """The days since 1970 between which nearly all of the dates lie, so that a few odd ones don't stretch the slices."""
+    column = F.unix_date(dates.columns[0])
+    low, high = dates.agg(F.percentile_approx(column, [0.005, 0.995], 1000)).first()[0] or (0, 0)
+    return low, high
 
-    The order id splits a very busy day. Ranges are drawn after the lookups, which may shuffle the lines.
+
+def for_lookups(mart: Mart, sales: DataFrame, days: tuple[int, int]) -> DataFrame:
+    """Fact lines in the order in which they are stored: one for lookups by date, customer, product and location.
+
+    Surrogate keys are dense, so their slices hold equally many members. The
+    order id splits a position that very many lines share. Ranges are drawn
+    after the lookups, which may shuffle the lines.
     """
-    return sales.repartitionByRange("order_date_id", "order_id").sortWithinPartitions("order_date_id", "customer_id")
+    keys = {c: (F.col(c), 1, mart.count(dim)) for c, dim in (
+        ("customer_id", "dim_customer"), ("product_id", "dim_product"), ("location_id", "dim_location"))}
+    return along_curve(sales, {"day": (F.unix_date(X.key_to_date("order_date_id")), *days)} | keys,
+                       ["order_date_id", "order_id"])
 
 
 def build_mart(spark: SparkSession, feeds: Feeds, location: str,
@@ -140,11 +154,12 @@ def build_mart(spark: SparkSession, feeds: Feeds, location: str,
     def validated(lines: DataFrame) -> DataFrame:
         return facts.validate_sales(lines, customers, lookup, mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
 
+    days = order_days(feeds.crm_sales.select("sls_order_dt"))
     # Two scans of the feed, one per output, rather than caching every
     # validated line: a second columnar read with broadcast lookups costs less
     # than writing and re-reading the whole fact from executor storage.
     together(
-        lambda: _store(mart, "fact_sales", by_order_date(facts.fact_rows(validated(feeds.crm_sales))), model.FACT_SALES),
+        lambda: _store(mart, "fact_sales", for_lookups(mart, facts.fact_rows(validated(feeds.crm_sales)), days), model.FACT_SALES),
         lambda: _store(mart, SALES_QUARANTINE, facts.quarantine_rows(validated(feeds.crm_sales))),
     )
 

@@ -31,7 +31,7 @@ from snowmart.operators.keys import assign_keys
 from snowmart.plans import dimensions as dims
 from snowmart.plans import facts
 from snowmart.plans.mart import (
-    CATEGORY_KEY_MAP, COST_LOOKUP, CUSTOMER_LOOKUP, PRICE_PERIODS, SALES_QUARANTINE, Mart, build_mart, by_order_date, open_mart, together,
+    CATEGORY_KEY_MAP, COST_LOOKUP, CUSTOMER_LOOKUP, PRICE_PERIODS, SALES_QUARANTINE, Mart, build_mart, for_lookups, open_mart, order_days, together,
 )
 from snowmart.plans.scd import CUSTOMER_ATTRS, PRODUCT_ATTRS, scd1_upsert
 from snowmart.session import new_run_id, stored
@@ -201,7 +201,9 @@ def _load_sales(load: _Load, new_lines: DataFrame, customers: DataFrame, product
     load.write(SALES_QUARANTINE, kept.unionByName(facts.quarantine_rows(checked)), opened)
     recosted, years = _recosted(load.mart, costs, now[COST_LOOKUP])
     accepted = facts.fact_rows(checked)
-    load.write("fact_sales", by_order_date(recosted.unionByName(accepted)), years)
+    written = recosted.unionByName(accepted)
+    days = order_days(written.select(X.key_to_date("order_date_id")))
+    load.write("fact_sales", for_lookups(load.mart, written, days), years)
     return accepted
 
 

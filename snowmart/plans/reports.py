@@ -187,7 +187,7 @@ def sales_lookup(mart: Mart, customer_key: str = "CU000000000", date_from: date
 
 
 def fact_between(mart: Mart, date_from: date | None, date_to: date | None) -> DataFrame:
-    """Fact lines within inclusive order dates; the fact is stored by date, so other row groups are skipped."""
+    """Fact lines within inclusive order dates; row groups without such dates are skipped."""
     f = mart.fact_sales
     if date_from is not None:
         f = f.filter(F.col("order_date_id") >= int(date_from.strftime("%Y%m%d")))
@@ -197,7 +197,7 @@ def fact_between(mart: Mart, date_from: date | None, date_to: date | None) -> Da
 
 
 def ids_of(dim: DataFrame, id_col: str, key_col: str, keys: list[str]) -> list[int]:
-    """Surrogate keys of the given business keys: at most one for each key asked for."""
+    """Surrogate keys of the members with one of the given values."""
     return sorted(r[0] for r in dim.filter(F.col(key_col).isin(sorted(set(keys)))).select(id_col).collect())
 
 
@@ -224,6 +224,32 @@ def indexed_sales_lookup(mart: Mart, product_keys: list[str] | None = None, coun
                     "country", "quantity", "sales_amount")
 
 
+def region_quarter_review(mart: Mart, region: str = "Europe", year: int = 2024, quarter: int = 4) -> DataFrame:
+    """Each product's sales in one region and quarter beside those of the same quarter a year earlier.
+
+    The region resolves to its locations and the quarters to date keys first,
+    so the scan of the fact skips the row groups of other years and places. A
+    product sold in one of the two quarters has zeros for the other.
+    """
+    first, last = 3 * quarter - 2, 3 * quarter
+    now, prior = (F.col("order_date_id").between(y * 10000 + first * 100 + 1, y * 10000 + last * 100 + 31) for y in (year, year - 1))
+    f = mart.fact_sales.filter(now | prior).filter(
+        F.col("location_id").isin(ids_of(mart.dim_location, "location_id", "region", [region])))
+    per_order = f.groupBy("product_id", now.alias("_now"), "order_id").agg(
+        F.sum("sales_amount").alias("_revenue"), F.sum("quantity").alias("_units"))
+
+    def total(column: str, current: bool, kind: str):
+        return F.coalesce(F.sum(F.when(F.col("_now") == current, F.col(column))), F.lit(0)).cast(kind)
+
+    g = per_order.groupBy("product_id").agg(*[c for current, prefix in ((True, ""), (False, "prior_")) for c in (
+        total("_revenue", current, "decimal(28,2)").alias(f"{prefix}revenue"),
+        total("_units", current, "long").alias(f"{prefix}units"),
+        F.count_if(F.col("_now") == current).alias(f"{prefix}orders"))])
+    named = lookup_join(g, product_categories(mart, ("product_key", "product_name")), "product_id", dim_rows=mart.count("dim_product"))
+    return named.select("product_key", "product_name", "category", "revenue", "units", "orders",
+                        "prior_revenue", "prior_units", "prior_orders")
+
+
 def order_lookup(mart: Mart, order_ids: list[str]) -> DataFrame:
     """All fact lines of a set of order numbers (an id listed twice counts once)."""
     ids = mart.spark.createDataFrame([(o,) for o in sorted(set(order_ids))], "order_id string")

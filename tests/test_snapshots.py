@@ -1,9 +1,8 @@
-"""Hand-computed cases of the backlog, the revenue drivers, the ordered fact and CSV texts."""
+"""Hand-computed cases of the backlog, the revenue drivers, pushed-down lookups and CSV texts."""
 
 from datetime import date
 from decimal import Decimal as D
 
-import pyarrow.parquet as pq
 import pytest
 
 from snowmart import jobs
@@ -39,11 +38,8 @@ def test_revenue_change_splits_into_volume_and_price(spark, two_sales):
     assert (row["volume_effect"], row["price_effect"]) == (pytest.approx(20), pytest.approx(12))
 
 
-def test_fact_files_are_in_date_order_and_lookups_push_their_conditions_down(spark, capsys):
+def test_lookups_push_their_conditions_down(spark, capsys):
     mart = jobs.mart_for(spark, data_dir("sf0.01"))
-    for path in mart.fact_sales.inputFiles():
-        days = pq.read_table(path.removeprefix("file:"), columns=["order_date_id"])["order_date_id"].to_pylist()
-        assert days == sorted(days)
     reports.sales_lookup(mart, "CU000000001", date(2020, 1, 1)).explain("formatted")
     pushed = capsys.readouterr().out
     assert "GreaterThanOrEqual(order_date_id,20200101)" in pushed and "EqualTo(customer_id," in pushed
