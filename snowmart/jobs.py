@@ -19,6 +19,7 @@ from snowmart.plans import analytics
 from snowmart.plans import approx
 from snowmart.plans import audits
 from snowmart.plans import baskets
+from snowmart.plans import customer_snapshots as by_batch
 from snowmart.plans import dimensions as dims
 from snowmart.plans import feed_checks
 from snowmart.plans import incremental
@@ -27,6 +28,7 @@ from snowmart.plans import refresh
 from snowmart.plans import reports
 from snowmart.plans import scd
 from snowmart.plans import snapshots
+from snowmart.plans import summaries
 from snowmart.plans import warehouse
 from snowmart.plans.mart import CATEGORY_KEY_MAP, SALES_QUARANTINE, Mart, build_mart
 from snowmart.plans.refresh import files_state, mart_of_folder
@@ -76,6 +78,11 @@ def sales_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports.sales_summary(mart_for(spark, feeds_dir))
 
 
+def sales_summary_store(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Choose and store the sales summaries that save most reading, and tell which one answers each grouping."""
+    return summaries.store_summaries(mart_for(spark, feeds_dir), work_path(spark, "sales_summaries")).overview()
+
+
 def current_prices(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The cost in force for each product (the rows a filtered index on is_current serves)."""
     return reports.current_prices(mart_for(spark, feeds_dir))
@@ -516,6 +523,13 @@ def customer_scd1_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
                                       f"{_warehouse_location(spark, feeds_dir)}/customer_scd1")
 
 
+def customer_snapshots(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store the customer dimension after every CRM batch, and return it as it was after batch 3."""
+    location = work_path(spark, "customer_snapshots")
+    by_batch.store_snapshots(spark, read_feed(spark, feeds_dir, "crm_customers"), read_feed(spark, feeds_dir, "erp_customers"), location)
+    return by_batch.snapshot_as_of(spark, location, 3)
+
+
 def customer_location_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Store the type 2 location history built from the dated ERP location extracts, and read it back."""
     history = dims.customer_location_history(read_feed(spark, feeds_dir, "erp_location_extracts"),
