@@ -1,5 +1,6 @@
 """Jobs without a fixed answer: invariants, rank bounds and comparisons with simple baselines."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from snowmart import jobs
@@ -64,3 +65,22 @@ def test_lifetime_value_beats_a_zero_guess_on_recent_buyers(spark):
     top = clv.orderBy(F.desc("revenue_to_date")).limit(20).agg(F.avg("predicted_revenue_12m")).first()[0]
     low = clv.orderBy("revenue_to_date").limit(20).agg(F.avg("predicted_revenue_12m")).first()[0]
     assert top > low
+
+
+def test_churn_scores_after_an_observed_query(spark):
+    folder = data_dir("sf0.001")
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = jobs.churn_propensity(spark, folder).collect()
+    assert rows and all(0 <= r.score <= 1 for r in rows)
+
+
+def test_probability_is_the_models_own(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+    x = F.array((F.col("id") % 7).cast("double"), (F.col("id") % 3).cast("double"))
+    points = spark.range(200).select(array_to_vector(x).alias("x"), (F.col("id") % 7 > F.col("id") % 5).cast("double").alias("label"))
+    model = LogisticRegression(featuresCol="x", regParam=0.01).fit(points)
+    for r in points.select("x", models.probability(model, "x").alias("p")).distinct().collect():
+        assert abs(r.p - model.predictProbability(r.x)[1]) < 1e-12
