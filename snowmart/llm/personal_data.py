@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from snowmart.llm.storage import stored
 
-MAX_TRAINING_DOCS = 20_000
 PRECISION = 0.98  # of the spans above the threshold, on candidates kept from fitting
 CONTEXT = 24
 
@@ -144,39 +143,39 @@ def _tree(node):
     return split.featureIndex(), float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_docs: int = MAX_TRAINING_DOCS) -> SpanJudge:
-    """Fit the trees on the candidates of about ``max_docs`` documents, drawn by a hash of the id.
+def fit(docs: DataFrame, text_col: str = "text") -> SpanJudge:
+    """Fit the trees on the candidates of all documents.
 
-    A third of the candidates sets the threshold. Without candidates of both
-    natures, or if no threshold reaches the precision, nothing is added to the certain spans.
+    Candidates with equal features and label are counted together, and the
+    trees weigh them by their number. A third of the candidates sets the
+    threshold. Without candidates of both natures, or if no threshold reaches
+    the precision, nothing is added to the certain spans.
     """
-    n = docs.count()
-    draw = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) < min(1.0, max_docs / max(n, 1)) * 1_000_000
-    texts = _with_spans(docs.where(draw).select(F.col(text_col).cast("string").alias("text")))
+    texts = _with_spans(docs.select(F.col(text_col).cast("string").alias("text")))
 
     def examples(kind: str) -> Column:
         return F.transform(F.col(kind), lambda s: F.struct(
             (_overlaps(s) | F.regexp_like(s["before"], F.lit(ANNOUNCED)) | F.regexp_like(s["match"], F.lit(ACCESS_KEY)))
-            .cast("double").alias("label"), F.xxhash64(s["match"], s["start"]).alias("draw"),
+            .cast("double").alias("label"), (F.pmod(F.xxhash64(s["match"], s["start"]), F.lit(3)) == 0).alias("held"),
             *[v.alias(name) for name, v in zip(FEATURES, _features(kind, s))]))
 
-    rows = stored(texts.select(F.explode(F.concat(examples("number"), examples("secret"))).alias("c")).select("c.*"),
-                  "span-candidates")
+    candidates = texts.select(F.explode(F.concat(examples("number"), examples("secret"))).alias("c")).select("c.*")
+    rows = stored(candidates.groupBy("label", "held", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n")), "span-candidates")
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    held = F.pmod("draw", F.lit(3)) == 0
-    if vectors.where(~held).select("label").distinct().count() < 2:
+    if vectors.where("not held").select("label").distinct().count() < 2:
         return SpanJudge()
-    model = GBTClassifier(maxIter=12, maxDepth=4, seed=1).fit(vectors.where(~held))
+    model = GBTClassifier(maxIter=12, maxDepth=4, seed=1, weightCol="n").fit(vectors.where("not held"))
     trees = [(float(w), _tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees)]
-    margin = F.round(vector_to_array("rawPrediction")[1] / 2, 6)  # raw predictions are twice the sum of the trees
-    seen = model.transform(vectors.where(held)).groupBy(margin.alias("margin")).agg(
-        F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("margin")).collect()
-    right, total, least = 0.0, 0, None
+    # Raw predictions are twice the sum of the trees. Rounded, they are few, however many candidates there are.
+    margin = F.round(vector_to_array("rawPrediction")[1] / 2, 4)
+    seen = model.transform(vectors.where("held")).groupBy(margin.alias("margin")).agg(
+        F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("margin")).collect()
+    right, total, least = 0.0, 0.0, None
     for r in seen:
         right, total = right + r["right"], total + r["n"]
         if right >= PRECISION * total:
             least = r["margin"]
-    return SpanJudge() if least is None else SpanJudge(trees, least - 1e-5)
+    return SpanJudge() if least is None else SpanJudge(trees, least - 5e-5)
 
 
 def find_personal_data(docs: DataFrame, judge: SpanJudge, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,6 +1,8 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from snowmart.llm import personal_data, queries
 from tests.llm.corpus import documents, odd_documents
 
@@ -67,3 +69,15 @@ def test_odd_and_empty(spark):
     rows = personal_data.find_personal_data(docs, judge).collect()
     assert len(rows) == docs.count() and all(not r.email for r in rows if r.doc_id < 5)
     assert personal_data.find_personal_data(documents(spark, []), personal_data.fit(documents(spark, []))).count() == 0
+
+
+def test_every_document_takes_part_in_fitting(spark):
+    """Secrets in a few of many documents are learned from. All numbers and passwords are made up for the test."""
+    rare = (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) >= 500_000) & (F.col("doc_id") % 300 == 0)
+    docs = spark.range(45_000).withColumnRenamed("id", "doc_id").withColumn("text", F.when(
+        rare, F.concat(F.lit("password="), F.left(F.md5(F.col("doc_id").cast("string")), F.lit(20)))).otherwise(
+        F.concat(F.lit("part 77"), F.col("doc_id") + 1_000_000, F.lit(" in stock"))))
+    judge = personal_data.fit(docs)
+    assert judge.trees
+    found = personal_data.find_personal_data(docs.where(rare), judge)
+    assert found.where(F.size("secret") == 1).count() > 0.9 * found.count() > 0
