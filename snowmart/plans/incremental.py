@@ -45,9 +45,13 @@ def append_months(spark: SparkSession, crm_sales: DataFrame, mart: Mart, locatio
 
 def _append_run(spark: SparkSession, crm_sales: DataFrame, mart: Mart, location: str, months: list[str]) -> None:
     batch = crm_sales.filter(load_month("loaded_at").isin(months))
-    validated = facts.validate_sales(batch, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP], mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
-    rows = facts.fact_rows(validated, extra=["loaded_at"]).withColumn("load_month", load_month("loaded_at"))
-    rejected = facts.quarantine_rows(validated).withColumn("load_month", load_month("loaded_at"))
+
+    def validated(lines: DataFrame) -> DataFrame:
+        return facts.validate_sales(lines, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP], mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP))
+
+    doubtful = facts.doubtful_lines(batch, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP], mart.count(CUSTOMER_LOOKUP))
+    rows = facts.fact_rows(validated(batch), extra=["loaded_at"]).withColumn("load_month", load_month("loaded_at"))
+    rejected = facts.quarantine_rows(validated(doubtful)).withColumn("load_month", load_month("loaded_at"))
     run_id = new_run_id()
     rows.write.mode("errorifexists").partitionBy("load_month").parquet(f"{location}/runs/{run_id}")
     rejected.write.mode("errorifexists").partitionBy("load_month").parquet(f"{location}/quarantine/{run_id}")

@@ -80,3 +80,28 @@ def test_reports_are_the_same_on_the_salted_shuffle_path(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_large_lookups_shuffle_few_lines(spark, tmp_path):
+    """Between the sizes at which all lookups fit and none does, results stay and only lines in doubt are looked up twice."""
+    from snowmart.operators.joins import fits_broadcast
+    from snowmart.plans import facts
+    from snowmart.plans.mart import COST_LOOKUP, CUSTOMER_LOOKUP
+    feeds = read_feeds(spark, data_dir("sf0.001"))
+    mart = build_mart(spark, feeds, str(tmp_path / "broadcast"))
+    customers, lookup = mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP]
+    before = spark.conf.get("snowmart.broadcast.maxBytes", None)
+    try:
+        spark.conf.set("snowmart.broadcast.maxBytes", str(customers.count() * 50))
+        assert not fits_broadcast(lookup) and facts.periods_by_product(lookup) is not None
+        doubtful = facts.doubtful_lines(feeds.crm_sales, customers, lookup)
+        assert doubtful.count() < feeds.crm_sales.count() / 2
+        checked = facts.validate_sales(feeds.crm_sales, customers, lookup)
+        rejected = facts.quarantine_rows(facts.validate_sales(doubtful, customers, lookup))
+        for a, b in ((facts.fact_rows(checked), mart.fact_sales), (rejected, mart.sales_quarantine)):
+            assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
+    finally:
+        if before is None:
+            spark.conf.unset("snowmart.broadcast.maxBytes")
+        else:
+            spark.conf.set("snowmart.broadcast.maxBytes", before)
