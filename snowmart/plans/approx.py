@@ -46,12 +46,13 @@ def approx_lead_time_quantiles(mart: Mart, accuracy: int = QUANTILE_ACCURACY) ->
 
 def approx_order_value_quantiles_by_region(mart: Mart, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Estimated median and 95th percentile of order value per region of the order's customer."""
-    from snowmart.plans.analytics import order_summary
-
-    orders = order_summary(mart).select("customer_key", "amount")
-    cust = mart[CUSTOMER_LOOKUP].select("customer_key", "location_id")
-    j = lookup_join(orders, cust, "customer_key", "inner", dim_rows=mart.count(CUSTOMER_LOOKUP))
-    j = lookup_join(j, mart.dim_location.select("location_id", "region"), "location_id", "inner",
+    bought = mart.fact_sales.groupBy("order_id", "customer_id").agg(F.sum("sales_amount").alias("_amount"))
+    located = lookup_join(bought, mart[CUSTOMER_LOOKUP].select("customer_id", "customer_key", "location_id"), "customer_id", "inner",
+                          dim_rows=mart.count(CUSTOMER_LOOKUP))
+    # An order of several customers counts where the first of them by key lives.
+    orders = located.groupBy("order_id").agg(F.min_by("location_id", "customer_key").alias("location_id"),
+                                             F.sum("_amount").cast("decimal(28,2)").alias("amount"))
+    j = lookup_join(orders, mart.dim_location.select("location_id", "region"), "location_id", "inner",
                     dim_rows=mart.count("dim_location"))
     q = F.percentile_approx("amount", [0.5, 0.95], accuracy)
     g = j.groupBy("region").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
