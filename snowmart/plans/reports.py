@@ -41,12 +41,11 @@ def with_order_year(mart: Mart, fact: DataFrame) -> DataFrame:
 
 def sales_detail(mart: Mart) -> DataFrame:
     """Every sale line with all its dimensions and its gross margin."""
-    f = mart.fact_sales
+    # Where the lookups shuffle the lines, day counts and category texts don't travel: both follow afterwards.
+    f = mart.fact_sales.drop("days_to_ship", "days_to_due")
     j = lookup_join(f, mart.dim_customer, "customer_id", "inner", dim_rows=mart.count("dim_customer"))
-    j = lookup_join(j, product_categories(
-        mart, ("product_key", "product_name", "product_line"),
-        ("category", "subcategory", "maintenance_flag")), "product_id", "inner",
-            dim_rows=mart.count("dim_product"))
+    j = lookup_join(j, mart.dim_product, "product_id", "inner", dim_rows=mart.count("dim_product"))
+    j = lookup_join(j, mart.dim_category, "category_id", "inner", dim_rows=mart.count("dim_category"))
     j = lookup_join(j, calendar_role(mart, "o_", ("full_date", "year", "quarter", "month_name", "day_name")),
                     F.col("order_date_id") == F.col("o_date_id"), "inner", dim_rows=mart.count("dim_time"))
     j = lookup_join(j, calendar_role(mart, "s_"), F.col("ship_date_id") == F.col("s_date_id"), "inner",
@@ -67,7 +66,8 @@ def sales_detail(mart: Mart) -> DataFrame:
         F.col("d_full_date").alias("due_date"),
         "country", "region", "quantity", "sales_amount", "unit_price", "unit_cost",
         X.gross_margin("sales_amount", "unit_cost", "quantity").alias("gross_margin"),
-        "days_to_ship", "days_to_due",
+        X.days_between("o_full_date", "s_full_date").alias("days_to_ship"),
+        X.days_between("o_full_date", "d_full_date").alias("days_to_due"),
     )
 
 

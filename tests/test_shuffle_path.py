@@ -105,3 +105,20 @@ def test_large_lookups_shuffle_few_lines(spark, tmp_path):
             spark.conf.unset("snowmart.broadcast.maxBytes")
         else:
             spark.conf.set("snowmart.broadcast.maxBytes", before)
+
+
+def test_sale_details_shuffle_lines_for_products_only_when_their_own_rows_are_too_large(spark):
+    from snowmart import jobs
+    mart = jobs.mart_for(spark, data_dir("sf0.001"))
+    # Enough for a product's own columns, too little with its category's texts.
+    settings = {"snowmart.broadcast.maxBytes": str(mart.count("dim_product") * 160), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = jobs.sales_detail(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin [customer_id" in plan
+    assert "SortMergeJoin [product_id" not in plan
