@@ -122,3 +122,12 @@ def test_sale_details_shuffle_lines_for_products_only_when_their_own_rows_are_to
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert "SortMergeJoin [customer_id" in plan
     assert "SortMergeJoin [product_id" not in plan
+
+
+def test_customer_features_shuffle_the_lines_once(spark):
+    from datetime import date
+    from snowmart import jobs
+    from snowmart.plans.models import customer_features
+    features = customer_features(jobs.mart_for(spark, data_dir("sf0.001")), date(2024, 1, 1))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2  # lines by order, then orders by customer
