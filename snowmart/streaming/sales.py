@@ -78,9 +78,18 @@ PARTIAL_SCHEMA = ("order_date date, order_id string, lines bigint, revenue decim
                   "dropped bigint")
 
 
+def lines_to_total(lines: DataFrame, mart: Mart) -> DataFrame:
+    """Accepted lines with the columns that daily totals need.
+
+    A micro-batch is handed over with all its columns, so others would go through the lookups for nothing.
+    """
+    return facts.validate_sales(lines, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP]).filter(F.col("_ok")).select(
+        "sls_ord_num", "sls_order_dt", "sls_quantity", "sls_sales", "loaded_at")
+
+
 def daily_revenue_stream(spark: SparkSession, stream: DataFrame, mart: Mart, location: str) -> DataFrame:
     """Daily totals by order date of accepted lines arriving within thirty days; later lines dropped."""
-    validated = facts.validate_sales(stream, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP]).filter(F.col("_ok"))
+    validated = lines_to_total(stream, mart)
     ledger = f"{location}/_batches"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

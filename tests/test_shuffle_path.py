@@ -131,3 +131,11 @@ def test_customer_features_shuffle_the_lines_once(spark):
     features = customer_features(jobs.mart_for(spark, data_dir("sf0.001")), date(2024, 1, 1))
     plan = features._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 2  # lines by order, then orders by customer
+
+
+def test_daily_totals_take_few_columns_through_the_lookups(spark):
+    from snowmart import jobs
+    from snowmart.streaming.sales import lines_to_total, read_sales_stream
+    folder = data_dir("sf0.001")
+    lines = lines_to_total(read_sales_stream(spark, folder), jobs.mart_for(spark, folder))
+    assert lines.columns == ["sls_ord_num", "sls_order_dt", "sls_quantity", "sls_sales", "loaded_at"]
