@@ -128,7 +128,7 @@ def test_customer_features_shuffle_the_lines_once(spark):
     from datetime import date
     from snowmart import jobs
     from snowmart.plans.models import customer_features
-    features = customer_features(jobs.mart_for(spark, data_dir("sf0.001")), date(2024, 1, 1))
+    features = customer_features(jobs.mart_for(spark, data_dir("sf0.001")), date(2024, 1, 1), dealt=True)
     plan = features._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 2  # lines by order, then orders by customer
 
