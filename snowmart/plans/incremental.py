@@ -1,12 +1,12 @@
 """Incremental loading of the sales fact in batches by month of arrival (loaded_at).
 
-The pending months (those the ledger does not list) are taken earliest first, a
-few at a time. A run validates their lines against the current dimensions and
-cost lookup, and writes the accepted lines into a fresh run folder partitioned
-by load month (rejected lines go to a quarantine folder of the same run).
-Only then does it append one ledger row per month, so a stop loses one run at
-most. Readers take each listed
-month from the run that recorded it, so:
+A run takes the pending months (those the ledger does not list), earliest first.
+It validates their lines against the current dimensions and cost lookup, and
+writes the accepted lines into a fresh run folder partitioned by load month
+(rejected lines go to a quarantine folder of the same run). Only then does it
+append one ledger row per month. All pending months share one run, since each
+run reads the feed and may shuffle every customer for its lookups. Readers take
+each listed month from the run that recorded it, so:
 
 * repeating a finished month appends nothing (it is no longer pending);
 * a run stopped before its ledger rows leaves an unreferenced folder, and the
@@ -29,17 +29,14 @@ def load_month(ts) -> F.Column:
     return F.date_format(ts, "yyyy-MM")
 
 
-MONTHS_IN_RUN = 12
-
-
 def append_months(spark: SparkSession, crm_sales: DataFrame, mart: Mart, location: str,
-                  max_months: int | None = None, months_in_run: int = MONTHS_IN_RUN) -> list[str]:
-    """Append the pending months (at most ``max_months`` of them); returns the months appended."""
+                  max_months: int | None = None) -> list[str]:
+    """Append the pending months (at most ``max_months`` of them) in one run; returns the months appended."""
     done = {r["item"] for r in done_items(spark, f"{location}/_months").select("item").collect()}
     months = [r["m"] for r in crm_sales.select(load_month("loaded_at").alias("m")).distinct().orderBy("m").collect()]
     pending = [m for m in months if m not in done][:max_months]
-    for i in range(0, len(pending), months_in_run):
-        _append_run(spark, crm_sales, mart, location, pending[i:i + months_in_run])
+    if pending:
+        _append_run(spark, crm_sales, mart, location, pending)
     return pending
 
 

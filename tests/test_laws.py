@@ -58,6 +58,15 @@ def test_monthly_append_survives_a_stop_and_a_rerun(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_backlog_of_months_goes_through_the_lookups_once(spark, tmp_path):
+    from snowmart.sources.tables import done_items
+    folder, loc = data_dir("sf0.001"), str(tmp_path / "inc")
+    months = incremental.append_months(spark, read_feed(spark, folder, "crm_sales"), jobs.mart_for(spark, folder), loc)
+    recorded = done_items(spark, f"{loc}/_months")
+    assert len(months) > 12 and recorded.count() == len(months)
+    assert recorded.select("run_id").distinct().count() == 1
+
+
 def test_stream_ingest_restarts_without_loss_or_duplicates(spark, tmp_path):
     folder = data_dir("sf0.001")
     mart = jobs.mart_for(spark, folder)
