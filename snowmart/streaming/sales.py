@@ -4,15 +4,14 @@ The feed is read as a file stream with its declared schema, in any arrival
 order. Every job keeps its progress in a checkpoint folder, so a restart
 resumes after the last committed micro-batch:
 
-* ingest: each line is validated against the stored dimensions and cost
-  lookup (stream-static joins); accepted lines go to the fact and rejected
-  ones to the quarantine through Parquet file sinks, whose commit log makes
-  every micro-batch land exactly once;
+* ingest: each micro-batch is validated against the stored dimensions and cost
+  lookup; accepted lines go to the fact and rejected ones to the quarantine,
+  both under the batch id. A batch replayed after a failure gets a new attempt
+  folder, and only the attempt recorded in the ledger is read, so every line
+  lands exactly once;
 * daily revenue: each micro-batch is reduced to one row per (order date,
-  order) and written under its batch id; a batch replayed after a failure
-  gets a new attempt folder, and only the attempt recorded in the ledger is
-  read. Whether a line counts depends only on its own dates, so the totals
-  do not depend on arrival order;
+  order) and written in the same way. Whether a line counts depends only on
+  its own dates, so the totals do not depend on arrival order;
 * late arrivals: a stateless filter into a file sink.
 """
 
@@ -24,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snowmart.plans import facts
 from snowmart.plans.feed_checks import late_arrivals, late_cutoff
-from snowmart.plans.mart import COST_LOOKUP, CUSTOMER_LOOKUP, Mart
+from snowmart.plans.mart import COST_LOOKUP, CUSTOMER_LOOKUP, SALES_QUARANTINE, Mart
 from snowmart.session import new_run_id
 from snowmart.sources.feeds import FEED_SCHEMAS, feed_path
 from snowmart.sources.tables import done_items, record_done
@@ -54,18 +53,39 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
             .trigger(availableNow=True).start())
 
 
+def _attempts(spark: SparkSession, ledger: str, folder: str) -> list[str]:
+    """The folder of the recorded attempt of every finished micro-batch."""
+    recorded = done_items(spark, ledger).groupBy("item").agg(F.max("run_id").alias("attempt"))
+    return [f"{folder}/batch={r['item']}/attempt={r['attempt']}" for r in recorded.collect()]
+
+
 def ingest_sales(spark: SparkSession, stream: DataFrame, mart: Mart, location: str) -> tuple[DataFrame, DataFrame]:
-    """Stream sale lines into ``location``/fact_sales and ``location``/sales_quarantine.
+    """Stream sale lines into a fact and a quarantine under ``location``, and read both back.
 
-    Rerunning with the same ``location`` resumes from its checkpoints.
+    Rerunning with the same ``location`` resumes from its checkpoint. Where the
+    lookups shuffle, only lines in doubt go through them again for the quarantine.
     """
-    validated = facts.validate_sales(stream, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP])
-    fact_q = _file_sink(facts.fact_rows(validated), f"{location}/fact_sales", f"{location}/_checkpoints/fact")
-    quar_q = _file_sink(facts.quarantine_rows(validated), f"{location}/sales_quarantine",
-                        f"{location}/_checkpoints/quarantine")
-    _run(fact_q)
-    _run(quar_q)
-    return (spark.read.parquet(f"{location}/fact_sales"), spark.read.parquet(f"{location}/sales_quarantine"))
+    ledger = f"{location}/_ingested"
+    customers, costs = mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP]
+    sizes = mart.count(CUSTOMER_LOOKUP), mart.count(COST_LOOKUP)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = new_run_id()
+        doubtful = facts.doubtful_lines(batch, customers, costs, sizes[0])
+        for name, rows in (("fact_sales", facts.fact_rows(facts.validate_sales(batch, customers, costs, *sizes))),
+                           ("sales_quarantine", facts.quarantine_rows(facts.validate_sales(doubtful, customers, costs, *sizes)))):
+            rows.write.mode("errorifexists").parquet(f"{location}/{name}/batch={batch_id}/attempt={attempt}")
+        record_done(spark, ledger, attempt, str(batch_id))
+
+    _run(stream.writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", f"{location}/_checkpoints/ingest")
+         .trigger(availableNow=True).start())
+
+    def read(name: str, like: DataFrame) -> DataFrame:
+        paths = _attempts(spark, ledger, f"{location}/{name}")
+        return spark.read.schema(like.schema).parquet(*paths) if paths else spark.createDataFrame([], like.schema)
+
+    return read("fact_sales", mart.fact_sales), read("sales_quarantine", mart[SALES_QUARANTINE])
 
 
 def late_arrivals_stream(spark: SparkSession, stream: DataFrame, location: str) -> DataFrame:
@@ -116,8 +136,7 @@ def daily_revenue_stream(spark: SparkSession, stream: DataFrame, mart: Mart, loc
 
 def daily_totals(spark: SparkSession, location: str) -> DataFrame:
     """Daily table from the recorded attempt of every finished micro-batch."""
-    recorded = done_items(spark, f"{location}/_batches").groupBy("item").agg(F.max("run_id").alias("attempt"))
-    paths = [f"{location}/partials/batch={r['item']}/attempt={r['attempt']}" for r in recorded.collect()]
+    paths = _attempts(spark, f"{location}/_batches", f"{location}/partials")
     if not paths:
         return spark.createDataFrame([], "order_date date, lines bigint, orders bigint, revenue decimal(28,2), "
                                          "units bigint, dropped_late bigint")

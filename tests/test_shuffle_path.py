@@ -139,3 +139,22 @@ def test_daily_totals_take_few_columns_through_the_lookups(spark):
     folder = data_dir("sf0.001")
     lines = lines_to_total(read_sales_stream(spark, folder), jobs.mart_for(spark, folder))
     assert lines.columns == ["sls_ord_num", "sls_order_dt", "sls_quantity", "sls_sales", "loaded_at"]
+
+
+def test_streamed_lines_are_looked_up_twice_only_when_in_doubt(spark, tmp_path, monkeypatch):
+    from snowmart import jobs
+    from snowmart.plans import facts
+    from snowmart.plans.mart import CUSTOMER_LOOKUP
+    from snowmart.streaming.sales import ingest_sales, read_sales_stream
+    folder, looked_up, validate = data_dir("sf0.001"), [], facts.validate_sales
+    mart = jobs.mart_for(spark, folder)
+    monkeypatch.setattr(facts, "validate_sales", lambda lines, *a: looked_up.append(lines.count()) or validate(lines, *a))
+    before = spark.conf.get("snowmart.broadcast.maxBytes", None)
+    try:
+        spark.conf.set("snowmart.broadcast.maxBytes", str(mart.count(CUSTOMER_LOOKUP) * 50))
+        got = ingest_sales(spark, read_sales_stream(spark, folder), mart, str(tmp_path / "stream"))
+    finally:
+        spark.conf.unset("snowmart.broadcast.maxBytes") if before is None else spark.conf.set("snowmart.broadcast.maxBytes", before)
+    assert len(looked_up) == 2 and min(looked_up) < max(looked_up) / 2
+    for a, b in zip(got, (mart.fact_sales, mart.sales_quarantine)):
+        assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
