@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowmart.functions import expressions as X
@@ -25,6 +25,8 @@ FOLLOWS = {"product_key": "category", "country": "region", "order_month": "order
 MEASURES = ["lines", "quantity", "sales_amount"]
 GROUPINGS = [frozenset(g) for n in range(len(ATTRIBUTES) + 1) for g in combinations(ATTRIBUTES, n)]
 FINEST = frozenset(ATTRIBUTES)
+#: More than there are countries, and than months up to the year 9999.
+PLACES, MONTHS = 1 << 20, 120_000
 
 
 def name_of(grouping: frozenset[str]) -> str:
@@ -51,19 +53,49 @@ def summed_by(summary: DataFrame, grouping: frozenset[str]) -> DataFrame:
 
 
 def group_rows(finest: DataFrame) -> dict[frozenset[str], int]:
-    """How many groups each grouping has. Those that differ only in attributes that follow from others are counted once."""
+    """How many groups each grouping has. Those that differ only in attributes that follow from others are counted once.
+
+    Groupings by product are counted inside each product, whose places and
+    months are few, so the summary is shuffled once for all of them. The others
+    are counted from the few groups that remain without the product.
+    """
     def with_following(grouping: frozenset[str]) -> frozenset[str]:
         return grouping | {coarse for fine, coarse in FOLLOWS.items() if fine in grouping}
 
     counted = sorted({with_following(g) for g in GROUPINGS}, key=name_of)
+    by_product = [g for g in counted if "product_key" in g]
+    sums = rows_by_product(finest, by_product).first()
+    rows = {g: sums[name_of(g)] or 0 for g in by_product}
+    others = [a for a in ATTRIBUTES if a != "product_key"]
     # The grouping id has one bit for each attribute that is summed over, the first attribute's highest.
-    ids = {sum(1 << i for i, a in enumerate(reversed(ATTRIBUTES)) if a not in g): g for g in counted}
-    sets = [[F.col(a) for a in ATTRIBUTES if a in g] for g in counted]
-    groups = finest.groupingSets(sets, *ATTRIBUTES).agg(F.grouping_id().alias("id"))
-    rows = {ids[r["id"]]: r["count"] for r in groups.groupBy("id").count().collect()}
+    ids = {sum(1 << i for i, a in enumerate(reversed(others)) if a not in g): g for g in counted if "product_key" not in g}
+    sets = [[F.col(a) for a in others if a in g] for g in ids.values()]
+    groups = finest.select(*others).distinct().groupingSets(sets, *others).agg(F.grouping_id().alias("id"))
+    rows |= {ids[r["id"]]: r["count"] for r in groups.groupBy("id").count().collect()}
     return {g: rows.get(with_following(g), 0) if g else 1 for g in GROUPINGS}
 
 
+def rows_by_product(finest: DataFrame, groupings: list[frozenset[str]]) -> DataFrame:
+    """One row with the number of groups of each grouping, all of which hold the product and what follows from it."""
+    # Countries and regions get small numbers, so that a product's place and month fit one integer.
+    places = finest.select("country", "region").distinct().collect()
+    regions = {region: n for n, region in enumerate({p["region"] for p in places})}
+    numbered = finest.sparkSession.createDataFrame(
+        [(p["country"], p["region"], n, regions[p["region"]]) for n, p in enumerate(places)],
+        "_country string, _region string, _place long, _area long")
+    same = F.col("country").eqNullSafe(F.col("_country")) & F.col("region").eqNullSafe(F.col("_region"))
+    month = F.year("order_month") * 12 + F.month("order_month") - 1
+    code = (F.col("_area") * PLACES + F.col("_place")) * MONTHS + month
+    products = finest.join(F.broadcast(numbered), same).groupBy("product_key").agg(F.collect_set(code).alias("codes"))
+
+    def groups(grouping: frozenset[str]) -> Column:
+        place = f"c DIV {MONTHS}" if "country" in grouping else f"c DIV {MONTHS * PLACES}" if "region" in grouping else "0L"
+        time = f"c % {MONTHS}" if "order_month" in grouping else f"c % {MONTHS} DIV 12" if "order_year" in grouping else "0L"
+        return F.expr(f"sum(size(array_distinct(transform(codes, c -> ({place}) * {MONTHS} + {time}))))")
+
+    return products.agg(*[groups(g).alias(name_of(g)) for g in groupings])
+
+
 def answering(grouping: frozenset[str], kept: list[frozenset[str]], rows: dict[frozenset[str], int]) -> frozenset[str]:
     """The smallest of the ``kept`` summaries that holds all attributes of ``grouping``."""
     return min((s for s in kept if grouping <= s), key=lambda s: (rows[s], name_of(s)))

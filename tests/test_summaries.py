@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from snowmart import jobs
-from snowmart.plans.summaries import ATTRIBUTES, FINEST, GROUPINGS, choose_summaries, name_of, store_summaries
+from snowmart.plans.summaries import ATTRIBUTES, FINEST, GROUPINGS, choose_summaries, name_of, rows_by_product, store_summaries
 from tests.conftest import data_dir
 
 
@@ -59,3 +59,10 @@ def test_a_report_reads_a_stored_summary_and_equals_the_fact(spark, store):
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, want.collect()))
     with pytest.raises(ValueError):
         store.report("colour")
+
+
+def test_sizes_by_product_do_not_repeat_the_summary(spark, store):
+    groupings = [g for g in GROUPINGS if {"product_key", "category"} <= g]
+    sizes = rows_by_product(store.summary(FINEST), groupings)
+    assert "Expand" not in sizes._jdf.queryExecution().executedPlan().toString()
+    assert sizes.first().asDict() == {name_of(g): store.rows[g] for g in groupings}
