@@ -459,16 +459,28 @@ def age_band_sales(mart: Mart) -> DataFrame:
 
 
 def customer_segment_revenue(mart: Mart) -> DataFrame:
-    """Customers, orders and revenue by gender, marital status and region."""
-    f = mart.fact_sales.select("order_id", "customer_id", "location_id", "sales_amount")
-    f = with_region(mart, f)
-    f = lookup_join(f, mart.dim_customer.select("customer_id", "gender", "marital_status"), "customer_id", "inner",
-                    dim_rows=mart.count("dim_customer"))
-    keys = ["gender", "marital_status", "region"]
-    per_order = f.groupBy(*keys, "customer_id", "order_id").agg(
+    """Customers, orders and revenue by gender, marital status and region.
+
+    Lines are dealt by order, in as many parts as the session has shuffle
+    partitions, which bounds the memory of one task. Nearly all orders have one
+    customer and one place; these are only counted, so what meets the customers
+    is one row for each of them. Other orders keep their id until they are counted.
+    """
+    parts = int(mart.spark.conf.get("spark.sql.shuffle.partitions"))
+    f = mart.fact_sales.select("order_id", "customer_id", "location_id", "sales_amount").repartition(parts, "order_id")
+    per_order = f.groupBy("order_id", "customer_id", "location_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("sales_amount").alias("_rev"))
-    g = per_order.groupBy(*keys).agg(
-        F.count_distinct("customer_id").alias("customers"), F.count_distinct("order_id").alias("orders"),
+    alone = F.count(F.lit(1)).over(Window.partitionBy("order_id")) == 1
+    per_customer = per_order.withColumn("_alone", alone).groupBy(
+        "customer_id", "location_id", F.when(~F.col("_alone"), F.col("order_id")).alias("_shared")).agg(
+        F.count_if("_alone").alias("_orders"), F.sum("_lines").alias("_lines"), F.sum("_rev").alias("_rev"))
+    # Customers hardly repeat by now, so a list of keys is given: it is not searched for hot ones.
+    j = lookup_join(with_region(mart, per_customer), mart.dim_customer.select("customer_id", "gender", "marital_status"),
+                    ["customer_id"], "inner", dim_rows=mart.count("dim_customer"))
+    keys = ["gender", "marital_status", "region"]
+    g = j.groupBy(*keys).agg(
+        F.count_distinct("customer_id").alias("customers"),
+        (F.sum("_orders") + F.count_distinct("_shared")).alias("orders"),
         F.sum("_rev").cast("decimal(28,2)").alias("revenue"), F.sum("_lines").alias("_lines"))
     return g.select(*keys, "customers", "orders", "revenue",
                     (F.col("revenue").cast("double") / F.col("_lines")).alias("avg_line_amount"))

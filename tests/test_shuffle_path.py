@@ -158,3 +158,18 @@ def test_streamed_lines_are_looked_up_twice_only_when_in_doubt(spark, tmp_path,
     assert len(looked_up) == 2 and min(looked_up) < max(looked_up) / 2
     for a, b in zip(got, (mart.fact_sales, mart.sales_quarantine)):
         assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
+
+
+def test_orders_shared_by_customers_count_once_in_each_segment(spark, tmp_path):
+    from datetime import date, datetime
+    from snowmart import jobs
+    from tests.feeds import CRM_SALES, _sale, write_feeds
+    from tests.oracle import assert_same
+    # Made up for the test: one order number on lines of three customers, two of them in one region.
+    shared = [_sale("SO0000000077", "TL-DR-P00-000001", f"CU00000000{n}", date(2021, 1, 1), date(2021, 1, 3), date(2021, 1, 9),
+                    1, "10.00", "10.00", datetime(2021, 1, 2)) for n in (1, 3, 4, 4)]
+    folder = write_feeds(spark, str(tmp_path / "feeds"), crm_sales=CRM_SALES + shared)
+    report = jobs.customer_segment_revenue(spark, folder)
+    assert_same(report, folder, "customer_segment_revenue")
+    # Parts of a given number are not merged into few large ones, so one task's memory stays bounded.
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
