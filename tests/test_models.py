@@ -84,3 +84,8 @@ def test_probability_is_the_models_own(spark):
     model = LogisticRegression(featuresCol="x", regParam=0.01).fit(points)
     for r in points.select("x", models.probability(model, "x").alias("p")).distinct().collect():
         assert abs(r.p - model.predictProbability(r.x)[1]) < 1e-12
+
+
+def test_recommendations_read_the_sale_lines_for_the_model_alone(spark, sf0001):
+    offers = jobs.product_recommendations(spark, sf0001)
+    assert not any("/fact_sales/" in f for f in offers.inputFiles())
