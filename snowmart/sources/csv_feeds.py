@@ -18,7 +18,7 @@ survives a round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ from snowmart.sources.feeds import FEED_SCHEMAS, Feeds
 
 CORRUPT = "_corrupt_record"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+RECORDS_PER_FILE = 1_000_000
 EMPTY_TEXT = "\u0001"  # stands for a quoted empty field while Spark parses, which else reads it as NULL
 
 
@@ -50,12 +51,41 @@ def _options() -> dict[str, str]:
     }
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all files under ``path`` without line ends, each with its file's header."""
-    lines = stored(spark.read.option("lineSep", "\n").text(path).select(
+def _is_header(line: str, names: list[str]) -> Column:
+    """Whether a field of the line is one of the column names; true for every header that can be read."""
+    return F.arrays_overlap(F.split(F.lower(F.translate(line, '" \t\r', "")), ","), F.array(*[F.lit(n) for n in names]))
+
+
+def _records(spark: SparkSession, path: str, names: list[str]) -> tuple[DataFrame, list[str]]:
+    """The records of all files under ``path`` without line ends, each with its file's header, and these headers.
+
+    Where no text has a line break, every line is a record and is parsed as it
+    is read. Only the lines of other files are stored first, to be put together.
+    """
+    text = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"),
         F.monotonically_increasing_id().alias("at"),  # rises with the lines of a range
-        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"), "value"), "csv_lines")
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"), "value")
+    files = text.groupBy("file").agg(
+        F.min_by("value", F.struct("range", "at")).alias("header"), F.count_if(F.col("value") != "").alias("lines"),
+        (F.count_if(F.col("quotes") % 2 == 1) == 0).alias("whole"), F.count_if(_is_header("value", names)).alias("headers"))
+    # A record that looks like the header is told from it by its place alone.
+    files = stored(files.filter("lines > 1").withColumn(
+        "plain", F.col("whole") & (F.col("headers") == 1) & _is_header("header", names)), "csv_files")
+    texts = lookup_join(text.select("file", "value"), files.filter("plain").select("file", "header"), "file").filter(
+        "value != header").select("header", "value")
+    others = files.filter("NOT plain").select("file")
+    if not others.isEmpty():
+        texts = texts.unionByName(_joined_lines(stored(lookup_join(text, others, "file", "left_semi"), "csv_lines")))
+    ends_in_cr = F.endswith("header", F.lit("\r")) & F.endswith("value", F.lit("\r"))
+    records = texts.select(
+        F.rtrim("header", F.lit("\r")).alias("header"),
+        F.when(ends_in_cr, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("record")).filter("record != ''")
+    return records, [r[0] for r in files.select(F.rtrim("header", F.lit("\r"))).distinct().collect()]
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The records of stored lines, each with its file's header; a text over several lines is put together again."""
     # One row for each byte range: does it begin inside a text, and which record does it go on with?
     ranges = lines.groupBy("file", "range").agg(
         F.sum("quotes").alias("quotes"), F.count_if(F.col("quotes") % 2 == 1).alias("odd"),
@@ -79,18 +109,15 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         F.first("header").alias("header"), F.first("header_at").alias("header_at"),
         F.array_sort(F.collect_list(F.struct("range", "at", "value"))).alias("lines"))
     texts = whole.unionByName(joined.select("header", "header_at", "at", F.array_join("lines.value", "\n").alias("value")))
-    ends_in_cr = F.endswith("header", F.lit("\r")) & F.endswith("value", F.lit("\r"))
-    return texts.filter("at != header_at").select(
-        F.rtrim("header", F.lit("\r")).alias("header"),
-        F.when(ends_in_cr, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("record")).filter("record != ''")
+    return texts.filter("at != header_at").select("header", "value")
 
 
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One CSV feed with its declared schema plus ``_corrupt_record`` for records that do not parse."""
     declared = {f.name.lower(): f for f in FEED_SCHEMAS[name].fields}
-    records = _records(spark, path)
+    records, headers = _records(spark, path, list(declared))
     parsed = spark.createDataFrame([], T.StructType([*FEED_SCHEMAS[name].fields, T.StructField(CORRUPT, T.StringType())]))
-    for header in [r[0] for r in records.select("header").distinct().collect()]:  # one for each layout
+    for header in headers:  # one for each layout
         names = [n.strip().strip('"').lower() for n in header.split(",")]
         if not declared.keys() & set(names):
             raise ValueError(f"{path}: no column of {name} in the header {header!r}")
@@ -129,8 +156,13 @@ def stage_feeds_csv(spark: SparkSession, folder: str, staging: str) -> tuple[Fee
 
 
 def write_feed_csv(df: DataFrame, path: str) -> None:
-    """Write a feed as headered CSV, keeping every text as it is and NULLs as empty fields."""
+    """Write a feed as headered CSV, keeping every text as it is and NULLs as empty fields.
+
+    The files are compressed. Each is then read by one task, so their length is bounded.
+    """
     (df.write.mode("errorifexists")
+     .option("compression", "gzip")
+     .option("maxRecordsPerFile", RECORDS_PER_FILE)
      .option("header", "true")
      .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false")

@@ -55,6 +55,25 @@ def test_one_file_with_line_breaks_in_texts_is_read_by_many_tasks(spark, tmp_pat
         (i, n, "R ", date(2020, 1, 1), None, None) for i, n in enumerate(names)]
 
 
+def test_lines_are_stored_only_for_files_with_line_breaks_in_texts(spark, tmp_path, monkeypatch):
+    kept, store = [], csv_feeds.stored
+    monkeypatch.setattr(csv_feeds, "stored", lambda df, name: kept.append(name) or store(df, name))
+    folder = tmp_path / "category_codes.csv"
+    folder.mkdir()
+    # Made-up extracts with CRLF line ends and with another column order.
+    (folder / "a.csv").write_bytes(b"ID,CAT,SUBCAT,MAINTENANCE\r\nTL_DR,Tools,Drills,No\r\n\r\n")
+    (folder / "b.csv").write_text("cat,id,subcat,maintenance\n\"Garden, \"\"big\"\"\",GD_PL,,Yes")
+    plain = [("GD_PL", 'Garden, "big"', None, "Yes", None), ("TL_DR", "Tools", "Drills", "No", None)]
+    assert sorted(map(tuple, csv_feeds.read_feed_csv(spark, str(folder), "category_codes").collect())) == plain
+    assert "csv_lines" not in kept
+    # A text over two lines, and a record with the same text as the header.
+    (folder / "c.csv").write_text('id,cat,subcat,maintenance\nXX_1,"two\nlines",s,No\n')
+    (folder / "d.csv").write_text("id,cat,subcat,maintenance\nid,cat,subcat,maintenance\n")
+    assert sorted(map(tuple, csv_feeds.read_feed_csv(spark, str(folder), "category_codes").collect())) == [
+        *plain, ("XX_1", "two\nlines", "s", "No", None), ("id", "cat", "subcat", "maintenance", None)]
+    assert kept.count("csv_lines") == 1
+
+
 def test_mart_from_csv_extracts_equals_mart_from_parquet(spark, tmp_path):
     from snowmart import model
     from snowmart.plans.mart import build_mart
