@@ -44,7 +44,7 @@ def sales_detail(mart: Mart) -> DataFrame:
     # Where the lookups shuffle the lines, day counts and category texts don't travel: both follow afterwards.
     f = mart.fact_sales.drop("days_to_ship", "days_to_due")
     j = lookup_join(f, mart.dim_customer, "customer_id", "inner", dim_rows=mart.count("dim_customer"))
-    j = lookup_join(j, mart.dim_product, "product_id", "inner", dim_rows=mart.count("dim_product"))
+    j = lookup_join(j, mart.dim_product, "product_id", "inner", dim_rows=mart.count("dim_product"), keys=f)
     j = lookup_join(j, mart.dim_category, "category_id", "inner", dim_rows=mart.count("dim_category"))
     j = lookup_join(j, calendar_role(mart, "o_", ("full_date", "year", "quarter", "month_name", "day_name")),
                     F.col("order_date_id") == F.col("o_date_id"), "inner", dim_rows=mart.count("dim_time"))

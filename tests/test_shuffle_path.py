@@ -107,6 +107,26 @@ def test_large_lookups_shuffle_few_lines(spark, tmp_path):
             spark.conf.set("snowmart.broadcast.maxBytes", before)
 
 
+def test_hot_keys_are_looked_for_without_earlier_lookups(spark, monkeypatch):
+    from snowmart import jobs
+    from snowmart.operators import joins
+    from snowmart.plans import facts
+    from snowmart.plans.mart import COST_LOOKUP, CUSTOMER_LOOKUP
+    folder, searched, search = data_dir("sf0.001"), [], joins.hot_keys
+    mart = jobs.mart_for(spark, folder)
+    monkeypatch.setattr(joins, "hot_keys", lambda fact, *a: searched.append(fact) or search(fact, *a))
+    before = spark.conf.get("snowmart.broadcast.maxBytes", None)
+    try:
+        spark.conf.set("snowmart.broadcast.maxBytes", "0")
+        facts.validate_sales(read_feeds(spark, folder).crm_sales, mart[CUSTOMER_LOOKUP], mart[COST_LOOKUP])
+        jobs.sales_detail(spark, folder)
+    finally:
+        spark.conf.unset("snowmart.broadcast.maxBytes") if before is None else spark.conf.set("snowmart.broadcast.maxBytes", before)
+    plans = [fact.select(key)._jdf.queryExecution().optimizedPlan().toString()
+             for fact, key in zip(searched, ("sls_cust_key", "customer_id", "product_id"))]
+    assert len(plans) == 3 and not any("Join" in plan for plan in plans)
+
+
 def test_sale_details_shuffle_lines_for_products_only_when_their_own_rows_are_too_large(spark):
     from snowmart import jobs
     mart = jobs.mart_for(spark, data_dir("sf0.001"))
