@@ -114,8 +114,11 @@ def delivery_performance(mart: Mart) -> DataFrame:
     """Orders, integer mean lead times and on-time rate by category, region and order year."""
     f = mart.fact_sales.select("order_id", "product_id", "order_date_id", "location_id",
                                "days_to_ship", "days_to_due")
-    j = lookup_join(f, product_categories(mart, (), ("category",)), "product_id", "inner",
+    # By category id, as products with their category's text would sooner be too large to broadcast.
+    j = lookup_join(f, mart.dim_product.select("product_id", "category_id"), "product_id", "inner",
                     dim_rows=mart.count("dim_product"))
+    j = lookup_join(j, mart.dim_category.select("category_id", "category"), "category_id", "inner",
+                    dim_rows=mart.count("dim_category"))
     j = lookup_join(j, mart.dim_time.select(F.col("date_id").alias("order_date_id"), "year"),
                     "order_date_id", "inner", dim_rows=mart.count("dim_time"))
     j = lookup_join(j, mart.dim_location.select("location_id", "region"), "location_id", "inner",

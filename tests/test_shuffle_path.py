@@ -127,6 +127,24 @@ def test_hot_keys_are_looked_for_without_earlier_lookups(spark, monkeypatch):
     assert len(plans) == 3 and not any("Join" in plan for plan in plans)
 
 
+def test_delivery_report_shuffles_no_lines_for_products_that_fit_with_their_category_id(spark):
+    from snowmart import jobs
+    folder = data_dir("sf0.001")
+    want = jobs.delivery_performance(spark, folder).collect()
+    # Enough for two ids of each product, too little for a text.
+    settings = {"snowmart.broadcast.maxBytes": str(jobs.mart_for(spark, folder).count("dim_product") * 40), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        report = jobs.delivery_performance(spark, folder)
+        assert "SortMergeJoin [product_id" not in report._jdf.queryExecution().executedPlan().toString()
+        assert report.collect() == want
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_sale_details_shuffle_lines_for_products_only_when_their_own_rows_are_too_large(spark):
     from snowmart import jobs
     mart = jobs.mart_for(spark, data_dir("sf0.001"))
